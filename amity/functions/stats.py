@@ -1,0 +1,12 @@
+"""Small statistical expressions."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def entropy_term(count: Column, total: Column) -> Column:
+    """``-p log2 p`` for ``p = count / total``, with ``0 log 0 = 0``."""
+    p = count / total
+    return F.when(p > 0, -p * F.log2(p)).otherwise(F.lit(0.0))
