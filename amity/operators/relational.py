@@ -20,10 +20,11 @@ def cogroup(
     Each bag is an array of structs holding the full input row.  A side with no row
     for a key gives an empty array, never null; null keys of the two inputs stay apart,
     as in a full outer join.  A bag is one value, so a key's bag must fit in one task's
-    memory: for very hot keys prefer the long (joined) form.
+    memory: for very hot keys prefer the long (joined) form.  Bags are sorted by their
+    fields so that the result does not depend on partitioning.
     """
-    lbag = left.groupBy(key).agg(F.collect_list(F.struct(*left.columns)).alias(left_name))
-    rbag = right.groupBy(key).agg(F.collect_list(F.struct(*right.columns)).alias(right_name))
+    lbag = left.groupBy(key).agg(F.array_sort(F.collect_list(F.struct(*left.columns))).alias(left_name))
+    rbag = right.groupBy(key).agg(F.array_sort(F.collect_list(F.struct(*right.columns))).alias(right_name))
     lk = lbag.withColumnRenamed(key, "_lk")
     rk = rbag.withColumnRenamed(key, "_rk")
     joined = lk.join(rk, F.col("_lk") == F.col("_rk"), "full_outer")
