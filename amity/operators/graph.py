@@ -108,6 +108,32 @@ def recommend_friends(sets: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def recommend_friends_for(sets: DataFrame, users: DataFrame, k: int = 10) -> DataFrame:
+    """``recommend_friends`` restricted to the users in ``users`` (column user_id).
+
+    Only the friend lists that hold one of these users are expanded: the pairs are
+    (u, c) for every list v holding u, and c another member of v's list.
+    """
+    chosen = users.select("user_id").distinct()
+    edges = friend_edges(sets)
+    holders = edges.join(chosen.withColumnRenamed("user_id", "friend_id"), "friend_id", "left_semi")
+    pairs = holders.select(F.col("user_id").alias("via_id"), F.col("friend_id").alias("user_id")).join(
+        edges.select(F.col("user_id").alias("via_id"), F.col("friend_id").alias("candidate_id")), "via_id"
+    ).filter(F.col("user_id") != F.col("candidate_id"))
+    counts = pairs.groupBy("user_id", "candidate_id").agg(F.count(F.lit(1)).alias("n_mutual"))
+    own = edges.withColumnRenamed("friend_id", "candidate_id")
+    candidates = counts.join(own, ["user_id", "candidate_id"], "left_anti")
+    best = top_k_per_group(
+        candidates, ["user_id"], [F.col("n_mutual").desc(), F.col("candidate_id").cast("string").asc()], k
+    )
+    recs = ordered_collect(best, ["user_id"], ["rank"], "candidate_id", "recommendations")
+    owners = sets.join(chosen, "user_id", "left_semi").select("user_id")
+    empty = F.array().cast("array<bigint>")
+    return owners.join(recs, "user_id", "full_outer").select(
+        "user_id", F.coalesce("recommendations", empty).alias("recommendations")
+    )
+
+
 def friends_of(edges: DataFrame, users: DataFrame, exclude_selected: bool = True) -> DataFrame:
     """Edges of the users in ``users`` (column user_id); optionally drop edges into that set."""
     chosen = users.select("user_id").distinct()
