@@ -1,7 +1,7 @@
 """k-means: library k-means, and Lloyd's algorithm from given seed centroids.
 
 Points are ``(id, features array<double>)``.  Centroids are model state: at most
-``MAX_CENTROIDS`` of them are held on the driver and shipped to tasks inside the
+``MAX_CENTROIDS`` of them are held on the driver and shipped to tasks with the
 expression, so assigning points needs no join and no shuffle of the points.
 """
 
@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
+
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -55,12 +58,30 @@ def centroid_distances(points: DataFrame, centroids: list[Centroid], id_col: str
 
 
 def _nearest(centroids: list[Centroid]) -> Column:
-    """struct(d2, cluster_id) of the nearest centroid; the lowest id wins exact ties."""
-    per = F.transform(
-        _centroid_literal(centroids),
-        lambda s: F.struct(squared_distance(F.col("features"), s["c"]).alias("d2"), s["cluster_id"].alias("cluster_id")),
-    )
-    return F.array_min(per)
+    """struct(d2, cluster_id) of the nearest centroid; the lowest id wins exact ties.
+
+    Evaluated on Arrow batches with NumPy: one pass over the batch per centroid keeps
+    the working memory at one batch of points, whatever the width.
+    """
+    ordered = sorted(centroids, key=lambda c: c.cluster_id)
+    ids = np.array([c.cluster_id for c in ordered], dtype=np.int64)
+    matrix = np.array([c.features for c in ordered], dtype=np.float64)
+
+    @F.pandas_udf("d2 double, cluster_id bigint")
+    def nearest(features: pd.Series) -> pd.DataFrame:
+        if len(features) == 0:
+            return pd.DataFrame({"d2": pd.Series([], dtype="float64"), "cluster_id": pd.Series([], dtype="int64")})
+        x = np.stack(features.to_numpy())
+        best = np.full(len(x), np.inf)
+        arg = np.zeros(len(x), dtype=np.int64)
+        for j in range(len(matrix)):
+            d = ((x - matrix[j]) ** 2).sum(axis=1)
+            closer = d < best
+            best = np.where(closer, d, best)
+            arg = np.where(closer, j, arg)
+        return pd.DataFrame({"d2": best, "cluster_id": ids[arg]})
+
+    return nearest(F.col("features"))
 
 
 def assign_nearest(points: DataFrame, centroids: list[Centroid], id_col: str = "mid") -> DataFrame:

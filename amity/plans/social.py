@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from amity.operators import graph, profiles as prof
@@ -19,7 +20,10 @@ TOP_USERS = 20
 
 
 def _sets(spark: SparkSession, base: str) -> DataFrame:
-    return tables.parse_friend_lists(tables.load(spark, base, "friend_lists"))
+    """Friend sets, kept after first use: most jobs read them in several branches
+    (pairs, the user's own edges, the list owners), and the differently pruned
+    branches would otherwise each rescan and regroup the friend lines."""
+    return tables.parse_friend_lists(tables.load(spark, base, "friend_lists")).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _edges(spark: SparkSession, base: str) -> DataFrame:
@@ -27,7 +31,7 @@ def _edges(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _profiles(spark: SparkSession, base: str) -> DataFrame:
-    return tables.parse_profiles(tables.load(spark, base, "profile_lines"))
+    return tables.parse_profiles(tables.load(spark, base, "profile_lines")).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def read_friend_lists(spark: SparkSession, base: str) -> DataFrame:

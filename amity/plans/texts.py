@@ -50,11 +50,16 @@ class _Features:
         self.test_docs = docs.filter(F.col("split") == "test")
         self.vocabulary = tx.build_vocabulary(self.train_docs).persist()
         self.size = self.vocabulary.count()
-        self.train_bags = tx.binary_bag_of_words(self.train_docs, self.vocabulary)
-        self.test_bags = tx.binary_bag_of_words(self.test_docs, self.vocabulary)
+        self.train_bags = tx.binary_bag_of_words(self.train_docs, self.vocabulary).persist()
+        self.test_bags = tx.binary_bag_of_words(self.test_docs, self.vocabulary).persist()
+        self._vectors = None
 
     def vectors(self):
-        return (tx.term_set_vectors(self.train_bags, self.size), tx.term_set_vectors(self.test_bags, self.size))
+        """Sparse binary vectors of the training and test documents, built once and kept."""
+        if self._vectors is None:
+            self._vectors = (tx.term_set_vectors(self.train_bags, self.size).persist(),
+                             tx.term_set_vectors(self.test_bags, self.size).persist())
+        return self._vectors
 
 
 def _tree(f: _Features) -> DataFrame:
