@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 MAX_CLASSES = 10_000
@@ -35,7 +35,7 @@ def hash_split(df: DataFrame, key: str, train_fraction: float, seed: int = 11, s
 
 # ---------------------------------------------------------------- naive Bayes
 
-def naive_bayes_fit(train_long: DataFrame, train_rows: DataFrame, n_features: int | Column, smoothing: float = 1.0):
+def naive_bayes_fit(train_long: DataFrame, train_rows: DataFrame, n_features: int, smoothing: float = 1.0):
     """Multinomial naive Bayes from long training data.
 
     ``train_long`` has (row_id, label, feature, value) and ``train_rows`` (row_id, label).
@@ -44,13 +44,11 @@ def naive_bayes_fit(train_long: DataFrame, train_rows: DataFrame, n_features: in
     ``weights`` holds per seen (feature, label) ``log(S + a) - log(a)``, the gain
     over that default.
     """
-    n_rows = train_rows.agg(F.count(F.lit(1)).alias("_n"))
     per_label = train_rows.groupBy("label").agg(F.count(F.lit(1)).alias("_nc"))
     totals = train_long.groupBy("label").agg(F.sum("value").alias("_t"))
-    v = n_features if isinstance(n_features, Column) else F.lit(float(n_features))
-    # n_rows is one row; attach it to every label through a constant key.
-    one = F.broadcast(n_rows.withColumn("_k", F.lit(1)))
-    classes = per_label.join(totals, "label", "left").withColumn("_k", F.lit(1)).join(one, "_k")
+    v = F.lit(float(n_features))
+    # one row per label: the window over the whole (tiny) table gives the row total
+    classes = per_label.join(totals, "label", "left").withColumn("_n", F.sum("_nc").over(Window.partitionBy()))
     classes = classes.select(
         "label",
         (F.log(F.col("_nc")) - F.log(F.col("_n"))).alias("log_prior"),
