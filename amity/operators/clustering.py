@@ -67,18 +67,24 @@ def _nearest(centroids: list[Centroid]) -> Column:
     ids = np.array([c.cluster_id for c in ordered], dtype=np.int64)
     matrix = np.array([c.features for c in ordered], dtype=np.float64)
 
+    # rows per NumPy slice, so the temporaries stay near 32 MB whatever the vector width
+    step = max(256, (32 << 20) // (8 * max(1, matrix.shape[1])))
+
     @F.pandas_udf("d2 double, cluster_id bigint")
     def nearest(features: pd.Series) -> pd.DataFrame:
-        if len(features) == 0:
-            return pd.DataFrame({"d2": pd.Series([], dtype="float64"), "cluster_id": pd.Series([], dtype="int64")})
-        x = np.stack(features.to_numpy())
-        best = np.full(len(x), np.inf)
-        arg = np.zeros(len(x), dtype=np.int64)
-        for j in range(len(matrix)):
-            d = ((x - matrix[j]) ** 2).sum(axis=1)
-            closer = d < best
-            best = np.where(closer, d, best)
-            arg = np.where(closer, j, arg)
+        n = len(features)
+        best = np.full(n, np.inf)
+        arg = np.zeros(n, dtype=np.int64)
+        values = features.to_numpy()
+        for lo in range(0, n, step):
+            x = np.stack(values[lo:lo + step])
+            part_best = best[lo:lo + step]
+            part_arg = arg[lo:lo + step]
+            for j in range(len(matrix)):
+                d = ((x - matrix[j]) ** 2).sum(axis=1)
+                closer = d < part_best
+                part_best[closer] = d[closer]
+                part_arg[closer] = j
         return pd.DataFrame({"d2": best, "cluster_id": ids[arg]})
 
     return nearest(F.col("features"))

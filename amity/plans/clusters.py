@@ -23,42 +23,51 @@ def _seeds(spark: SparkSession, base: str) -> list[km.Centroid]:
 
 
 def read_item_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Valid item vectors cut to 100 values."""
     return _points(spark, base)
 
 
 def kmeans_movie_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """A k-means label (k = 10) for every movie vector."""
     return km.kmeans_cluster(_points(spark, base), K, MAX_ITER)
 
 
 def movie_cluster_report(spark: SparkSession, base: str) -> DataFrame:
+    """Up to five smallest movie ids of each k-means cluster, with title and genres."""
     labels = km.kmeans_cluster(_points(spark, base), K, MAX_ITER)
     return km.cluster_report(labels, tables.load(spark, base, "movies"), REPORT_SIZE)
 
 
 def seed_centroid_distances(spark: SparkSession, base: str) -> DataFrame:
+    """Euclidean distance from every item vector to every seed centroid."""
     return km.centroid_distances(_points(spark, base), _seeds(spark, base))
 
 
 def nearest_seed_assignment(spark: SparkSession, base: str) -> DataFrame:
+    """Each item vector's nearest seed centroid and its distance."""
     return km.assign_nearest(_points(spark, base), _seeds(spark, base))
 
 
 def centroid_update_step(spark: SparkSession, base: str) -> DataFrame:
+    """Each seed centroid after one Lloyd step, with its member count."""
     return km.update_step_frame(spark, _points(spark, base), _seeds(spark, base))
 
 
 def seeded_kmeans(spark: SparkSession, base: str) -> DataFrame:
+    """Final cluster and distance of every vector after Lloyd's algorithm from the seeds."""
     points = _points(spark, base)
     result = km.kmeans_from_seeds(points, _seeds(spark, base), MAX_ITER, TOL)
     return km.assign_nearest(points, result.centroids)
 
 
 def seeded_kmeans_trace(spark: SparkSession, base: str) -> DataFrame:
+    """Per iteration and cluster of the seeded run: size, new centroid and cost."""
     result = km.kmeans_from_seeds(_points(spark, base), _seeds(spark, base), MAX_ITER, TOL)
     return km.trace_frame(spark, result)
 
 
 def movie_vector_cluster_sizes(spark: SparkSession, base: str) -> DataFrame:
+    """Per seed cluster: vectors assigned and how many have a catalog entry."""
     points = _points(spark, base)
     result = km.kmeans_from_seeds(points, _seeds(spark, base), MAX_ITER, TOL)
     final = km.assign_nearest(points, result.centroids)

@@ -22,26 +22,32 @@ def _movies(spark: SparkSession, base: str) -> DataFrame:
 
 
 def read_movies(spark: SparkSession, base: str) -> DataFrame:
+    """The movie catalog with each genre field split into a list."""
     return tables.movies_with_genre_list(_movies(spark, base))
 
 
 def read_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Rating rows with a rating, exactly as stored."""
     return tables.split_ratings(_ratings(spark, base))[0]
 
 
 def read_users(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct rater rows, values not cleaned."""
     return tables.distinct_users(tables.load(spark, base, "users"))
 
 
 def movie_average_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Each movie's mean rating and rating count over the whole log."""
     return rt.movie_rating_stats(_ratings(spark, base)).select("mid", "avg_rating", "n_ratings")
 
 
 def lowest_rated_genre_movies(spark: SparkSession, base: str) -> DataFrame:
+    """Action and War movies whose average rating equals the lowest such average."""
     return rt.lowest_rated_genre_movies(_movies(spark, base), _ratings(spark, base), TARGET_GENRES)
 
 
 def worst_genre_raters(spark: SparkSession, base: str) -> DataFrame:
+    """Ratings of the lowest-rated Action and War movies by women aged 20 to 35 with a zip starting 1."""
     users = tables.load(spark, base, "users")
     return rt.worst_genre_raters(
         _movies(spark, base), _ratings(spark, base), users,
@@ -50,30 +56,37 @@ def worst_genre_raters(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rating_cardinalities(spark: SparkSession, base: str) -> DataFrame:
+    """Exact distinct raters, distinct movies and rows of the rating log."""
     return rt.rating_cardinalities(_ratings(spark, base))
 
 
 def approx_rating_cardinalities(spark: SparkSession, base: str) -> DataFrame:
+    """HyperLogLog estimates of distinct raters and movies, and the exact row count."""
     return rt.approx_rating_cardinalities(_ratings(spark, base))
 
 
 def approx_movie_rater_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct raters per movie."""
     return rt.approx_movie_rater_counts(_ratings(spark, base))
 
 
 def movie_rating_cogroup(spark: SparkSession, base: str) -> DataFrame:
+    """Every movie id with the bag of its catalog rows and the bag of its rating rows."""
     return rt.movie_rating_cogroup(_movies(spark, base), _ratings(spark, base))
 
 
 def cogroup_preview(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
+    """The first groups, by movie id, of the catalog-and-log cogroup."""
     return rt.cogroup_preview(_movies(spark, base), _ratings(spark, base), n)
 
 
 def formatted_genres(spark: SparkSession, base: str, suffix: str = "") -> DataFrame:
+    """Each movie's genres as a numbered phrase such as ' 1) War, 2) Drama & 3) Action'."""
     return rt.formatted_genres(_movies(spark, base), suffix)
 
 
 def genre_rating_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per genre: movies carrying it, their non-null ratings and the mean rating."""
     return rt.genre_rating_summary(_movies(spark, base), _ratings(spark, base))
 
 
@@ -88,8 +101,10 @@ def _rated_users(spark: SparkSession, base: str) -> DataFrame:
 
 
 def gender_entropy_by_occupation(spark: SparkSession, base: str) -> DataFrame:
+    """Entropy in bits of rater gender within each occupation."""
     return entropy.label_entropy(_rated_users(spark, base), "gender", ["occupation"])
 
 
 def information_gain(spark: SparkSession, base: str) -> DataFrame:
+    """How much knowing occupation or age reduces the entropy of gender."""
     return entropy.information_gain(_rated_users(spark, base), ["occupation", "age"], "gender")

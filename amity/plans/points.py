@@ -20,10 +20,12 @@ def _split_points(spark: SparkSession, base: str) -> DataFrame:
 
 
 def read_labeled_points(spark: SparkSession, base: str) -> DataFrame:
+    """Valid labeled points with 0-based labels."""
     return tables.parse_labeled_points(tables.load(spark, base, "labeled_points"), N_FEATURES)
 
 
 def labeled_point_split(spark: SparkSession, base: str) -> DataFrame:
+    """Reproducible 60/40 train/test assignment of every labeled point."""
     return _split_points(spark, base).select("id", "split")
 
 
@@ -48,13 +50,16 @@ def _bayes(points: DataFrame) -> DataFrame:
 
 
 def point_tree_predictions(spark: SparkSession, base: str) -> DataFrame:
+    """Decision-tree predictions for the test points."""
     return _tree(_split_points(spark, base))
 
 
 def point_bayes_predictions(spark: SparkSession, base: str) -> DataFrame:
+    """Multinomial naive Bayes predictions for the test points, in the original labels."""
     return _bayes(_split_points(spark, base))
 
 
 def point_classifier_comparison(spark: SparkSession, base: str) -> DataFrame:
+    """Test accuracy of the tree and naive Bayes on one split."""
     points = _split_points(spark, base)
     return ml.accuracy(_tree(points), "decision_tree").unionByName(ml.accuracy(_bayes(points), "naive_bayes"))

@@ -45,6 +45,7 @@ def read_profiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def friend_edges(spark: SparkSession, base: str) -> DataFrame:
+    """One row per user and listed friend; one-sided listings stay one-sided."""
     return _edges(spark, base)
 
 
@@ -54,57 +55,70 @@ def friend_recommendations(spark: SparkSession, base: str, k: int = RECOMMENDATI
 
 
 def neighbor_pairs(spark: SparkSession, base: str) -> DataFrame:
+    """Every ordered pair of distinct members of each friend set, with the set's owner."""
     return graph.neighbor_pairs(_sets(spark, base))
 
 
 def tagged_connections(spark: SparkSession, base: str) -> DataFrame:
+    """Direct friendships (hops 1) and friend-of-friend pairs (hops 2) as one bag."""
     return graph.tagged_connections(_sets(spark, base))
 
 
 def mutual_friend_counts(spark: SparkSession, base: str) -> DataFrame:
+    """For every ordered pair of users, the number of friend sets holding both."""
     return graph.mutual_friend_counts(_sets(spark, base))
 
 
 def friends_of_requested_users(spark: SparkSession, base: str) -> DataFrame:
+    """Edges of users named in pair requests that point outside that set of users."""
     pairs = tables.load(spark, base, "pair_requests")
     return graph.friends_of(_edges(spark, base), graph.requested_users(pairs))
 
 
 def mutual_friend_rows(spark: SparkSession, base: str) -> DataFrame:
+    """One row per requested pair and friend listed by both users."""
     return graph.mutual_friend_rows(_edges(spark, base), tables.load(spark, base, "pair_requests"))
 
 
 def mutual_friend_lists(spark: SparkSession, base: str) -> DataFrame:
+    """Each requested pair with the sorted list of friends both users have."""
     return graph.mutual_friend_lists(_edges(spark, base), tables.load(spark, base, "pair_requests"))
 
 
 def requested_pair_mutual_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Each requested pair with the number of friends both users have."""
     return graph.mutual_friend_totals(_edges(spark, base), tables.load(spark, base, "pair_requests"))
 
 
 def mutual_friend_details(spark: SparkSession, base: str) -> DataFrame:
+    """Each requested pair with 'First Last:zip' of every shared friend that has a profile."""
     labels = prof.contact_labels(_profiles(spark, base))
     return graph.mutual_friend_details(_edges(spark, base), labels, tables.load(spark, base, "pair_requests"))
 
 
 def duplicate_friend_entries(spark: SparkSession, base: str, min_count: int = 2) -> DataFrame:
+    """Friends a user lists at least twice across all of the user's friend lines."""
     entries = tables.friend_entries(tables.load(spark, base, "friend_lists"))
     return graph.repeated_entries(entries, min_count)
 
 
 def profile_ages(spark: SparkSession, base: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Each valid profile with its age in completed years at ``as_of``."""
     return prof.profile_ages(_profiles(spark, base), as_of)
 
 
 def contact_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Each valid profile with its 'First Last:zip' label and postal address."""
     return prof.contact_labels(_profiles(spark, base)).select("user_id", "name_zip", "address")
 
 
 def friend_ages(spark: SparkSession, base: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Each friendship edge with the friend's age, once per profile of the friend."""
     return prof.friend_ages(_edges(spark, base), prof.profile_ages(_profiles(spark, base), as_of))
 
 
 def average_friend_age(spark: SparkSession, base: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Each user's truncated mean friend age over listed friends ('out') and listers ('in')."""
     known = prof.known_ages(prof.profile_ages(_profiles(spark, base), as_of))
     return prof.average_friend_age(_edges(spark, base), known)
 
@@ -112,6 +126,7 @@ def average_friend_age(spark: SparkSession, base: str, as_of: dt.date = AS_OF) -
 def top_users_by_friend_age(
     spark: SparkSession, base: str, as_of: dt.date = AS_OF, k: int = TOP_USERS
 ) -> DataFrame:
+    """The users whose listed friends are oldest on average, with their addresses."""
     profiles = _profiles(spark, base)
     known = prof.known_ages(prof.profile_ages(profiles, as_of))
     return prof.top_users_by_friend_age(_edges(spark, base), known, prof.contact_labels(profiles), k)

@@ -20,24 +20,28 @@ def _ratings_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def streaming_movie_rating_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Per-movie rating count and mean, maintained over a rating stream."""
     work = scratch_path(spark, "streaming_movie_rating_stats")
     rs.movie_rating_stats_stream(_ratings_stream(spark, base), f"{work}/out", f"{work}/progress").awaitTermination()
     return rs.read_movie_rating_stats(spark, f"{work}/out")
 
 
 def streaming_daily_rating_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Per-day row and rating counts and mean, maintained over a rating stream."""
     work = scratch_path(spark, "streaming_daily_rating_counts")
     rs.daily_rating_counts_stream(_ratings_stream(spark, base), f"{work}/out", f"{work}/progress").awaitTermination()
     return rs.read_daily_rating_counts(spark, f"{work}/out")
 
 
 def streaming_rating_dedup(spark: SparkSession, base: str) -> DataFrame:
+    """The rating stream with verbatim re-deliveries removed, exactly once."""
     work = scratch_path(spark, "streaming_rating_dedup")
     rs.rating_dedup_stream(_ratings_stream(spark, base), f"{work}/out", f"{work}/progress").awaitTermination()
     return spark.read.parquet(f"{work}/out")
 
 
 def streaming_late_rating_windows(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly event-time window counts, closed after a one-day watermark."""
     work = scratch_path(spark, "streaming_late_rating_windows")
     rs.late_rating_windows_stream(_ratings_stream(spark, base), f"{work}/out", f"{work}/progress").awaitTermination()
     return spark.read.schema(
@@ -46,6 +50,7 @@ def streaming_late_rating_windows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def friend_graph_recommendations_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Friend recommendations kept current over a stream of friend lines."""
     work = scratch_path(spark, "friend_graph_recommendations_stream")
     stream = table_stream(spark, base, "friend_lists", pattern="friend_lists.parquet")
     fs.friend_recommendations_stream(stream, f"{work}/lines", f"{work}/out", f"{work}/progress").awaitTermination()

@@ -25,19 +25,23 @@ def _split_docs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def read_labeled_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Valid labeled documents, text untouched."""
     return _docs(spark, base)
 
 
 def text_vocabulary(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct whitespace tokens of the corpus, indexed in code-point order."""
     return tx.build_vocabulary(_docs(spark, base))
 
 
 def text_bag_of_words(spark: SparkSession, base: str) -> DataFrame:
+    """Each document's sorted distinct vocabulary indices."""
     docs = _docs(spark, base)
     return tx.binary_bag_of_words(docs, tx.build_vocabulary(docs))
 
 
 def text_train_test_split(spark: SparkSession, base: str) -> DataFrame:
+    """Reproducible 70/30 train/test assignment of every document (seed 11)."""
     return _split_docs(spark, base).select("doc_id", "split")
 
 
@@ -91,28 +95,34 @@ def _svm(f: _Features) -> DataFrame:
 
 
 def text_tree_accuracy(spark: SparkSession, base: str) -> DataFrame:
+    """Test accuracy of a decision tree on binary bag-of-words features."""
     return ml.accuracy(_tree(_Features(spark, base)))
 
 
 def text_naive_bayes(spark: SparkSession, base: str) -> DataFrame:
+    """Multinomial naive Bayes predictions for the test documents."""
     return _bayes(_Features(spark, base))
 
 
 def text_logistic_regression(spark: SparkSession, base: str) -> DataFrame:
+    """Logistic-regression probabilities and predictions for the test documents."""
     return _logistic(_Features(spark, base))
 
 
 def text_linear_svm(spark: SparkSession, base: str) -> DataFrame:
+    """Linear SVM margins and predictions for the test documents."""
     return _svm(_Features(spark, base))
 
 
 def text_svm_auc(spark: SparkSession, base: str) -> DataFrame:
+    """Area under the ROC curve of the SVM, from hard predictions and from margins."""
     scored = _svm(_Features(spark, base)).withColumnRenamed("prediction", "hard")
     auc = ml.area_under_roc(spark, scored, ["hard", "margin"])
     return auc.select("auc_hard", "auc_margin", "n_pos", "n_neg")
 
 
 def text_classifier_comparison(spark: SparkSession, base: str) -> DataFrame:
+    """Test accuracy of the four text classifiers on one split."""
     f = _Features(spark, base)
     parts = [
         ml.accuracy(_tree(f), "decision_tree"),
