@@ -108,6 +108,32 @@ def recommend_friends(sets: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def recommendation_reach(sets: DataFrame) -> DataFrame:
+    """(user_id, n_friends, n_co_listed, n_candidates, max_mutual) per user with friends or co-listed users.
+
+    n_co_listed counts the users sharing at least one friend set with the user,
+    n_candidates those of them that the user does not already list, and max_mutual
+    the largest shared-list count among the candidates (null without candidates).
+    It sizes the recommendation problem of each user and shows where hubs sit.
+    """
+    counts = mutual_friend_counts(sets)
+    own = friend_edges(sets).withColumnRenamed("friend_id", "candidate_id").withColumn("_friend", F.lit(True))
+    flagged = counts.join(own, ["user_id", "candidate_id"], "left")
+    per_user = flagged.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_co_listed"),
+        F.count_if(F.col("_friend").isNull()).alias("n_candidates"),
+        F.max(F.when(F.col("_friend").isNull(), F.col("n_mutual"))).alias("max_mutual"),
+    )
+    degrees = sets.select("user_id", F.size("friends").cast("bigint").alias("n_friends"))
+    return degrees.join(per_user, "user_id", "full_outer").select(
+        "user_id",
+        F.coalesce("n_friends", F.lit(0)).cast("bigint").alias("n_friends"),
+        F.coalesce("n_co_listed", F.lit(0)).cast("bigint").alias("n_co_listed"),
+        F.coalesce("n_candidates", F.lit(0)).cast("bigint").alias("n_candidates"),
+        "max_mutual",
+    )
+
+
 def recommend_friends_for(sets: DataFrame, users: DataFrame, k: int = 10) -> DataFrame:
     """``recommend_friends`` restricted to the users in ``users`` (column user_id).
 

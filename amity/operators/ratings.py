@@ -164,3 +164,25 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
 def merge_current_ratings(current: DataFrame, updates: DataFrame) -> DataFrame:
     """Upsert ``updates`` into a current-ratings table; merging the same rows again changes nothing."""
     return current_ratings(current.select(*RATING_FIELDS).unionByName(updates.select(*RATING_FIELDS)))
+
+
+def movie_rating_timeline(ratings: DataFrame) -> DataFrame:
+    """(mid, n_rows, n_users, first_time, last_time, n_rerating_users) per movie in the log.
+
+    n_rerating_users counts users who rated the movie more than once with a different
+    (rating, time); verbatim re-deliveries do not count.  Users are first reduced per
+    (movie, user), so the most-rated movie is aggregated map-side like any other.
+    """
+    per_user = ratings.groupBy("mid", "uid").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_distinct("rating", "time").alias("_versions"),
+        F.min("time").alias("_first"),
+        F.max("time").alias("_last"),
+    )
+    return per_user.groupBy("mid").agg(
+        F.sum("_n").cast("bigint").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_users"),
+        F.min("_first").alias("first_time"),
+        F.max("_last").alias("last_time"),
+        F.count_if(F.col("_versions") > 1).alias("n_rerating_users"),
+    )

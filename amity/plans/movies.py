@@ -108,3 +108,8 @@ def gender_entropy_by_occupation(spark: SparkSession, base: str) -> DataFrame:
 def information_gain(spark: SparkSession, base: str) -> DataFrame:
     """How much knowing occupation or age reduces the entropy of gender."""
     return entropy.information_gain(_rated_users(spark, base), ["occupation", "age"], "gender")
+
+
+def movie_rating_timeline(spark: SparkSession, base: str) -> DataFrame:
+    """Per movie: rows, raters, first and last rating time, and raters who changed their rating."""
+    return rt.movie_rating_timeline(_ratings(spark, base))

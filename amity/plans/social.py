@@ -130,3 +130,8 @@ def top_users_by_friend_age(
     profiles = _profiles(spark, base)
     known = prof.known_ages(prof.profile_ages(profiles, as_of))
     return prof.top_users_by_friend_age(_edges(spark, base), known, prof.contact_labels(profiles), k)
+
+
+def friend_recommendation_reach(spark: SparkSession, base: str) -> DataFrame:
+    """Per user: friends, users sharing a friend list, how many of those are candidates, and the best count."""
+    return graph.recommendation_reach(_sets(spark, base))
