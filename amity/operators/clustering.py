@@ -181,13 +181,18 @@ def kmeans_cluster(points: DataFrame, k: int = 10, max_iter: int = 20, seed: int
     return model.transform(data).select(id_col, F.col("cluster").cast("int").alias("cluster"))
 
 
+def sample_cluster_members(assignments: DataFrame, n: int = 5, cluster_col: str = "cluster") -> DataFrame:
+    """(cluster, mid): the ``n`` smallest member ids of every cluster."""
+    return top_k_per_group(assignments, [cluster_col], [F.col("mid").asc()], n).select(cluster_col, "mid")
+
+
 def cluster_report(assignments: DataFrame, movies: DataFrame, n: int = 5, cluster_col: str = "cluster") -> DataFrame:
     """(cluster, mid, title, genres): each cluster's ``n`` smallest member ids that have a movie row.
 
     The ``n`` ids are chosen among all members first and then joined to the catalog,
     so a sampled id without a movie leaves a gap.
     """
-    sample = top_k_per_group(assignments, [cluster_col], [F.col("mid").asc()], n).select(cluster_col, "mid")
+    sample = sample_cluster_members(assignments, n, cluster_col)
     return sample.join(movies.select("mid", "title", "genres"), "mid").select(
         cluster_col, "mid", "title", "genres"
     ).orderBy(cluster_col, "mid")

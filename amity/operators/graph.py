@@ -83,6 +83,12 @@ def mutual_friend_counts(sets: DataFrame) -> DataFrame:
     )
 
 
+def exclude_existing_friends(candidates: DataFrame, edges: DataFrame) -> DataFrame:
+    """Drop (user_id, candidate_id) rows where the user already lists the candidate (anti-join)."""
+    own = edges.select("user_id", F.col("friend_id").alias("candidate_id"))
+    return candidates.join(own, ["user_id", "candidate_id"], "left_anti")
+
+
 def recommend_friends(sets: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` non-friends per user by mutual friend count: (user_id, recommendations).
 
@@ -91,9 +97,7 @@ def recommend_friends(sets: DataFrame, k: int = 10) -> DataFrame:
     decimal string (10 before 9).  Users with a friend set but no candidate get an
     empty array; users with candidates but no set of their own still get a row.
     """
-    counts = mutual_friend_counts(sets)
-    own = friend_edges(sets).withColumnRenamed("friend_id", "candidate_id")
-    candidates = counts.join(own, ["user_id", "candidate_id"], "left_anti")
+    candidates = exclude_existing_friends(mutual_friend_counts(sets), friend_edges(sets))
     best = top_k_per_group(
         candidates,
         ["user_id"],
@@ -147,8 +151,7 @@ def recommend_friends_for(sets: DataFrame, users: DataFrame, k: int = 10) -> Dat
         edges.select(F.col("user_id").alias("via_id"), F.col("friend_id").alias("candidate_id")), "via_id"
     ).filter(F.col("user_id") != F.col("candidate_id"))
     counts = pairs.groupBy("user_id", "candidate_id").agg(F.count(F.lit(1)).alias("n_mutual"))
-    own = edges.withColumnRenamed("friend_id", "candidate_id")
-    candidates = counts.join(own, ["user_id", "candidate_id"], "left_anti")
+    candidates = exclude_existing_friends(counts, edges)
     best = top_k_per_group(
         candidates, ["user_id"], [F.col("n_mutual").desc(), F.col("candidate_id").cast("string").asc()], k
     )

@@ -34,9 +34,19 @@ def filter_genres(movies: DataFrame, all_of: Sequence[str]) -> DataFrame:
     return movies.filter(F.coalesce(cond, F.lit(False)))
 
 
+def movie_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """(mid, title, genres, uid, rating): every rating row with its movie's catalog fields."""
+    return movies.select(*MOVIE_FIELDS).join(ratings.select("mid", "uid", "rating"), "mid")
+
+
+def min_avg_rating(stats: DataFrame) -> DataFrame:
+    """One row: the smallest avg_rating of ``stats``."""
+    return stats.agg(F.min("avg_rating").alias("min_rating"))
+
+
 def lowest_rated(stats: DataFrame) -> DataFrame:
     """Rows of ``stats`` whose avg_rating equals the minimum, compared unrounded; all ties stay."""
-    low = stats.agg(F.min("avg_rating").alias("_min"))
+    low = min_avg_rating(stats).withColumnRenamed("min_rating", "_min")
     return stats.join(F.broadcast(low), F.col("avg_rating") == F.col("_min")).drop("_min")
 
 

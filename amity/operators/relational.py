@@ -57,6 +57,13 @@ def ordered_collect(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
     )
 
 
+def concat_by_key(df: DataFrame, keys: Sequence[str], value: str, order_by: Sequence[str], sep: str,
+                  alias: str = "joined") -> DataFrame:
+    """Join each group's ``value`` strings with ``sep``, in ``order_by`` order."""
+    collected = ordered_collect(df, keys, order_by, value, "_vals")
+    return collected.select(*keys, F.array_join(F.transform("_vals", lambda v: v.cast("string")), sep).alias(alias))
+
+
 def dense_sorted_index(df: DataFrame, col: str, index_col: str, partitions: int | None = None) -> DataFrame:
     """Number the distinct values of ``col`` 0, 1, 2, ... in ascending order.
 
