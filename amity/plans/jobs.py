@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from amity.operators import clustering as km
 from amity.operators import factorize as als
 from amity.operators import graph, learning as ml, profiles as prof, ratings as rt
+from amity.plans import models
 from amity.plans import points as point_plans
+from amity.plans import texts as text_plans
 from amity.sources import tables, text
 from amity.sources.schemas import TABLES
 from amity.streaming.keyed_table import read_keyed_table, upsert_by_key
@@ -61,8 +63,7 @@ def load_item_vectors(spark: SparkSession, item_vectors: str, output: str, quara
                       width: int = 100, overwrite: bool = False) -> dict:
     """Write the valid vectors as ``[1.0,0.0,...]`` lines; quarantine the others."""
     good, bad = tables.parse_item_vectors_with_quarantine(_table(spark, item_vectors, "item_vectors"), width)
-    text.write_lines(good.select(F.concat_ws(" ", F.col("mid").cast("string"), text.vector_line("features"))),
-                     output, overwrite)
+    text.write_vectors(good, output, overwrite=overwrite)
     text.write_table(bad, quarantine, overwrite)
     return {"n_quarantined": bad.count()}
 
@@ -207,16 +208,17 @@ def write_point_classifier_comparison(spark: SparkSession, labeled_points: str,
     """Two lines, ``model, n_test, n_correct, accuracy``, for the tree and naive Bayes."""
     points = ml.hash_split(tables.parse_labeled_points(_table(spark, labeled_points, "labeled_points")),
                            "id", point_plans.TRAIN_FRACTION, point_plans.SEED)
-    scores = ml.accuracy(point_plans._tree(points), "decision_tree").unionByName(
-        ml.accuracy(point_plans._bayes(points), "naive_bayes"))
+    scores = ml.accuracy(models.point_tree_predictions(points), "decision_tree").unionByName(
+        ml.accuracy(models.point_bayes_predictions(points), "naive_bayes"))
     line = F.concat_ws(", ", "model", F.col("n_test").cast("string"), F.col("n_correct").cast("string"),
                        F.col("accuracy").cast("string"))
     text.write_lines(scores.coalesce(1).select(line), output, overwrite)
 
 
-def print_text_tree_accuracy(spark: SparkSession, base: str) -> float | None:
-    """Print and return the test accuracy of the bag-of-words tree on the corpus in ``base``."""
-    from amity.plans.texts import text_tree_accuracy
-    acc = text_tree_accuracy(spark, base).first()["accuracy"]
+def print_text_tree_accuracy(spark: SparkSession, labeled_texts: str) -> float | None:
+    """Print and return the test accuracy of the bag-of-words tree on the corpus at ``labeled_texts``."""
+    docs = tables.parse_labeled_texts(_table(spark, labeled_texts, "labeled_texts"))
+    split = ml.hash_split(docs, "doc_id", text_plans.TRAIN_FRACTION, text_plans.SEED)
+    acc = ml.accuracy(models.text_tree_predictions(models.TextFeatures(split))).first()["accuracy"]
     print(f"accuracy {acc}")
     return acc

@@ -3,25 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from amity.operators import learning as ml
+from amity.plans import models
 from amity.sources import tables
 
-N_FEATURES = 9
 TRAIN_FRACTION = 0.6
 SEED = 11
-SMOOTHING = 1.0
 
 
 def _split_points(spark: SparkSession, base: str) -> DataFrame:
-    points = tables.parse_labeled_points(tables.load(spark, base, "labeled_points"), N_FEATURES)
+    points = tables.parse_labeled_points(tables.load(spark, base, "labeled_points"), models.N_FEATURES)
     return ml.hash_split(points, "id", TRAIN_FRACTION, SEED)
 
 
 def read_labeled_points(spark: SparkSession, base: str) -> DataFrame:
     """Valid labeled points with 0-based labels."""
-    return tables.parse_labeled_points(tables.load(spark, base, "labeled_points"), N_FEATURES)
+    return tables.parse_labeled_points(tables.load(spark, base, "labeled_points"), models.N_FEATURES)
 
 
 def labeled_point_split(spark: SparkSession, base: str) -> DataFrame:
@@ -29,37 +27,18 @@ def labeled_point_split(spark: SparkSession, base: str) -> DataFrame:
     return _split_points(spark, base).select("id", "split")
 
 
-def _tree(points: DataFrame) -> DataFrame:
-    data = ml.as_vectors(points)
-    train = data.filter(F.col("split") == "train")
-    test = data.filter(F.col("split") == "test")
-    return ml.decision_tree_predict(train, test).select("id", "label", "prediction")
-
-
-def _bayes(points: DataFrame) -> DataFrame:
-    usable = points.filter(~F.exists("features", lambda x: x < 0))
-    long = usable.select(
-        F.col("id").alias("row_id"), "label", "split",
-        F.posexplode("features").alias("feature", "value"),
-    )
-    train_rows = usable.filter(F.col("split") == "train").select(F.col("id").alias("row_id"), "label")
-    classes, weights = ml.naive_bayes_fit(long.filter(F.col("split") == "train"), train_rows, N_FEATURES, SMOOTHING)
-    test_rows = usable.filter(F.col("split") == "test").select(F.col("id").alias("row_id"), "label")
-    pred = ml.naive_bayes_predict(classes, weights, long.filter(F.col("split") == "test"), test_rows)
-    return test_rows.join(pred, "row_id").select(F.col("row_id").alias("id"), "label", "prediction")
-
-
 def point_tree_predictions(spark: SparkSession, base: str) -> DataFrame:
     """Decision-tree predictions for the test points."""
-    return _tree(_split_points(spark, base))
+    return models.point_tree_predictions(_split_points(spark, base))
 
 
 def point_bayes_predictions(spark: SparkSession, base: str) -> DataFrame:
     """Multinomial naive Bayes predictions for the test points, in the original labels."""
-    return _bayes(_split_points(spark, base))
+    return models.point_bayes_predictions(_split_points(spark, base))
 
 
 def point_classifier_comparison(spark: SparkSession, base: str) -> DataFrame:
     """Test accuracy of the tree and naive Bayes on one split."""
     points = _split_points(spark, base)
-    return ml.accuracy(_tree(points), "decision_tree").unionByName(ml.accuracy(_bayes(points), "naive_bayes"))
+    return ml.accuracy(models.point_tree_predictions(points), "decision_tree").unionByName(
+        ml.accuracy(models.point_bayes_predictions(points), "naive_bayes"))

@@ -3,17 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from amity.operators import learning as ml
 from amity.operators import text as tx
+from amity.plans import models
+from amity.plans.models import TextFeatures
 from amity.sources import tables
 
 TRAIN_FRACTION = 0.7
 SEED = 11
-SMOOTHING = 1.0
-SVM_REG = 0.01
-SVM_ITER = 100
 
 
 def _docs(spark: SparkSession, base: str) -> DataFrame:
@@ -24,6 +22,10 @@ def _split_docs(spark: SparkSession, base: str) -> DataFrame:
     return ml.hash_split(_docs(spark, base), "doc_id", TRAIN_FRACTION, SEED)
 
 
+def _features(spark: SparkSession, base: str) -> TextFeatures:
+    return TextFeatures(_split_docs(spark, base))
+
+
 def read_labeled_texts(spark: SparkSession, base: str) -> DataFrame:
     """Valid labeled documents, text untouched."""
     return _docs(spark, base)
@@ -45,90 +47,41 @@ def text_train_test_split(spark: SparkSession, base: str) -> DataFrame:
     return _split_docs(spark, base).select("doc_id", "split")
 
 
-class _Features:
-    """Training-only vocabulary and binary features of one split of the corpus."""
-
-    def __init__(self, spark: SparkSession, base: str):
-        docs = _split_docs(spark, base).persist()
-        self.train_docs = docs.filter(F.col("split") == "train")
-        self.test_docs = docs.filter(F.col("split") == "test")
-        self.vocabulary = tx.build_vocabulary(self.train_docs).persist()
-        self.size = self.vocabulary.count()
-        self.train_bags = tx.binary_bag_of_words(self.train_docs, self.vocabulary).persist()
-        self.test_bags = tx.binary_bag_of_words(self.test_docs, self.vocabulary).persist()
-        self._vectors = None
-
-    def vectors(self):
-        """Sparse binary vectors of the training and test documents, built once and kept."""
-        if self._vectors is None:
-            self._vectors = (tx.term_set_vectors(self.train_bags, self.size).persist(),
-                             tx.term_set_vectors(self.test_bags, self.size).persist())
-        return self._vectors
-
-
-def _tree(f: _Features) -> DataFrame:
-    train, test = f.vectors()
-    return ml.decision_tree_predict(train, test).select("doc_id", "label", "prediction")
-
-
-def _bayes(f: _Features) -> DataFrame:
-    def long(bags):
-        return bags.select(F.col("doc_id").alias("row_id"), "label", F.explode("term_indices").alias("feature"),
-                           F.lit(1.0).alias("value"))
-    train_rows = f.train_bags.select(F.col("doc_id").alias("row_id"), "label")
-    test_rows = f.test_bags.select(F.col("doc_id").alias("row_id"), "label")
-    classes, weights = ml.naive_bayes_fit(long(f.train_bags), train_rows, f.size, SMOOTHING)
-    pred = ml.naive_bayes_predict(classes, weights, long(f.test_bags).drop("label"), test_rows)
-    return test_rows.join(pred, "row_id").select(F.col("row_id").alias("doc_id"), "label", "prediction")
-
-
-def _logistic(f: _Features) -> DataFrame:
-    train, test = f.vectors()
-    out = ml.logistic_regression_predict(train, test)
-    return out.select("doc_id", "label", "probability", "prediction")
-
-
-def _svm(f: _Features) -> DataFrame:
-    train, test = f.vectors()
-    out = ml.linear_svm_predict(train, test, SVM_REG, SVM_ITER)
-    return out.select("doc_id", "label", "margin", "prediction")
-
-
 def text_tree_accuracy(spark: SparkSession, base: str) -> DataFrame:
     """Test accuracy of a decision tree on binary bag-of-words features."""
-    return ml.accuracy(_tree(_Features(spark, base)))
+    return ml.accuracy(models.text_tree_predictions(_features(spark, base)))
 
 
 def text_naive_bayes(spark: SparkSession, base: str) -> DataFrame:
     """Multinomial naive Bayes predictions for the test documents."""
-    return _bayes(_Features(spark, base))
+    return models.text_bayes_predictions(_features(spark, base))
 
 
 def text_logistic_regression(spark: SparkSession, base: str) -> DataFrame:
     """Logistic-regression probabilities and predictions for the test documents."""
-    return _logistic(_Features(spark, base))
+    return models.text_logistic_predictions(_features(spark, base))
 
 
 def text_linear_svm(spark: SparkSession, base: str) -> DataFrame:
     """Linear SVM margins and predictions for the test documents."""
-    return _svm(_Features(spark, base))
+    return models.text_svm_predictions(_features(spark, base))
 
 
 def text_svm_auc(spark: SparkSession, base: str) -> DataFrame:
     """Area under the ROC curve of the SVM, from hard predictions and from margins."""
-    scored = _svm(_Features(spark, base)).withColumnRenamed("prediction", "hard")
+    scored = models.text_svm_predictions(_features(spark, base)).withColumnRenamed("prediction", "hard")
     auc = ml.area_under_roc(spark, scored, ["hard", "margin"])
     return auc.select("auc_hard", "auc_margin", "n_pos", "n_neg")
 
 
 def text_classifier_comparison(spark: SparkSession, base: str) -> DataFrame:
     """Test accuracy of the four text classifiers on one split."""
-    f = _Features(spark, base)
+    f = _features(spark, base)
     parts = [
-        ml.accuracy(_tree(f), "decision_tree"),
-        ml.accuracy(_bayes(f), "naive_bayes"),
-        ml.accuracy(_logistic(f), "logistic_regression"),
-        ml.accuracy(_svm(f), "linear_svm"),
+        ml.accuracy(models.text_tree_predictions(f), "decision_tree"),
+        ml.accuracy(models.text_bayes_predictions(f), "naive_bayes"),
+        ml.accuracy(models.text_logistic_predictions(f), "logistic_regression"),
+        ml.accuracy(models.text_svm_predictions(f), "linear_svm"),
     ]
     out = parts[0]
     for p in parts[1:]:

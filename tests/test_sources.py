@@ -120,3 +120,14 @@ def test_report_jobs_write(spark, tmp_dir, data_root):
     jobs.write_top_users_by_friend_age(spark, f"{base}/friend_lists.parquet", f"{base}/profile_lines.parquet",
                                        os.path.join(tmp_dir, "t"))
     assert spark.read.text(os.path.join(tmp_dir, "t")).count() <= 20
+
+
+def test_vector_and_accuracy_jobs(spark, tmp_dir, data_root):
+    base = f"{data_root}/sf0.001"
+    counts = jobs.load_item_vectors(spark, f"{base}/item_vectors.parquet", os.path.join(tmp_dir, "v"),
+                                    os.path.join(tmp_dir, "q"))
+    lines = [r.value for r in spark.read.text(os.path.join(tmp_dir, "v")).collect()]
+    assert lines and all(x.startswith("[") and x.endswith("]") for x in lines)
+    assert counts["n_quarantined"] >= 0
+    acc = jobs.print_text_tree_accuracy(spark, f"{base}/labeled_texts.parquet")
+    assert acc is None or 0.0 <= acc <= 1.0
