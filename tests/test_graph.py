@@ -128,3 +128,42 @@ def test_generic_relational_helpers(spark):
     assert [tuple(r) for r in rel.repeated_keys(df, ["k", "v"]).collect()] == [(1, "a", 2)]
     assert [r.k for r in rel.top_k(df.na.drop(), [F.col("k").desc()], 1).collect()] == [1]
     assert [r.k for r in rel.keep_keys_in(df, spark.createDataFrame([(2,)], "k bigint"), "k").collect()] == [2]
+
+
+def brute_recommendations(lines, k=10):
+    """Recommendations computed directly from the definition, in plain Python."""
+    sets = {}
+    for u, field in lines:
+        if field is None:
+            continue
+        for tok in field.split(","):
+            tok = tok.strip(" ")
+            if tok.isdigit() and tok.isascii() and int(tok) != u:
+                sets.setdefault(u, set()).add(int(tok))
+    mutual = Counter()
+    for v, fs in sets.items():
+        for a, b in itertools.permutations(sorted(fs), 2):
+            mutual[(a, b)] += 1
+    users = set(sets) | {a for a, _ in mutual}
+    out = {}
+    for u in users:
+        cands = [(n, str(c), c) for (a, c), n in mutual.items() if a == u and c not in sets.get(u, set())]
+        cands.sort(key=lambda t: (-t[0], t[1]))
+        out[u] = [c for _, _, c in cands[:k]]
+    return out
+
+
+def test_recommendations_match_brute_force_on_random_graphs(spark):
+    import random
+    for seed in range(3):
+        rnd = random.Random(seed)
+        lines = []
+        for u in range(1, 40):
+            for _ in range(rnd.choice([1, 1, 2])):
+                ids = [str(rnd.randint(1, 45)) for _ in range(rnd.randint(0, 9))]
+                junk = rnd.choice(["", " n/a", "x1", " ", ",,"])  # made-up dirty tokens
+                lines.append((u, ", ".join(ids) + ("," + junk if rnd.random() < 0.3 else "")))
+        lines.append((41, None))
+        sets = tables.parse_friend_lists(table(spark, "friend_lists", lines))
+        got = {r.user_id: list(r.recommendations) for r in graph.recommend_friends(sets, 4).collect()}
+        assert got == brute_recommendations(lines, 4)
