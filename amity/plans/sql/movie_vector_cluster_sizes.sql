@@ -1,0 +1,490 @@
+WITH pts AS (
+  SELECT DISTINCT mid, features[1:100] AS features FROM item_vectors
+  WHERE features IS NOT NULL AND len(features) >= 100
+    AND len(list_filter(features[1:100], lambda x: x IS NULL)) = 0
+),
+d AS (
+  SELECT p.mid, c.cluster_id, sqrt(list_sum(list_transform(list_zip(p.features, c.features), lambda z: (z[1] - z[2]) * (z[1] - z[2])))) AS distance,
+         p.features
+  FROM pts p, start_centroids c
+),
+c0 AS (SELECT cluster_id, features AS centroid FROM start_centroids),
+a1 AS (
+  SELECT mid, cluster_id, d2, features FROM (
+    SELECT p.mid, c.cluster_id, list_sum(list_transform(list_zip(p.features, c.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))) AS d2, p.features,
+           row_number() OVER (PARTITION BY p.mid ORDER BY list_sum(list_transform(list_zip(p.features, c.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))), c.cluster_id) AS rn
+    FROM pts p, c0 c) WHERE rn = 1
+),
+m1 AS (
+  SELECT cluster_id, list(x ORDER BY j) AS centroid FROM (
+    SELECT cluster_id, j, avg(x) AS x FROM (
+      SELECT cluster_id, generate_subscripts(features, 1) AS j, unnest(features) AS x FROM a1)
+    GROUP BY cluster_id, j)
+  GROUP BY cluster_id
+),
+c1 AS (
+  SELECT prev.cluster_id, coalesce(m.centroid, prev.centroid) AS centroid
+  FROM c0 prev LEFT JOIN m1 m USING (cluster_id)
+),
+s1 AS (
+  SELECT prev.cluster_id, 1 AS iteration, count(a.mid) AS n, coalesce(sum(a.d2), 0.0) AS cost,
+         max(sqrt(list_sum(list_transform(list_zip(cur.centroid, prev.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))))) AS moved
+  FROM c0 prev JOIN c1 cur USING (cluster_id) LEFT JOIN a1 a ON a.cluster_id = prev.cluster_id
+  GROUP BY prev.cluster_id
+),
+a2 AS (
+  SELECT mid, cluster_id, d2, features FROM (
+    SELECT p.mid, c.cluster_id, list_sum(list_transform(list_zip(p.features, c.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))) AS d2, p.features,
+           row_number() OVER (PARTITION BY p.mid ORDER BY list_sum(list_transform(list_zip(p.features, c.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))), c.cluster_id) AS rn
+    FROM pts p, c1 c) WHERE rn = 1
+),
+m2 AS (
+  SELECT cluster_id, list(x ORDER BY j) AS centroid FROM (
+    SELECT cluster_id, j, avg(x) AS x FROM (
+      SELECT cluster_id, generate_subscripts(features, 1) AS j, unnest(features) AS x FROM a2)
+    GROUP BY cluster_id, j)
+  GROUP BY cluster_id
+),
+c2 AS (
+  SELECT prev.cluster_id, coalesce(m.centroid, prev.centroid) AS centroid
+  FROM c1 prev LEFT JOIN m2 m USING (cluster_id)
+),
+s2 AS (
+  SELECT prev.cluster_id, 2 AS iteration, count(a.mid) AS n, coalesce(sum(a.d2), 0.0) AS cost,
+         max(sqrt(list_sum(list_transform(list_zip(cur.centroid, prev.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))))) AS moved
+  FROM c1 prev JOIN c2 cur USING (cluster_id) LEFT JOIN a2 a ON a.cluster_id = prev.cluster_id
+  GROUP BY prev.cluster_id
+),
+a3 AS (
+  SELECT mid, cluster_id, d2, features FROM (
+    SELECT p.mid, c.cluster_id, list_sum(list_transform(list_zip(p.features, c.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))) AS d2, p.features,
+           row_number() OVER (PARTITION BY p.mid ORDER BY list_sum(list_transform(list_zip(p.features, c.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))), c.cluster_id) AS rn
+    FROM pts p, c2 c) WHERE rn = 1
+),
+m3 AS (
+  SELECT cluster_id, list(x ORDER BY j) AS centroid FROM (
+    SELECT cluster_id, j, avg(x) AS x FROM (
+      SELECT cluster_id, generate_subscripts(features, 1) AS j, unnest(features) AS x FROM a3)
+    GROUP BY cluster_id, j)
+  GROUP BY cluster_id
+),
+c3 AS (
+  SELECT prev.cluster_id, coalesce(m.centroid, prev.centroid) AS centroid
+  FROM c2 prev LEFT JOIN m3 m USING (cluster_id)
+),
+s3 AS (
+  SELECT prev.cluster_id, 3 AS iteration, count(a.mid) AS n, coalesce(sum(a.d2), 0.0) AS cost,
+         max(sqrt(list_sum(list_transform(list_zip(cur.centroid, prev.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))))) AS moved
+  FROM c2 prev JOIN c3 cur USING (cluster_id) LEFT JOIN a3 a ON a.cluster_id = prev.cluster_id
+  GROUP BY prev.cluster_id
+),
+a4 AS (
+  SELECT mid, cluster_id, d2, features FROM (
+    SELECT p.mid, c.cluster_id, list_sum(list_transform(list_zip(p.features, c.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))) AS d2, p.features,
+           row_number() OVER (PARTITION BY p.mid ORDER BY list_sum(list_transform(list_zip(p.features, c.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))), c.cluster_id) AS rn
+    FROM pts p, c3 c) WHERE rn = 1
+),
+m4 AS (
+  SELECT cluster_id, list(x ORDER BY j) AS centroid FROM (
+    SELECT cluster_id, j, avg(x) AS x FROM (
+      SELECT cluster_id, generate_subscripts(features, 1) AS j, unnest(features) AS x FROM a4)
+    GROUP BY cluster_id, j)
+  GROUP BY cluster_id
+),
+c4 AS (
+  SELECT prev.cluster_id, coalesce(m.centroid, prev.centroid) AS centroid
+  FROM c3 prev LEFT JOIN m4 m USING (cluster_id)
+),
+s4 AS (
+  SELECT prev.cluster_id, 4 AS iteration, count(a.mid) AS n, coalesce(sum(a.d2), 0.0) AS cost,
+         max(sqrt(list_sum(list_transform(list_zip(cur.centroid, prev.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))))) AS moved
+  FROM c3 prev JOIN c4 cur USING (cluster_id) LEFT JOIN a4 a ON a.cluster_id = prev.cluster_id
+  GROUP BY prev.cluster_id
+),
+a5 AS (
+  SELECT mid, cluster_id, d2, features FROM (
+    SELECT p.mid, c.cluster_id, list_sum(list_transform(list_zip(p.features, c.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))) AS d2, p.features,
+           row_number() OVER (PARTITION BY p.mid ORDER BY list_sum(list_transform(list_zip(p.features, c.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))), c.cluster_id) AS rn
+    FROM pts p, c4 c) WHERE rn = 1
+),
+m5 AS (
+  SELECT cluster_id, list(x ORDER BY j) AS centroid FROM (
+    SELECT cluster_id, j, avg(x) AS x FROM (
+      SELECT cluster_id, generate_subscripts(features, 1) AS j, unnest(features) AS x FROM a5)
+    GROUP BY cluster_id, j)
+  GROUP BY cluster_id
+),
+c5 AS (
+  SELECT prev.cluster_id, coalesce(m.centroid, prev.centroid) AS centroid
+  FROM c4 prev LEFT JOIN m5 m USING (cluster_id)
+),
+s5 AS (
+  SELECT prev.cluster_id, 5 AS iteration, count(a.mid) AS n, coalesce(sum(a.d2), 0.0) AS cost,
+         max(sqrt(list_sum(list_transform(list_zip(cur.centroid, prev.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))))) AS moved
+  FROM c4 prev JOIN c5 cur USING (cluster_id) LEFT JOIN a5 a ON a.cluster_id = prev.cluster_id
+  GROUP BY prev.cluster_id
+),
+a6 AS (
+  SELECT mid, cluster_id, d2, features FROM (
+    SELECT p.mid, c.cluster_id, list_sum(list_transform(list_zip(p.features, c.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))) AS d2, p.features,
+           row_number() OVER (PARTITION BY p.mid ORDER BY list_sum(list_transform(list_zip(p.features, c.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))), c.cluster_id) AS rn
+    FROM pts p, c5 c) WHERE rn = 1
+),
+m6 AS (
+  SELECT cluster_id, list(x ORDER BY j) AS centroid FROM (
+    SELECT cluster_id, j, avg(x) AS x FROM (
+      SELECT cluster_id, generate_subscripts(features, 1) AS j, unnest(features) AS x FROM a6)
+    GROUP BY cluster_id, j)
+  GROUP BY cluster_id
+),
+c6 AS (
+  SELECT prev.cluster_id, coalesce(m.centroid, prev.centroid) AS centroid
+  FROM c5 prev LEFT JOIN m6 m USING (cluster_id)
+),
+s6 AS (
+  SELECT prev.cluster_id, 6 AS iteration, count(a.mid) AS n, coalesce(sum(a.d2), 0.0) AS cost,
+         max(sqrt(list_sum(list_transform(list_zip(cur.centroid, prev.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))))) AS moved
+  FROM c5 prev JOIN c6 cur USING (cluster_id) LEFT JOIN a6 a ON a.cluster_id = prev.cluster_id
+  GROUP BY prev.cluster_id
+),
+a7 AS (
+  SELECT mid, cluster_id, d2, features FROM (
+    SELECT p.mid, c.cluster_id, list_sum(list_transform(list_zip(p.features, c.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))) AS d2, p.features,
+           row_number() OVER (PARTITION BY p.mid ORDER BY list_sum(list_transform(list_zip(p.features, c.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))), c.cluster_id) AS rn
+    FROM pts p, c6 c) WHERE rn = 1
+),
+m7 AS (
+  SELECT cluster_id, list(x ORDER BY j) AS centroid FROM (
+    SELECT cluster_id, j, avg(x) AS x FROM (
+      SELECT cluster_id, generate_subscripts(features, 1) AS j, unnest(features) AS x FROM a7)
+    GROUP BY cluster_id, j)
+  GROUP BY cluster_id
+),
+c7 AS (
+  SELECT prev.cluster_id, coalesce(m.centroid, prev.centroid) AS centroid
+  FROM c6 prev LEFT JOIN m7 m USING (cluster_id)
+),
+s7 AS (
+  SELECT prev.cluster_id, 7 AS iteration, count(a.mid) AS n, coalesce(sum(a.d2), 0.0) AS cost,
+         max(sqrt(list_sum(list_transform(list_zip(cur.centroid, prev.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))))) AS moved
+  FROM c6 prev JOIN c7 cur USING (cluster_id) LEFT JOIN a7 a ON a.cluster_id = prev.cluster_id
+  GROUP BY prev.cluster_id
+),
+a8 AS (
+  SELECT mid, cluster_id, d2, features FROM (
+    SELECT p.mid, c.cluster_id, list_sum(list_transform(list_zip(p.features, c.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))) AS d2, p.features,
+           row_number() OVER (PARTITION BY p.mid ORDER BY list_sum(list_transform(list_zip(p.features, c.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))), c.cluster_id) AS rn
+    FROM pts p, c7 c) WHERE rn = 1
+),
+m8 AS (
+  SELECT cluster_id, list(x ORDER BY j) AS centroid FROM (
+    SELECT cluster_id, j, avg(x) AS x FROM (
+      SELECT cluster_id, generate_subscripts(features, 1) AS j, unnest(features) AS x FROM a8)
+    GROUP BY cluster_id, j)
+  GROUP BY cluster_id
+),
+c8 AS (
+  SELECT prev.cluster_id, coalesce(m.centroid, prev.centroid) AS centroid
+  FROM c7 prev LEFT JOIN m8 m USING (cluster_id)
+),
+s8 AS (
+  SELECT prev.cluster_id, 8 AS iteration, count(a.mid) AS n, coalesce(sum(a.d2), 0.0) AS cost,
+         max(sqrt(list_sum(list_transform(list_zip(cur.centroid, prev.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))))) AS moved
+  FROM c7 prev JOIN c8 cur USING (cluster_id) LEFT JOIN a8 a ON a.cluster_id = prev.cluster_id
+  GROUP BY prev.cluster_id
+),
+a9 AS (
+  SELECT mid, cluster_id, d2, features FROM (
+    SELECT p.mid, c.cluster_id, list_sum(list_transform(list_zip(p.features, c.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))) AS d2, p.features,
+           row_number() OVER (PARTITION BY p.mid ORDER BY list_sum(list_transform(list_zip(p.features, c.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))), c.cluster_id) AS rn
+    FROM pts p, c8 c) WHERE rn = 1
+),
+m9 AS (
+  SELECT cluster_id, list(x ORDER BY j) AS centroid FROM (
+    SELECT cluster_id, j, avg(x) AS x FROM (
+      SELECT cluster_id, generate_subscripts(features, 1) AS j, unnest(features) AS x FROM a9)
+    GROUP BY cluster_id, j)
+  GROUP BY cluster_id
+),
+c9 AS (
+  SELECT prev.cluster_id, coalesce(m.centroid, prev.centroid) AS centroid
+  FROM c8 prev LEFT JOIN m9 m USING (cluster_id)
+),
+s9 AS (
+  SELECT prev.cluster_id, 9 AS iteration, count(a.mid) AS n, coalesce(sum(a.d2), 0.0) AS cost,
+         max(sqrt(list_sum(list_transform(list_zip(cur.centroid, prev.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))))) AS moved
+  FROM c8 prev JOIN c9 cur USING (cluster_id) LEFT JOIN a9 a ON a.cluster_id = prev.cluster_id
+  GROUP BY prev.cluster_id
+),
+a10 AS (
+  SELECT mid, cluster_id, d2, features FROM (
+    SELECT p.mid, c.cluster_id, list_sum(list_transform(list_zip(p.features, c.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))) AS d2, p.features,
+           row_number() OVER (PARTITION BY p.mid ORDER BY list_sum(list_transform(list_zip(p.features, c.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))), c.cluster_id) AS rn
+    FROM pts p, c9 c) WHERE rn = 1
+),
+m10 AS (
+  SELECT cluster_id, list(x ORDER BY j) AS centroid FROM (
+    SELECT cluster_id, j, avg(x) AS x FROM (
+      SELECT cluster_id, generate_subscripts(features, 1) AS j, unnest(features) AS x FROM a10)
+    GROUP BY cluster_id, j)
+  GROUP BY cluster_id
+),
+c10 AS (
+  SELECT prev.cluster_id, coalesce(m.centroid, prev.centroid) AS centroid
+  FROM c9 prev LEFT JOIN m10 m USING (cluster_id)
+),
+s10 AS (
+  SELECT prev.cluster_id, 10 AS iteration, count(a.mid) AS n, coalesce(sum(a.d2), 0.0) AS cost,
+         max(sqrt(list_sum(list_transform(list_zip(cur.centroid, prev.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))))) AS moved
+  FROM c9 prev JOIN c10 cur USING (cluster_id) LEFT JOIN a10 a ON a.cluster_id = prev.cluster_id
+  GROUP BY prev.cluster_id
+),
+a11 AS (
+  SELECT mid, cluster_id, d2, features FROM (
+    SELECT p.mid, c.cluster_id, list_sum(list_transform(list_zip(p.features, c.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))) AS d2, p.features,
+           row_number() OVER (PARTITION BY p.mid ORDER BY list_sum(list_transform(list_zip(p.features, c.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))), c.cluster_id) AS rn
+    FROM pts p, c10 c) WHERE rn = 1
+),
+m11 AS (
+  SELECT cluster_id, list(x ORDER BY j) AS centroid FROM (
+    SELECT cluster_id, j, avg(x) AS x FROM (
+      SELECT cluster_id, generate_subscripts(features, 1) AS j, unnest(features) AS x FROM a11)
+    GROUP BY cluster_id, j)
+  GROUP BY cluster_id
+),
+c11 AS (
+  SELECT prev.cluster_id, coalesce(m.centroid, prev.centroid) AS centroid
+  FROM c10 prev LEFT JOIN m11 m USING (cluster_id)
+),
+s11 AS (
+  SELECT prev.cluster_id, 11 AS iteration, count(a.mid) AS n, coalesce(sum(a.d2), 0.0) AS cost,
+         max(sqrt(list_sum(list_transform(list_zip(cur.centroid, prev.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))))) AS moved
+  FROM c10 prev JOIN c11 cur USING (cluster_id) LEFT JOIN a11 a ON a.cluster_id = prev.cluster_id
+  GROUP BY prev.cluster_id
+),
+a12 AS (
+  SELECT mid, cluster_id, d2, features FROM (
+    SELECT p.mid, c.cluster_id, list_sum(list_transform(list_zip(p.features, c.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))) AS d2, p.features,
+           row_number() OVER (PARTITION BY p.mid ORDER BY list_sum(list_transform(list_zip(p.features, c.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))), c.cluster_id) AS rn
+    FROM pts p, c11 c) WHERE rn = 1
+),
+m12 AS (
+  SELECT cluster_id, list(x ORDER BY j) AS centroid FROM (
+    SELECT cluster_id, j, avg(x) AS x FROM (
+      SELECT cluster_id, generate_subscripts(features, 1) AS j, unnest(features) AS x FROM a12)
+    GROUP BY cluster_id, j)
+  GROUP BY cluster_id
+),
+c12 AS (
+  SELECT prev.cluster_id, coalesce(m.centroid, prev.centroid) AS centroid
+  FROM c11 prev LEFT JOIN m12 m USING (cluster_id)
+),
+s12 AS (
+  SELECT prev.cluster_id, 12 AS iteration, count(a.mid) AS n, coalesce(sum(a.d2), 0.0) AS cost,
+         max(sqrt(list_sum(list_transform(list_zip(cur.centroid, prev.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))))) AS moved
+  FROM c11 prev JOIN c12 cur USING (cluster_id) LEFT JOIN a12 a ON a.cluster_id = prev.cluster_id
+  GROUP BY prev.cluster_id
+),
+a13 AS (
+  SELECT mid, cluster_id, d2, features FROM (
+    SELECT p.mid, c.cluster_id, list_sum(list_transform(list_zip(p.features, c.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))) AS d2, p.features,
+           row_number() OVER (PARTITION BY p.mid ORDER BY list_sum(list_transform(list_zip(p.features, c.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))), c.cluster_id) AS rn
+    FROM pts p, c12 c) WHERE rn = 1
+),
+m13 AS (
+  SELECT cluster_id, list(x ORDER BY j) AS centroid FROM (
+    SELECT cluster_id, j, avg(x) AS x FROM (
+      SELECT cluster_id, generate_subscripts(features, 1) AS j, unnest(features) AS x FROM a13)
+    GROUP BY cluster_id, j)
+  GROUP BY cluster_id
+),
+c13 AS (
+  SELECT prev.cluster_id, coalesce(m.centroid, prev.centroid) AS centroid
+  FROM c12 prev LEFT JOIN m13 m USING (cluster_id)
+),
+s13 AS (
+  SELECT prev.cluster_id, 13 AS iteration, count(a.mid) AS n, coalesce(sum(a.d2), 0.0) AS cost,
+         max(sqrt(list_sum(list_transform(list_zip(cur.centroid, prev.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))))) AS moved
+  FROM c12 prev JOIN c13 cur USING (cluster_id) LEFT JOIN a13 a ON a.cluster_id = prev.cluster_id
+  GROUP BY prev.cluster_id
+),
+a14 AS (
+  SELECT mid, cluster_id, d2, features FROM (
+    SELECT p.mid, c.cluster_id, list_sum(list_transform(list_zip(p.features, c.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))) AS d2, p.features,
+           row_number() OVER (PARTITION BY p.mid ORDER BY list_sum(list_transform(list_zip(p.features, c.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))), c.cluster_id) AS rn
+    FROM pts p, c13 c) WHERE rn = 1
+),
+m14 AS (
+  SELECT cluster_id, list(x ORDER BY j) AS centroid FROM (
+    SELECT cluster_id, j, avg(x) AS x FROM (
+      SELECT cluster_id, generate_subscripts(features, 1) AS j, unnest(features) AS x FROM a14)
+    GROUP BY cluster_id, j)
+  GROUP BY cluster_id
+),
+c14 AS (
+  SELECT prev.cluster_id, coalesce(m.centroid, prev.centroid) AS centroid
+  FROM c13 prev LEFT JOIN m14 m USING (cluster_id)
+),
+s14 AS (
+  SELECT prev.cluster_id, 14 AS iteration, count(a.mid) AS n, coalesce(sum(a.d2), 0.0) AS cost,
+         max(sqrt(list_sum(list_transform(list_zip(cur.centroid, prev.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))))) AS moved
+  FROM c13 prev JOIN c14 cur USING (cluster_id) LEFT JOIN a14 a ON a.cluster_id = prev.cluster_id
+  GROUP BY prev.cluster_id
+),
+a15 AS (
+  SELECT mid, cluster_id, d2, features FROM (
+    SELECT p.mid, c.cluster_id, list_sum(list_transform(list_zip(p.features, c.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))) AS d2, p.features,
+           row_number() OVER (PARTITION BY p.mid ORDER BY list_sum(list_transform(list_zip(p.features, c.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))), c.cluster_id) AS rn
+    FROM pts p, c14 c) WHERE rn = 1
+),
+m15 AS (
+  SELECT cluster_id, list(x ORDER BY j) AS centroid FROM (
+    SELECT cluster_id, j, avg(x) AS x FROM (
+      SELECT cluster_id, generate_subscripts(features, 1) AS j, unnest(features) AS x FROM a15)
+    GROUP BY cluster_id, j)
+  GROUP BY cluster_id
+),
+c15 AS (
+  SELECT prev.cluster_id, coalesce(m.centroid, prev.centroid) AS centroid
+  FROM c14 prev LEFT JOIN m15 m USING (cluster_id)
+),
+s15 AS (
+  SELECT prev.cluster_id, 15 AS iteration, count(a.mid) AS n, coalesce(sum(a.d2), 0.0) AS cost,
+         max(sqrt(list_sum(list_transform(list_zip(cur.centroid, prev.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))))) AS moved
+  FROM c14 prev JOIN c15 cur USING (cluster_id) LEFT JOIN a15 a ON a.cluster_id = prev.cluster_id
+  GROUP BY prev.cluster_id
+),
+a16 AS (
+  SELECT mid, cluster_id, d2, features FROM (
+    SELECT p.mid, c.cluster_id, list_sum(list_transform(list_zip(p.features, c.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))) AS d2, p.features,
+           row_number() OVER (PARTITION BY p.mid ORDER BY list_sum(list_transform(list_zip(p.features, c.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))), c.cluster_id) AS rn
+    FROM pts p, c15 c) WHERE rn = 1
+),
+m16 AS (
+  SELECT cluster_id, list(x ORDER BY j) AS centroid FROM (
+    SELECT cluster_id, j, avg(x) AS x FROM (
+      SELECT cluster_id, generate_subscripts(features, 1) AS j, unnest(features) AS x FROM a16)
+    GROUP BY cluster_id, j)
+  GROUP BY cluster_id
+),
+c16 AS (
+  SELECT prev.cluster_id, coalesce(m.centroid, prev.centroid) AS centroid
+  FROM c15 prev LEFT JOIN m16 m USING (cluster_id)
+),
+s16 AS (
+  SELECT prev.cluster_id, 16 AS iteration, count(a.mid) AS n, coalesce(sum(a.d2), 0.0) AS cost,
+         max(sqrt(list_sum(list_transform(list_zip(cur.centroid, prev.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))))) AS moved
+  FROM c15 prev JOIN c16 cur USING (cluster_id) LEFT JOIN a16 a ON a.cluster_id = prev.cluster_id
+  GROUP BY prev.cluster_id
+),
+a17 AS (
+  SELECT mid, cluster_id, d2, features FROM (
+    SELECT p.mid, c.cluster_id, list_sum(list_transform(list_zip(p.features, c.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))) AS d2, p.features,
+           row_number() OVER (PARTITION BY p.mid ORDER BY list_sum(list_transform(list_zip(p.features, c.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))), c.cluster_id) AS rn
+    FROM pts p, c16 c) WHERE rn = 1
+),
+m17 AS (
+  SELECT cluster_id, list(x ORDER BY j) AS centroid FROM (
+    SELECT cluster_id, j, avg(x) AS x FROM (
+      SELECT cluster_id, generate_subscripts(features, 1) AS j, unnest(features) AS x FROM a17)
+    GROUP BY cluster_id, j)
+  GROUP BY cluster_id
+),
+c17 AS (
+  SELECT prev.cluster_id, coalesce(m.centroid, prev.centroid) AS centroid
+  FROM c16 prev LEFT JOIN m17 m USING (cluster_id)
+),
+s17 AS (
+  SELECT prev.cluster_id, 17 AS iteration, count(a.mid) AS n, coalesce(sum(a.d2), 0.0) AS cost,
+         max(sqrt(list_sum(list_transform(list_zip(cur.centroid, prev.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))))) AS moved
+  FROM c16 prev JOIN c17 cur USING (cluster_id) LEFT JOIN a17 a ON a.cluster_id = prev.cluster_id
+  GROUP BY prev.cluster_id
+),
+a18 AS (
+  SELECT mid, cluster_id, d2, features FROM (
+    SELECT p.mid, c.cluster_id, list_sum(list_transform(list_zip(p.features, c.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))) AS d2, p.features,
+           row_number() OVER (PARTITION BY p.mid ORDER BY list_sum(list_transform(list_zip(p.features, c.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))), c.cluster_id) AS rn
+    FROM pts p, c17 c) WHERE rn = 1
+),
+m18 AS (
+  SELECT cluster_id, list(x ORDER BY j) AS centroid FROM (
+    SELECT cluster_id, j, avg(x) AS x FROM (
+      SELECT cluster_id, generate_subscripts(features, 1) AS j, unnest(features) AS x FROM a18)
+    GROUP BY cluster_id, j)
+  GROUP BY cluster_id
+),
+c18 AS (
+  SELECT prev.cluster_id, coalesce(m.centroid, prev.centroid) AS centroid
+  FROM c17 prev LEFT JOIN m18 m USING (cluster_id)
+),
+s18 AS (
+  SELECT prev.cluster_id, 18 AS iteration, count(a.mid) AS n, coalesce(sum(a.d2), 0.0) AS cost,
+         max(sqrt(list_sum(list_transform(list_zip(cur.centroid, prev.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))))) AS moved
+  FROM c17 prev JOIN c18 cur USING (cluster_id) LEFT JOIN a18 a ON a.cluster_id = prev.cluster_id
+  GROUP BY prev.cluster_id
+),
+a19 AS (
+  SELECT mid, cluster_id, d2, features FROM (
+    SELECT p.mid, c.cluster_id, list_sum(list_transform(list_zip(p.features, c.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))) AS d2, p.features,
+           row_number() OVER (PARTITION BY p.mid ORDER BY list_sum(list_transform(list_zip(p.features, c.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))), c.cluster_id) AS rn
+    FROM pts p, c18 c) WHERE rn = 1
+),
+m19 AS (
+  SELECT cluster_id, list(x ORDER BY j) AS centroid FROM (
+    SELECT cluster_id, j, avg(x) AS x FROM (
+      SELECT cluster_id, generate_subscripts(features, 1) AS j, unnest(features) AS x FROM a19)
+    GROUP BY cluster_id, j)
+  GROUP BY cluster_id
+),
+c19 AS (
+  SELECT prev.cluster_id, coalesce(m.centroid, prev.centroid) AS centroid
+  FROM c18 prev LEFT JOIN m19 m USING (cluster_id)
+),
+s19 AS (
+  SELECT prev.cluster_id, 19 AS iteration, count(a.mid) AS n, coalesce(sum(a.d2), 0.0) AS cost,
+         max(sqrt(list_sum(list_transform(list_zip(cur.centroid, prev.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))))) AS moved
+  FROM c18 prev JOIN c19 cur USING (cluster_id) LEFT JOIN a19 a ON a.cluster_id = prev.cluster_id
+  GROUP BY prev.cluster_id
+),
+a20 AS (
+  SELECT mid, cluster_id, d2, features FROM (
+    SELECT p.mid, c.cluster_id, list_sum(list_transform(list_zip(p.features, c.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))) AS d2, p.features,
+           row_number() OVER (PARTITION BY p.mid ORDER BY list_sum(list_transform(list_zip(p.features, c.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))), c.cluster_id) AS rn
+    FROM pts p, c19 c) WHERE rn = 1
+),
+m20 AS (
+  SELECT cluster_id, list(x ORDER BY j) AS centroid FROM (
+    SELECT cluster_id, j, avg(x) AS x FROM (
+      SELECT cluster_id, generate_subscripts(features, 1) AS j, unnest(features) AS x FROM a20)
+    GROUP BY cluster_id, j)
+  GROUP BY cluster_id
+),
+c20 AS (
+  SELECT prev.cluster_id, coalesce(m.centroid, prev.centroid) AS centroid
+  FROM c19 prev LEFT JOIN m20 m USING (cluster_id)
+),
+s20 AS (
+  SELECT prev.cluster_id, 20 AS iteration, count(a.mid) AS n, coalesce(sum(a.d2), 0.0) AS cost,
+         max(sqrt(list_sum(list_transform(list_zip(cur.centroid, prev.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))))) AS moved
+  FROM c19 prev JOIN c20 cur USING (cluster_id) LEFT JOIN a20 a ON a.cluster_id = prev.cluster_id
+  GROUP BY prev.cluster_id
+),
+steps AS (SELECT iteration, cluster_id, n, cost, moved FROM s1 UNION ALL SELECT iteration, cluster_id, n, cost, moved FROM s2 UNION ALL SELECT iteration, cluster_id, n, cost, moved FROM s3 UNION ALL SELECT iteration, cluster_id, n, cost, moved FROM s4 UNION ALL SELECT iteration, cluster_id, n, cost, moved FROM s5 UNION ALL SELECT iteration, cluster_id, n, cost, moved FROM s6 UNION ALL SELECT iteration, cluster_id, n, cost, moved FROM s7 UNION ALL SELECT iteration, cluster_id, n, cost, moved FROM s8 UNION ALL SELECT iteration, cluster_id, n, cost, moved FROM s9 UNION ALL SELECT iteration, cluster_id, n, cost, moved FROM s10 UNION ALL SELECT iteration, cluster_id, n, cost, moved FROM s11 UNION ALL SELECT iteration, cluster_id, n, cost, moved FROM s12 UNION ALL SELECT iteration, cluster_id, n, cost, moved FROM s13 UNION ALL SELECT iteration, cluster_id, n, cost, moved FROM s14 UNION ALL SELECT iteration, cluster_id, n, cost, moved FROM s15 UNION ALL SELECT iteration, cluster_id, n, cost, moved FROM s16 UNION ALL SELECT iteration, cluster_id, n, cost, moved FROM s17 UNION ALL SELECT iteration, cluster_id, n, cost, moved FROM s18 UNION ALL SELECT iteration, cluster_id, n, cost, moved FROM s19 UNION ALL SELECT iteration, cluster_id, n, cost, moved FROM s20),
+stop AS (
+  SELECT coalesce(min(iteration), 20) AS t FROM (
+    SELECT iteration, max(moved) AS moved FROM steps GROUP BY iteration) WHERE moved <= 1e-09
+),
+cents AS (SELECT 1 AS iteration, cluster_id, centroid FROM c1 UNION ALL SELECT 2 AS iteration, cluster_id, centroid FROM c2 UNION ALL SELECT 3 AS iteration, cluster_id, centroid FROM c3 UNION ALL SELECT 4 AS iteration, cluster_id, centroid FROM c4 UNION ALL SELECT 5 AS iteration, cluster_id, centroid FROM c5 UNION ALL SELECT 6 AS iteration, cluster_id, centroid FROM c6 UNION ALL SELECT 7 AS iteration, cluster_id, centroid FROM c7 UNION ALL SELECT 8 AS iteration, cluster_id, centroid FROM c8 UNION ALL SELECT 9 AS iteration, cluster_id, centroid FROM c9 UNION ALL SELECT 10 AS iteration, cluster_id, centroid FROM c10 UNION ALL SELECT 11 AS iteration, cluster_id, centroid FROM c11 UNION ALL SELECT 12 AS iteration, cluster_id, centroid FROM c12 UNION ALL SELECT 13 AS iteration, cluster_id, centroid FROM c13 UNION ALL SELECT 14 AS iteration, cluster_id, centroid FROM c14 UNION ALL SELECT 15 AS iteration, cluster_id, centroid FROM c15 UNION ALL SELECT 16 AS iteration, cluster_id, centroid FROM c16 UNION ALL SELECT 17 AS iteration, cluster_id, centroid FROM c17 UNION ALL SELECT 18 AS iteration, cluster_id, centroid FROM c18 UNION ALL SELECT 19 AS iteration, cluster_id, centroid FROM c19 UNION ALL SELECT 20 AS iteration, cluster_id, centroid FROM c20),
+final AS (SELECT cluster_id, centroid FROM cents WHERE iteration = (SELECT t FROM stop)),
+assigned AS (
+  SELECT mid, cluster_id, sqrt(d2) AS distance FROM (
+    SELECT p.mid, c.cluster_id, list_sum(list_transform(list_zip(p.features, c.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))) AS d2,
+           row_number() OVER (PARTITION BY p.mid ORDER BY list_sum(list_transform(list_zip(p.features, c.centroid), lambda z: (z[1] - z[2]) * (z[1] - z[2]))), c.cluster_id) AS rn
+    FROM pts p, final c) WHERE rn = 1
+),
+sizes AS (
+  SELECT a.cluster_id, count(*) AS n_points, count(m.mid) AS n_with_movie
+  FROM assigned a LEFT JOIN (SELECT DISTINCT mid FROM movies) m USING (mid) GROUP BY a.cluster_id
+)
+SELECT s.cluster_id, CAST(coalesce(z.n_points, 0) AS BIGINT) AS n_points, CAST(coalesce(z.n_with_movie, 0) AS BIGINT) AS n_with_movie
+FROM start_centroids s LEFT JOIN sizes z USING (cluster_id)
