@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from amity.operators.graph import friend_edges, recommend_friends_for
-from amity.sources.tables import parse_friend_lists
+from amity.operators.graph import friend_edges, recommend_friends, recommend_friends_for
+from amity.sources.tables import friend_entries, parse_friend_lists
 from amity.streaming.keyed_table import read_keyed_table, upsert_by_key
 
 
@@ -18,7 +18,9 @@ def friend_recommendations_stream(
 
     Each distinct line is kept once in ``lines_table`` (written per batch, so a replayed
     batch rewrites the same rows).  Only users whose result can change are recomputed:
-    the owners of new lines and every member of those owners' friend sets.
+    the owners of new lines and every member of those owners' friend sets.  Only the
+    friend lines that matter to them are grouped into sets: their own lines and the
+    lines of every user who lists one of them; the rest of the table is only scanned.
     """
     distinct = stream.dropDuplicates(["user_id", "friends"])
 
@@ -28,11 +30,21 @@ def friend_recommendations_stream(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("batch").parquet(lines_table)
         lines = spark.read.parquet(lines_table).select("user_id", "friends")
-        sets = parse_friend_lists(lines)
+        if batch_id == 0:
+            # nothing was maintained before: compute every user's result in one pass
+            upsert_by_key(recommend_friends(parse_friend_lists(lines), k), output, ["user_id"])
+            return
         owners = batch.select("user_id").distinct()
-        members = friend_edges(sets.join(owners, "user_id", "left_semi")).select(F.col("friend_id").alias("user_id"))
-        affected = owners.unionByName(members).distinct()
+        owner_sets = parse_friend_lists(lines.join(owners, "user_id", "left_semi"))
+        members = friend_edges(owner_sets).select(F.col("friend_id").alias("user_id"))
+        affected = owners.unionByName(members).distinct().persist()
+        holders = friend_entries(lines).join(
+            affected.withColumnRenamed("user_id", "friend_id"), "friend_id", "left_semi"
+        ).select("user_id")
+        needed = holders.unionByName(affected).distinct()
+        sets = parse_friend_lists(lines.join(needed, "user_id", "left_semi"))
         upsert_by_key(recommend_friends_for(sets, affected, k), output, ["user_id"])
+        affected.unpersist()
 
     writer = distinct.writeStream.outputMode("append").foreachBatch(apply).option("checkpointLocation", checkpoint)
     if once:
