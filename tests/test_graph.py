@@ -55,6 +55,7 @@ def test_mutual_friend_lists_small(spark):
 
 
 def test_parse_friend_lists_dirty(spark):
+    # deliberately dirty friend fields, made up for the test
     raw = table(spark, "friend_lists", [
         (1, " 2, 3,x123,, n/a,1,3,"), (1, "4"), (1, "4"), (2, None), (3, ""), (4, "n/a"), (5, "99999999999999999999"),
     ])

@@ -6,6 +6,7 @@ from amity.operators import graph, profiles as prof
 from amity.sources import tables
 from helpers import friend_sets_from_lines, table
 
+# Names, streets and dates below are made up for the test.
 LINES = [
     "1,Ada,Ash,1 Elm St,Avon,OH,04401,x,x,1/1/1960",
     "2,Bo,Birch,2 Elm St,Avon,OH,04402,x,x,1/1/1990",
@@ -32,6 +33,7 @@ def test_ages(spark):
 
 
 def test_bad_dates_are_null(spark):
+    # deliberately broken dates, made up for the test
     bad = ["11,A,B,s,c,st,1,x,x,2/30/1987", "12,A,B,s,c,st,1,x,x,13/5/1990", "13,A,B,s,c,st,1,x,x,1981-03-07",
            "14,A,B,s,c,st,1,x,x,2/29/1999", "15,A,B,s,c,st,1,x,x, 4/5/1970 "]
     ages = {r.user_id: r.age for r in prof.profile_ages(profiles(spark, bad), "2016-03-01").collect()}
@@ -40,6 +42,7 @@ def test_bad_dates_are_null(spark):
 
 
 def test_quarantine(spark):
+    # a header, an empty line, an unquoted comma and a repeat: malformed input made up for the test
     lines = table(spark, "profile_lines", [(x,) for x in LINES] + [
         ("id,first_name,last_name,street,city,state,zip,phone,member_code,dob",), ("",),
         ("8,A,B,1 Main St, Apt 2,c,st,1,x,x,1/1/1970",), (LINES[0],), ("16,A,B,s,c,st,1,x,x,1/1/1970,,",),

@@ -7,6 +7,7 @@ from amity.plans import movies as movie_plans
 from amity.sources import tables
 from helpers import table
 
+# A tiny catalog, log and rater table made up for the test.
 MOVIES = [(1, "Alpha (1990)", "Action|War"), (2, "Beta: Two (1991)", "War|Drama|Action"),
           (3, "Gamma (1992)", "Action|Sci-Fi|Thriller|War"), (4, "Delta (1993)", "Comedy"),
           (5, "Epsilon (1994)", "Action|War"), (6, "Zeta (1995)", None)]
