@@ -80,3 +80,29 @@ def test_cluster_sizes_cover_all_seeds(spark, data_root):
     assert len(sizes) == 10
     assert sum(r.n_points for r in sizes) == clusters.read_item_vectors(spark, base).count()
     assert all(r.n_with_movie <= r.n_points for r in sizes)
+
+
+def numpy_kmeans_cost(x, k, seed, iters=20):
+    """Cost of a plain k-means++ start followed by Lloyd iterations."""
+    rng = np.random.default_rng(seed)
+    c = [x[rng.integers(len(x))]]
+    for _ in range(1, k):
+        d = np.min(((x[:, None, :] - np.array(c)[None]) ** 2).sum(-1), 1)
+        c.append(x[rng.choice(len(x), p=d / d.sum())])
+    c = np.array(c)
+    for _ in range(iters):
+        a = ((x[:, None, :] - c[None]) ** 2).sum(-1).argmin(1)
+        c = np.array([x[a == j].mean(0) if (a == j).any() else c[j] for j in range(k)])
+    a = ((x[:, None, :] - c[None]) ** 2).sum(-1).argmin(1)
+    return ((x - c[a]) ** 2).sum()
+
+
+def test_library_kmeans_cost_close_to_kmeans_plus_plus(spark, data_root):
+    base = f"{data_root}/sf0.01"
+    pts = {r.mid: np.array(r.features) for r in clusters.read_item_vectors(spark, base).collect()}
+    labels = {r.mid: r.cluster for r in clusters.kmeans_movie_clusters(spark, base).collect()}
+    x = np.array([pts[m] for m in labels])
+    lab = np.array([labels[m] for m in labels])
+    cost = sum(((x[lab == j] - x[lab == j].mean(0)) ** 2).sum() for j in set(lab))
+    reference = min(numpy_kmeans_cost(x, 10, s) for s in range(3))
+    assert cost <= 1.10 * reference
