@@ -61,24 +61,24 @@ def neighbor_pairs(sets: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
     return _local_pairs(small).unionByName(_local_pairs(cells))
 
 
-def tagged_connections(sets: DataFrame) -> DataFrame:
+def tagged_connections(sets: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
     """Bag union of direct friendships (hops 1) and friend-of-friend pairs (hops 2)."""
     direct = friend_edges(sets).select(
         "user_id", F.col("friend_id").alias("other_id"), F.lit(1).alias("hops")
     )
-    two_hop = neighbor_pairs(sets).select(
+    two_hop = neighbor_pairs(sets, block).select(
         "user_id", F.col("candidate_id").alias("other_id"), F.lit(2).alias("hops")
     )
     return direct.unionByName(two_hop)
 
 
-def mutual_friend_counts(sets: DataFrame) -> DataFrame:
+def mutual_friend_counts(sets: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
     """(user_id, candidate_id, n_mutual): the number of friend sets holding both users.
 
     Counted with map-side partial aggregation, so a pair that shares many lists
     costs one row per map task, not one per list.
     """
-    return neighbor_pairs(sets).groupBy("user_id", "candidate_id").agg(
+    return neighbor_pairs(sets, block).groupBy("user_id", "candidate_id").agg(
         F.count(F.lit(1)).alias("n_mutual")
     )
 
@@ -89,7 +89,7 @@ def exclude_existing_friends(candidates: DataFrame, edges: DataFrame) -> DataFra
     return candidates.join(own, ["user_id", "candidate_id"], "left_anti")
 
 
-def recommend_friends(sets: DataFrame, k: int = 10) -> DataFrame:
+def recommend_friends(sets: DataFrame, k: int = 10, block: int = PAIR_BLOCK) -> DataFrame:
     """Top ``k`` non-friends per user by mutual friend count: (user_id, recommendations).
 
     Candidates are users sharing at least one friend set with the user, other than
@@ -97,7 +97,7 @@ def recommend_friends(sets: DataFrame, k: int = 10) -> DataFrame:
     decimal string (10 before 9).  Users with a friend set but no candidate get an
     empty array; users with candidates but no set of their own still get a row.
     """
-    candidates = exclude_existing_friends(mutual_friend_counts(sets), friend_edges(sets))
+    candidates = exclude_existing_friends(mutual_friend_counts(sets, block), friend_edges(sets))
     best = top_k_per_group(
         candidates,
         ["user_id"],

@@ -166,5 +166,9 @@ def test_recommendations_match_brute_force_on_random_graphs(spark):
                 lines.append((u, ", ".join(ids) + ("," + junk if rnd.random() < 0.3 else "")))
         lines.append((41, None))
         sets = tables.parse_friend_lists(table(spark, "friend_lists", lines))
+        want = brute_recommendations(lines, 4)
         got = {r.user_id: list(r.recommendations) for r in graph.recommend_friends(sets, 4).collect()}
-        assert got == brute_recommendations(lines, 4)
+        assert got == want
+        # the same with every list longer than three ids cut into blocks of three
+        blocked = {r.user_id: list(r.recommendations) for r in graph.recommend_friends(sets, 4, block=3).collect()}
+        assert blocked == want
