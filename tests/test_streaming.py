@@ -84,3 +84,22 @@ def test_friend_recommendation_stream(spark, data_root, tmp_dir):
     got = fs.read_friend_recommendations(spark, out).collect()
     want = graph.recommend_friends(tables.parse_friend_lists(raw)).collect()
     assert compare.diff(got, want) == ""
+
+
+def test_late_rows_beyond_the_watermark_are_dropped(spark, tmp_dir):
+    hour = 3600
+    src = os.path.join(tmp_dir, "src")
+    out, ckpt = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ckpt")
+    schema = "uid bigint, mid bigint, rating int, time bigint"
+    first = [(1, 1, 3, h * hour + 10) for h in range(48)]
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(os.path.join(src, "a"))
+    rs.late_rating_windows_stream(table_stream(spark, os.path.join(src, "a"), "ratings"), out, ckpt).awaitTermination()
+    # arrives after the watermark (47h - 1 day) has passed hour 1: dropped; hour 5 is also closed
+    late = [(2, 1, 4, 1 * hour + 20), (3, 1, 5, 5 * hour + 30)]
+    spark.createDataFrame(late, schema).coalesce(1).write.parquet(os.path.join(src, "b"))
+    stream = spark.readStream.schema(schema).parquet(os.path.join(src, "*"))
+    rs.late_rating_windows_stream(stream, out, ckpt).awaitTermination()
+    got = {r.window_start.hour + 24 * (r.window_start.day - 1): r.n_rows
+           for r in spark.read.parquet(out).collect()}
+    assert got[1] == 1 and got[5] == 1
+    assert max(got) <= 23
