@@ -49,7 +49,8 @@ def daily_rating_counts_stream(stream: DataFrame, output: str, checkpoint: str,
     There is no watermark: a row counts in its own day however late it arrives, and
     the state is one small row per day.
     """
-    day = F.to_date(F.timestamp_seconds("time"))
+    # calendar day in UTC by arithmetic on epoch seconds, whatever the session time zone
+    day = F.date_from_unix_date(F.floor(F.col("time") / 86400).cast("int"))
     agg = stream.filter(F.col("time").isNotNull()).groupBy(day.alias("day")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count("rating").alias("n_rated"), F.sum("rating").alias("sum_rating")
     )

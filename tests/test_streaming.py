@@ -51,7 +51,7 @@ def test_daily_counts_stream(spark, data_root, tmp_dir):
     ratings = tables.load(spark, f"{data_root}/odd", "ratings")
     out = run_in_two_parts(spark, tmp_dir, ratings, "ratings", rs.daily_rating_counts_stream)
     got = rs.read_daily_rating_counts(spark, out).collect()
-    day = F.to_date(F.timestamp_seconds("time"))
+    day = F.to_date(F.timestamp_seconds("time"))  # the test session runs in UTC
     want = ratings.filter("time IS NOT NULL").groupBy(day.alias("day")).agg(
         F.count(F.lit(1)), F.count("rating"), F.avg("rating")).collect()
     assert compare.diff(got, want) == ""
