@@ -100,3 +100,24 @@ def test_named_building_blocks(spark):
     assert rt.min_avg_rating(stats).first().min_rating == 1.0
     lines = rel.concat_by_key(r, ["mid"], "uid", ["uid"], ",").collect()
     assert {x.mid: x.joined for x in lines}[2] == "1,3,4,5"
+
+
+def phrase(genres, suffix=""):
+    """The numbered genre phrase written directly from its definition."""
+    if genres is None:
+        return None
+    g = genres.split("|")
+    items = [f"{i + 1}) {x}" for i, x in enumerate(g)]
+    body = items[0] if len(items) == 1 else ", ".join(items[:-1]) + " & " + items[-1]
+    return " " + body + suffix
+
+
+def test_formatted_genres_match_definition_on_random_fields(spark):
+    import random
+    rnd = random.Random(7)
+    words = ["Action", "War", " Drama", "sci-fi", "", "Film-Noir ", "Children's", "(no genres listed)"]
+    rows = [(i, f"T{i}", "|".join(rnd.choice(words) for _ in range(rnd.randint(1, 6)))) for i in range(200)]
+    rows.append((999, "none", None))
+    m = table(spark, "movies", rows)
+    got = {x.mid: x.formatted for x in rt.formatted_genres(m, " -x").collect()}
+    assert got == {mid: phrase(g, " -x") for mid, _, g in rows}
