@@ -78,3 +78,32 @@ def test_mutual_details(spark):
     pairs = table(spark, "pair_requests", [(1, 1, 9)])
     got = graph.mutual_friend_details(edges, labels, pairs).first()
     assert list(got.details) == ["Bo Birch:04402", "Cy Cedar:04403"]
+
+
+def age_by_definition(dob, as_of):
+    """Completed years from an M/d/yyyy string, or None, written directly from the rule."""
+    import re
+    s = dob.strip(" ")
+    if not re.fullmatch(r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", s):
+        return None
+    m, d, y = (int(x) for x in s.split("/"))
+    try:
+        born = dt.date(y, m, d)
+    except ValueError:
+        return None
+    return as_of.year - born.year - ((as_of.month, as_of.day) < (born.month, born.day))
+
+
+def test_ages_match_definition_on_random_dates(spark):
+    import random
+    rnd = random.Random(3)
+    as_of = dt.date(2016, 3, 1)
+    dobs = []
+    for i in range(300):
+        m, d, y = rnd.randint(0, 14), rnd.randint(0, 32), rnd.randint(1899, 2020)
+        form = rnd.choice(["{m}/{d}/{y}", "{m:02d}/{d:02d}/{y}", "{y}-{m:02d}-{d:02d}", " {m}/{d}/{y} ", "{m}/{d}/{y2}"])
+        dobs.append(form.format(m=m, d=d, y=y, y2=y % 100))  # made-up dates, many impossible on purpose
+    lines = [(f"{i},A,B,s,c,st,1,x,x,{dob}",) for i, dob in enumerate(dobs)]
+    ages = {r.user_id: r.age for r in prof.profile_ages(
+        tables.parse_profiles(table(spark, "profile_lines", lines)), as_of).collect()}
+    assert ages == {i: age_by_definition(dob, as_of) for i, dob in enumerate(dobs)}
