@@ -172,3 +172,17 @@ def test_recommendations_match_brute_force_on_random_graphs(spark):
         # the same with every list longer than three ids cut into blocks of three
         blocked = {r.user_id: list(r.recommendations) for r in graph.recommend_friends(sets, 4, block=3).collect()}
         assert blocked == want
+
+
+def test_tagged_connections_and_friends_of(spark):
+    sets = friend_sets_from_lines(spark, GRAPH)
+    tagged = graph.tagged_connections(sets)
+    hops = Counter(r.hops for r in tagged.collect())
+    assert hops[1] == graph.friend_edges(sets).count() == 20
+    assert hops[2] == graph.neighbor_pairs(sets).count()
+    edges = graph.friend_edges(sets)
+    chosen = spark.createDataFrame([(1,), (2,)], "user_id bigint")
+    kept = sorted(tuple(r) for r in graph.friends_of(edges, chosen).collect())
+    assert kept == [(1, 3), (1, 4), (2, 3), (2, 9), (2, 10)]
+    every = sorted(tuple(r) for r in graph.friends_of(edges, chosen, exclude_selected=False).collect())
+    assert every == [(1, 2), (1, 3), (1, 4), (2, 1), (2, 3), (2, 9), (2, 10)]
