@@ -5,6 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from amity.llm.exact_dedup import exact_duplicates
+from amity.llm.license_scan import find_licences, notice_table
+from amity.llm.url_rules import judge_urls
+
+URL_RULES = """
+    SELECT * FROM VALUES
+        ('net', '/', 'block'), ('example.net', '/en/', 'allow'), ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')
+    AS rules(host, path, verdict)
+"""
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -15,3 +23,13 @@ def table(spark: SparkSession, base: str, name: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     """Which documents are copies of each other apart from white space, and which one stays."""
     return exact_duplicates(table(spark, base, "documents"))
+
+
+def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each page may be crawled by the rules on hosts and paths."""
+    return judge_urls(table(spark, base, "pages"), spark.sql(URL_RULES))
+
+
+def declared_licences(spark: SparkSession, base: str) -> DataFrame:
+    """The licences that documents declare, with the passages that do."""
+    return find_licences(table(spark, base, "documents"), notice_table(spark))
