@@ -1,9 +1,9 @@
 """Licence notices found by Dice similarity over word bigrams.
 
 A document is cut into its lines, its paragraphs and the whole text.  Each passage and each
-licence template is normalised (lower case, words of letters and digits) and becomes a set of
-word bigrams.  Two sets whose sizes differ too much cannot reach the threshold, so a template
-is listed under every set size it can match, and passages meet only the templates of their own
+licence template is normalised (lower case, words of letters and digits) and becomes a bag of
+word bigrams.  Two bags whose sizes differ too much cannot reach the threshold, so a template
+is listed under every size it can match, and passages meet only the templates of their own
 size.  The comparison is one equality join with the small template table.
 """
 
@@ -45,12 +45,22 @@ NOTICES = [
 ]
 
 
-def word_bigrams(text: Column) -> Column:
-    """The distinct neighbouring word pairs of a text; a single word counts as a pair with nothing."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    after = F.concat(F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), F.array(F.lit("")))
-    pairs = F.zip_with(words, after, lambda a, b: F.concat_ws(" ", a, b))
-    return F.array_distinct(F.slice(pairs, 1, F.greatest(F.size(words) - 1, F.least(F.size(words), F.lit(1)))))
+def plain_text(text: Column) -> Column:
+    """Lower-case words of letters and digits between single spaces; line feeds stay."""
+    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
+
+
+def word_bigrams(plain: Column) -> Column:
+    """All neighbouring word pairs of a normalised passage, repeats included."""
+    words = F.split(plain, " ")
+    pairs = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.zip_with(F.slice(words, 1, pairs), F.slice(words, 2, pairs), lambda a, b: F.concat_ws(" ", a, b))
+
+
+def shared_bigrams(a: Column, b: Column) -> Column:
+    """How many bigrams two bags have in common, repeats included."""
+    times = lambda bag, x: F.size(bag) - F.size(F.array_remove(bag, x))
+    return F.aggregate(F.array_intersect(a, b), F.lit(0), lambda n, x: n + F.least(times(a, x), times(b, x)))
 
 
 def notice_table(spark: SparkSession, notices: list[tuple[str, str]] | None = None) -> DataFrame:
@@ -68,32 +78,33 @@ def find_licences(
     coefficient of their word bigrams is at least ``threshold``; of equally similar notices the
     licence that sorts first wins.  Returns one row per document and licence: ``doc_id``,
     ``licence``, ``similarity`` (the best), ``passages`` (how many different passages declare it)
-    and ``passage`` (the most similar one, normalised white space).
+    and ``passage`` (the most similar one, normalised).
 
     ``notices`` is a list of templates kept by hand; it is broadcast, each template once for every
     bigram count that it can match.  Documents without a notice, with a null or an empty text give
     no row.  Rows with the same id, null included, count as one document.  Other columns are not
     read.
     """
-    sizes = F.sequence(
-        F.ceil(F.size("template") * threshold / (2 - threshold)).cast("int"),
-        F.floor(F.size("template") * (2 - threshold) / threshold).cast("int"),
-    )
+    spread = (2 - threshold) / threshold
     templates = (
-        notices.select("licence", word_bigrams(F.col("notice")).alias("template"))
-        .filter(F.size("template") > 0)
-        .select("licence", "template", F.explode(sizes).alias("n"))
+        notices.select("licence", word_bigrams(F.trim(F.translate(plain_text(F.col("notice")), "\n", " "))).alias("template"))
+        .select("*", F.explode(F.sequence(F.ceil(F.size("template") / spread), F.floor(F.size("template") * spread))).alias("n"))
+        .filter("n > 0")
     )
-    text = F.col(text_col)
-    passages = F.array_distinct(F.concat(F.split(text, r"\R"), F.split(text, r"\R\s*\R"), F.array(text)))
+    most = templates.agg(F.max("n")).first()[0] or 0
+
+    plain = plain_text(F.col(text_col))
+    passages = F.concat(F.split(plain, r"\n"), F.split(plain, r"\n *\n"), F.array(plain))
+    spaces = F.length("passage") - F.length(F.replace("passage", F.lit(" "), F.lit("")))
     matched = (
-        docs.select(F.col(id_col).alias("doc_id"), F.explode(passages).alias("passage"))
+        docs.select(F.col(id_col).alias("doc_id"), F.explode(F.array_distinct(passages)).alias("passage"))
+        .withColumn("passage", F.trim(F.regexp_replace("passage", r"[\n ]+", " ")))
+        .withColumn("n", spaces.cast("bigint"))
+        .filter(F.col("n").between(1, most))
         .withColumn("bigrams", word_bigrams(F.col("passage")))
-        .withColumn("n", F.size("bigrams"))
         .join(F.broadcast(templates), "n")
-        .withColumn("similarity", 2 * F.size(F.array_intersect("bigrams", "template")) / (F.col("n") + F.size("template")))
+        .withColumn("similarity", 2 * shared_bigrams(F.col("bigrams"), F.col("template")) / (F.col("n") + F.size("template")))
         .filter(F.col("similarity") >= threshold)
-        .select("doc_id", F.trim(F.regexp_replace("passage", r"\s+", " ")).alias("passage"), "licence", "similarity")
     )
     best = F.min(F.struct((-F.col("similarity")).alias("distance"), "licence")).alias("best")
     return (

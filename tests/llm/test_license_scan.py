@@ -1,21 +1,22 @@
 import re
+from collections import Counter
 
 from amity.llm.license_scan import NOTICES, find_licences, notice_table
 
 
 def bigrams(text):
     words = [w for w in re.split(r"[^\w]+|_", text.lower()) if w]
-    return set(zip(words, words[1:] + [""][: len(words) == 1])) if len(words) != 1 else {(words[0], "")}
+    return Counter(zip(words, words[1:]))
 
 
 def brute(text, threshold=0.8):
     out = {}
     passages = {*re.split(r"\n", text), *re.split(r"\n\s*\n", text), text}
-    for passage in {" ".join(p.split()) for p in passages}:
+    for passage in {" ".join(w for w in re.split(r"[^\w]+|_", p.lower()) if w) for p in passages}:
         a, best = bigrams(passage), None
         for licence, notice in NOTICES:
             b = bigrams(notice)
-            dice = 2 * len(a & b) / (len(a) + len(b))
+            dice = 2 * (a & b).total() / (a.total() + b.total())
             if dice >= threshold and (best is None or (-dice, licence) < best):
                 best = (-dice, licence)
         if best:
