@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from amity.llm.exact_dedup import exact_duplicates
 from amity.llm.license_scan import find_licences, notice_table
+from amity.llm.ordinal_quality import OrdinalModel, grade_documents, train_quality_model
+from amity.llm.toxicity import toxicity_score, train_toxicity_model
 from amity.llm.url_rules import judge_urls
 
 URL_RULES = """
@@ -33,3 +36,28 @@ def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
 def declared_licences(spark: SparkSession, base: str) -> DataFrame:
     """The licences that documents declare, with the passages that do."""
     return find_licences(table(spark, base, "documents"), notice_table(spark))
+
+
+def quality_model(spark: SparkSession, base: str) -> OrdinalModel:
+    """The quality model of the labelled documents: grade 0 is junk, 1 usable but toxic, 2 good."""
+    clean = F.when(F.col("toxic") > 0, 0).otherwise(1)
+    ratings = table(spark, base, "labels").select("doc_id", F.when(F.col("quality") > 0, 1 + clean).otherwise(F.col("quality") * 0).alias("grade"))
+    return train_quality_model(table(spark, base, "documents"), ratings)
+
+
+def quality_grades(spark: SparkSession, base: str) -> DataFrame:
+    """Expected quality grade of every document, and whether it is usable at all."""
+    return grade_documents(table(spark, base, "documents"), quality_model(spark, base))
+
+
+def held_out(doc_id: Column) -> Column:
+    """A fixed quarter of the documents, whose labels no toxicity model sees."""
+    return F.crc32(doc_id.cast("string")) % 4 == 2
+
+
+def toxicity_scores(spark: SparkSession, base: str, threshold: float = 0.3) -> DataFrame:
+    """Toxicity of every document, learned from the labels of documents that are not held out."""
+    docs = table(spark, base, "documents")
+    model = train_toxicity_model(docs, table(spark, base, "labels").filter(~held_out(F.col("doc_id"))))
+    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), toxicity_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
