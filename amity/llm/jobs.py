@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from amity.llm.decontaminate import find_test_items
 from amity.llm.exact_dedup import exact_duplicates
 from amity.llm.license_scan import find_licences, notice_table
 from amity.llm.ordinal_quality import OrdinalModel, grade_documents, train_quality_model
+from amity.llm.simhash_dedup import near_duplicates
+from amity.llm.source_mix import mix_sources
 from amity.llm.toxicity import toxicity_score, train_toxicity_model
 from amity.llm.url_rules import judge_urls
 
@@ -61,3 +64,19 @@ def toxicity_scores(spark: SparkSession, base: str, threshold: float = 0.3) -> D
     model = train_toxicity_model(docs, table(spark, base, "labels").filter(~held_out(F.col("doc_id"))))
     scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), toxicity_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def source_mix(spark: SparkSession, base: str) -> DataFrame:
+    """How many words a mix with weights 5, 2 and 1 takes of every document."""
+    return mix_sources(table(spark, base, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the items."""
+    return find_test_items(table(spark, base, "documents"), table(spark, base, "benchmark"))
+
+
+def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents whose fingerprints over three-word shingles are linked within two bits."""
+    groups = near_duplicates(table(spark, base, "documents"), shingle_words=3, max_bits=2)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
