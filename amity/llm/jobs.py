@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +14,11 @@ from amity.llm.license_scan import find_licences, notice_table
 from amity.llm.ordinal_quality import OrdinalModel, grade_documents, train_quality_model
 from amity.llm.simhash_dedup import near_duplicates
 from amity.llm.source_mix import mix_sources
+from amity.llm.token_files import read_token_files, write_token_files
 from amity.llm.toxicity import toxicity_score, train_toxicity_model
 from amity.llm.url_rules import judge_urls
+from amity.llm.warc import page_records, read_archives, write_archives
+from amity.session import scratch_path
 
 URL_RULES = """
     SELECT * FROM VALUES
@@ -80,3 +86,31 @@ def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents whose fingerprints over three-word shingles are linked within two bits."""
     groups = near_duplicates(table(spark, base, "documents"), shingle_words=3, max_bits=2)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def token_index(docs: DataFrame, tokenizer_file: str = "byte_bpe_50k.json", end_id: int = 2) -> DataFrame:
+    """Write the documents' token files and read back where each document is and a checksum of its ids."""
+    definition = Path(os.environ["TOKENIZER_DIR"], tokenizer_file).read_text(encoding="utf-8")
+    folder = scratch_path(docs.sparkSession, "token-files")
+    files = write_token_files(docs, folder, definition, end_id)
+    return read_token_files(files, folder).select(
+        "doc_id", "start", (F.length("tokens") / 4).cast("bigint").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32")
+    )
+
+
+def document_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """Position, length and checksum of every document's token ids, read back from the token files."""
+    return token_index(table(spark, base, "documents"))
+
+
+def page_archive(spark: SparkSession, base: str) -> DataFrame:
+    """Write all pages to WARC archives and read back what became of every page."""
+    folder = scratch_path(spark, "archives")
+    records = read_archives(write_archives(page_records(table(spark, base, "pages")), folder), folder)
+    return records.select(
+        "page_id",
+        F.coalesce(F.length("payload"), "full_length").cast("bigint").alias("payload_bytes"),
+        F.coalesce(F.sha2("payload", 256), "full_digest").alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
