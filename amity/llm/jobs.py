@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from amity.llm.decontaminate import find_test_items
 from amity.llm.exact_dedup import exact_duplicates
 from amity.llm.license_scan import find_licences, notice_table
-from amity.llm.ordinal_quality import OrdinalModel, grade_documents, train_quality_model
+from amity.llm.ordinal_quality import grade_documents, train_quality_model
 from amity.llm.simhash_dedup import near_duplicates
 from amity.llm.source_mix import mix_sources
 from amity.llm.token_files import read_token_files, write_token_files
@@ -47,16 +47,16 @@ def declared_licences(spark: SparkSession, base: str) -> DataFrame:
     return find_licences(table(spark, base, "documents"), notice_table(spark))
 
 
-def quality_model(spark: SparkSession, base: str) -> OrdinalModel:
-    """The quality model of the labelled documents: grade 0 is junk, 1 usable but toxic, 2 good."""
-    clean = F.when(F.col("toxic") > 0, 0).otherwise(1)
-    ratings = table(spark, base, "labels").select("doc_id", F.when(F.col("quality") > 0, 1 + clean).otherwise(F.col("quality") * 0).alias("grade"))
-    return train_quality_model(table(spark, base, "documents"), ratings)
+def quality_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """The labelled documents' grades: 0 is junk, 1 usable but toxic, 2 good."""
+    usable = F.when(F.col("toxic") > 0, 1).otherwise(2)
+    return table(spark, base, "labels").select("doc_id", F.when(F.col("quality") > 0, usable).when(F.col("quality") == 0, 0).alias("grade"))
 
 
 def quality_grades(spark: SparkSession, base: str) -> DataFrame:
     """Expected quality grade of every document, and whether it is usable at all."""
-    return grade_documents(table(spark, base, "documents"), quality_model(spark, base))
+    docs = table(spark, base, "documents")
+    return grade_documents(docs, train_quality_model(docs, quality_ratings(spark, base)))
 
 
 def held_out(doc_id: Column) -> Column:
