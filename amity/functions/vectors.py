@@ -18,10 +18,6 @@ def squared_distance(a: Column, b: Column) -> Column:
     )
 
 
-def euclidean(a: Column, b: Column) -> Column:
-    return F.sqrt(squared_distance(a, b))
-
-
 def literal_vector(values) -> Column:
     """A constant ``array<double>`` column."""
     return F.array(*[F.lit(float(v)) for v in values])

@@ -97,32 +97,13 @@ def assign_nearest(points: DataFrame, centroids: list[Centroid], id_col: str = "
 
 
 def _step_stats(points: DataFrame, centroids: list[Centroid]) -> DataFrame:
-    """(cluster_id, n, centroid, cost) of one Lloyd step, summed in a fixed order.
-
-    Each input partition first sums its own points per cluster; the partition sums
-    are then added in partition order.  Floating-point sums therefore do not depend
-    on the order in which tasks finish, and a rerun gives the same centroids to the
-    last bit.  The second phase holds one vector per input partition and cluster.
-    """
-    width = len(centroids[0].features) if centroids else 0
+    """(cluster_id, n, centroid, cost) of one Lloyd step, in one aggregation that combines map-side."""
     near = points.select("features", _nearest(centroids).alias("_n"))
-    per_part = near.groupBy(F.spark_partition_id().alias("_pid"), F.col("_n.cluster_id").alias("cluster_id")).agg(
+    return near.groupBy(F.col("_n.cluster_id").alias("cluster_id")).agg(
         F.count(F.lit(1)).alias("n"),
-        vector_to_array(Summarizer.sum(array_to_vector("features"))).alias("s"),
+        vector_to_array(Summarizer.mean(array_to_vector("features"))).alias("centroid"),
         F.sum("_n.d2").alias("cost"),
     )
-    parts = per_part.groupBy("cluster_id").agg(
-        F.array_sort(F.collect_list(F.struct("_pid", "n", "s", "cost"))).alias("_parts")
-    )
-    zero = F.array_repeat(F.lit(0.0), width)
-    total = F.aggregate("_parts", zero, lambda acc, p: F.zip_with(acc, p["s"], lambda a, b: a + b))
-    n = F.aggregate("_parts", F.lit(0).cast("bigint"), lambda acc, p: acc + p["n"])
-    cost = F.aggregate("_parts", F.lit(0.0), lambda acc, p: acc + p["cost"])
-    return parts.select(
-        "cluster_id", n.alias("n"),
-        F.transform(total, lambda x: x / n).alias("centroid"),
-        cost.alias("cost"),
-    )
 
 
 def update_centroids(points: DataFrame, centroids: list[Centroid]) -> list[tuple[Centroid, int, float]]:

@@ -7,6 +7,7 @@ use Spark ML; their coefficients are the only model state on the driver.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, LogisticRegression
@@ -15,6 +16,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from amity.functions.vectors import dot, literal_vector
+
 MAX_CLASSES = 10_000
 
 
@@ -89,6 +92,69 @@ def naive_bayes_predict(classes: DataFrame, weights: DataFrame, test_long: DataF
     return rows.select("row_id", (-best["neg_label"]).alias("prediction"))
 
 
+def dense_bayes_predict(train: DataFrame, test: DataFrame, n_features: int, smoothing: float = 1.0) -> DataFrame:
+    """Multinomial naive Bayes on short dense ``features`` arrays; adds ``prediction`` to ``test``.
+
+    Training is one sum per class and feature.  The model, a few numbers per class, is part of the
+    expression that scores a row, so prediction moves no data.  Ties go to the lowest label.
+    """
+    sums = [F.sum(F.col("features")[j]).alias(f"s{j}") for j in range(n_features)]
+    rows = train.groupBy("label").agg(F.count(F.lit(1)).alias("n"), *sums).limit(MAX_CLASSES + 1).collect()
+    if len(rows) > MAX_CLASSES:
+        raise ValueError("too many classes for naive Bayes")
+    total = sum(r["n"] for r in rows)
+    scores = []
+    for r in sorted(rows, key=lambda r: r["label"]):
+        counts = [(r[f"s{j}"] or 0.0) + smoothing for j in range(n_features)]
+        weights = literal_vector([math.log(c / sum(counts)) for c in counts])
+        score = F.lit(math.log(r["n"] / total)) + dot(F.col("features"), weights)
+        scores.append(F.struct(score.alias("score"), F.lit(-float(r["label"])).alias("neg_label")))
+    best = F.array_max(F.array(*scores))["neg_label"] if scores else F.lit(None).cast("double")
+    return test.withColumn("prediction", -best)
+
+
+# ---------------------------------------------------------------- decision tree on term sets
+
+def _leaf_of(splits: dict[int, int], node: int = 1) -> Column:
+    """The tree node that a row's ``term_indices`` lead to; node n has the children 2n and 2n + 1."""
+    if node not in splits:
+        return F.lit(node)
+    holds = F.array_contains("term_indices", F.lit(splits[node]))
+    return F.when(holds, _leaf_of(splits, 2 * node + 1)).otherwise(_leaf_of(splits, 2 * node))
+
+
+def term_tree_predict(train: DataFrame, test: DataFrame, max_depth: int = 5) -> DataFrame:
+    """Fit a two-class gini tree on sets of terms and add ``prediction`` to ``test``.
+
+    Both have ``label`` (0 or 1) and ``term_indices``.  A level of the tree only needs, for every
+    node and term, how many texts of each label hold the term.  These counts combine map-side;
+    one split per node reaches the driver.  Of equally good splits the lowest term is taken.
+    """
+    positive = F.sum("label")
+    impurity = lambda n, pos: F.when(n > 0, 2 * pos * (n - pos) / n).otherwise(0.0)  # gini times n
+    splits: dict[int, int] = {}
+    for depth in range(max_depth):
+        placed = train.withColumn("node", _leaf_of(splits)).filter(F.col("node") >= 1 << depth)
+        nodes = placed.groupBy("node").agg(F.count(F.lit(1)).alias("all"), positive.alias("all_pos"))
+        terms = placed.select("node", "label", F.explode("term_indices").alias("term")).groupBy("node", "term").agg(
+            F.count(F.lit(1)).alias("n"), positive.alias("pos")
+        )
+        rest = (F.col("all") - F.col("n"), F.col("all_pos") - F.col("pos"))
+        gain = impurity(F.col("all"), F.col("all_pos")) - impurity(F.col("n"), F.col("pos")) - impurity(*rest)
+        best = (
+            terms.join(F.broadcast(nodes), "node")  # at most 2^depth rows
+            .filter("n < `all`").groupBy("node").agg(F.max(F.struct(gain.alias("gain"), (-F.col("term")).alias("term"))).alias("best"))
+        )
+        found = {r["node"]: -r["best"]["term"] for r in best.collect() if r["best"]["gain"] > 1e-9}
+        if not found:
+            break
+        splits |= found
+    leaves = train.groupBy(_leaf_of(splits).alias("node")).agg((2 * positive > F.count(F.lit(1))).cast("double").alias("vote"))
+    votes = {r["node"]: r["vote"] for r in leaves.collect()}
+    vote = F.create_map(*[F.lit(x) for pair in votes.items() for x in pair]) if votes else F.lit(None).cast("map<int,double>")
+    return test.withColumn("prediction", F.coalesce(F.try_element_at(vote, _leaf_of(splits)), F.lit(0.0)))
+
+
 # ---------------------------------------------------------------- Spark ML models
 
 def decision_tree_predict(train: DataFrame, test: DataFrame, max_depth: int = 5, max_bins: int = 32,

@@ -51,9 +51,12 @@ def lowest_rated(stats: DataFrame) -> DataFrame:
 
 
 def lowest_rated_genre_movies(movies: DataFrame, ratings: DataFrame, all_of: Sequence[str]) -> DataFrame:
-    """(mid, avg_rating, n_ratings) of the qualifying movies with the lowest average."""
+    """(mid, avg_rating, n_ratings) of the qualifying movies with the lowest average.
+
+    The log is reduced to one row per movie before anything is joined to it.
+    """
     qualifying = filter_genres(movies, all_of).select("mid")
-    stats = movie_rating_stats(ratings.join(qualifying, "mid", "left_semi"))
+    stats = movie_rating_stats(ratings).join(qualifying, "mid", "left_semi")
     return lowest_rated(stats).select("mid", "avg_rating", "n_ratings")
 
 
@@ -104,9 +107,13 @@ def approx_rating_cardinalities(ratings: DataFrame, rsd: float = 0.01) -> DataFr
     )
 
 
-def approx_movie_rater_counts(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """(mid, n_raters): estimated distinct raters per movie; sketches merge map-side."""
-    return ratings.groupBy("mid").agg(F.approx_count_distinct("uid", rsd).alias("n_raters"))
+def approx_movie_rater_counts(ratings: DataFrame, log_size: int = 13) -> DataFrame:
+    """(mid, n_raters): estimated distinct raters per movie.
+
+    Sketches merge map-side and stay as small as the movie's number of raters; with 2^13 cells
+    the standard error is about one percent.
+    """
+    return ratings.groupBy("mid").agg(F.hll_sketch_estimate(F.hll_sketch_agg("uid", log_size)).alias("n_raters"))
 
 
 def movie_rating_cogroup(movies: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -179,13 +186,13 @@ def merge_current_ratings(current: DataFrame, updates: DataFrame) -> DataFrame:
 def movie_rating_timeline(ratings: DataFrame) -> DataFrame:
     """(mid, n_rows, n_users, first_time, last_time, n_rerating_users) per movie in the log.
 
-    n_rerating_users counts users who rated the movie more than once with a different
-    (rating, time); verbatim re-deliveries do not count.  Users are first reduced per
+    n_rerating_users counts users whose rows give the movie different ratings; giving the same
+    rating again at another time does not count.  Users are first reduced per
     (movie, user), so the most-rated movie is aggregated map-side like any other.
     """
     per_user = ratings.groupBy("mid", "uid").agg(
         F.count(F.lit(1)).alias("_n"),
-        F.count_distinct("rating", "time").alias("_versions"),
+        F.count_distinct("rating").alias("_ratings"),
         F.min("time").alias("_first"),
         F.max("time").alias("_last"),
     )
@@ -194,5 +201,5 @@ def movie_rating_timeline(ratings: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_users"),
         F.min("_first").alias("first_time"),
         F.max("_last").alias("last_time"),
-        F.count_if(F.col("_versions") > 1).alias("n_rerating_users"),
+        F.count_if(F.col("_ratings") > 1).alias("n_rerating_users"),
     )

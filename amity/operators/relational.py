@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from amity.session import cut_lineage
+
 
 def cogroup(
     left: DataFrame,
@@ -20,11 +22,10 @@ def cogroup(
     Each bag is an array of structs holding the full input row.  A side with no row
     for a key gives an empty array, never null; null keys of the two inputs stay apart,
     as in a full outer join.  A bag is one value, so a key's bag must fit in one task's
-    memory: for very hot keys prefer the long (joined) form.  Bags are sorted by their
-    fields so that the result does not depend on partitioning.
+    memory: for very hot keys prefer the long (joined) form.  The order within a bag is open.
     """
-    lbag = left.groupBy(key).agg(F.array_sort(F.collect_list(F.struct(*left.columns))).alias(left_name))
-    rbag = right.groupBy(key).agg(F.array_sort(F.collect_list(F.struct(*right.columns))).alias(right_name))
+    lbag = left.groupBy(key).agg(F.collect_list(F.struct(*left.columns)).alias(left_name))
+    rbag = right.groupBy(key).agg(F.collect_list(F.struct(*right.columns)).alias(right_name))
     lk = lbag.withColumnRenamed(key, "_lk")
     rk = rbag.withColumnRenamed(key, "_rk")
     joined = lk.join(rk, F.col("_lk") == F.col("_rk"), "full_outer")
@@ -73,14 +74,14 @@ def dense_sorted_index(df: DataFrame, col: str, index_col: str, partitions: int
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
+    ranged = cut_lineage(
         df.select(col).distinct()
         .repartitionByRange(n, col)
         .sortWithinPartitions(col)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_mid", 33))
         .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
-    ).persist()
+    )
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",
@@ -91,14 +92,6 @@ def dense_sorted_index(df: DataFrame, col: str, index_col: str, partitions: int
     )
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Return ``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
-
-    Runs a count, so use it on small dimension tables that are cheap to count.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def drop_malformed(lines: DataFrame, sep: str, n_fields: int, exact: bool = True, col: str = "line") -> DataFrame:
     """Split text lines on ``sep`` (trailing separators removed first) into ``fields``.
 

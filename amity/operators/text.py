@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from amity.functions.parsing import whitespace_tokens
 from amity.operators.relational import dense_sorted_index
 
 
 def document_terms(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """(doc_id, term): each distinct whitespace-separated token of each document once."""
-    return docs.select(id_col, F.explode(F.array_distinct(whitespace_tokens("text"))).alias("term")).distinct()
+    """(doc_id, term): each distinct whitespace-separated token of each document row once."""
+    return docs.select(id_col, F.explode(F.array_distinct(whitespace_tokens("text"))).alias("term"))
 
 
 def build_vocabulary(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
@@ -33,10 +34,13 @@ def binary_bag_of_words(docs: DataFrame, vocabulary: DataFrame, id_col: str = "d
 
 
 def term_set_vectors(bags: DataFrame, size: int) -> DataFrame:
-    """Replace ``term_indices`` with a binary sparse ``features`` vector of length ``size``."""
+    """Replace ``term_indices`` with a binary sparse ``features`` vector of length ``size``.
 
-    @F.udf(VectorUDT())
-    def to_vector(indices):
-        return SparseVector(size, indices, [1.0] * len(indices))
-
-    return bags.withColumn("features", to_vector("term_indices")).drop("term_indices")
+    A vector column is a struct inside, and its JSON form can be parsed as one, which builds the
+    vectors without Python.
+    """
+    ones = F.array_repeat(F.lit(1.0), F.size("term_indices"))
+    fields = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), F.col("term_indices").alias("indices"), ones.alias("values"))
+    vectors = StructType([StructField("features", VectorUDT())])
+    parsed = F.from_json(F.to_json(F.struct(fields.alias("features"))), vectors)
+    return bags.withColumn("features", parsed["features"]).drop("term_indices")

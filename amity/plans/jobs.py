@@ -1,6 +1,6 @@
 """Batch entry points that read table locations and write their results.
 
-Each job takes the locations of its input tables (Parquet) and of its outputs,
+Each job takes its input tables, as Parquet locations or DataFrames, and the locations of its outputs,
 refuses to replace an existing output unless ``overwrite`` is set, and returns a
 small dict of counts for logging.  The results are deterministic, so a rerun after
 a failure writes the same rows.
@@ -21,11 +21,14 @@ from amity.plans import points as point_plans
 from amity.plans import texts as text_plans
 from amity.sources import tables, text
 from amity.sources.schemas import TABLES
-from amity.streaming.keyed_table import read_keyed_table, upsert_by_key
+from amity.streaming.keyed_table import next_batch, read_keyed_table, upsert_by_key
 
+Table = str | DataFrame
 
-def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(path)
+
+def _table(spark: SparkSession, source: Table, name: str) -> DataFrame:
+    """An input table: a Parquet location, or rows that were read in another way, such as from text."""
+    return source if isinstance(source, DataFrame) else spark.read.schema(TABLES[name]).parquet(source)
 
 
 def _first_row(df: DataFrame) -> dict:
@@ -34,14 +37,14 @@ def _first_row(df: DataFrame) -> dict:
 
 # ---------------------------------------------------------------- loading and quarantine
 
-def load_friend_lists(spark: SparkSession, friend_lists: str, output: str, overwrite: bool = False) -> dict:
+def load_friend_lists(spark: SparkSession, friend_lists: Table, output: str, overwrite: bool = False) -> dict:
     """Parse friend lines into friend sets, write them as a table, and count the dropped lines."""
     raw = _table(spark, friend_lists, "friend_lists")
     text.write_table(tables.parse_friend_lists(raw), output, overwrite)
     return _first_row(tables.friend_list_report(raw))
 
 
-def load_profiles(spark: SparkSession, profile_lines: str, output: str, quarantine: str,
+def load_profiles(spark: SparkSession, profile_lines: Table, output: str, quarantine: str,
                   overwrite: bool = False) -> dict:
     """Write typed profiles as a table and the malformed lines verbatim as text."""
     lines = _table(spark, profile_lines, "profile_lines")
@@ -51,7 +54,7 @@ def load_profiles(spark: SparkSession, profile_lines: str, output: str, quaranti
     return _first_row(tables.profile_line_report(lines))
 
 
-def load_ratings(spark: SparkSession, ratings: str, output: str, quarantine: str, overwrite: bool = False) -> dict:
+def load_ratings(spark: SparkSession, ratings: Table, output: str, quarantine: str, overwrite: bool = False) -> dict:
     raw = _table(spark, ratings, "ratings")
     good, bad = tables.split_ratings(raw)
     text.write_table(good, output, overwrite)
@@ -59,7 +62,7 @@ def load_ratings(spark: SparkSession, ratings: str, output: str, quarantine: str
     return _first_row(tables.rating_report(raw))
 
 
-def load_item_vectors(spark: SparkSession, item_vectors: str, output: str, quarantine: str,
+def load_item_vectors(spark: SparkSession, item_vectors: Table, output: str, quarantine: str,
                       width: int = 100, overwrite: bool = False) -> dict:
     """Write the valid vectors as ``[1.0,0.0,...]`` lines; quarantine the others."""
     good, bad = tables.parse_item_vectors_with_quarantine(_table(spark, item_vectors, "item_vectors"), width)
@@ -68,7 +71,7 @@ def load_item_vectors(spark: SparkSession, item_vectors: str, output: str, quara
     return {"n_quarantined": bad.count()}
 
 
-def load_labeled_points(spark: SparkSession, labeled_points: str, output: str, quarantine: str,
+def load_labeled_points(spark: SparkSession, labeled_points: Table, output: str, quarantine: str,
                         overwrite: bool = False) -> dict:
     good, bad = tables.parse_labeled_points_with_quarantine(_table(spark, labeled_points, "labeled_points"))
     text.write_table(good, output, overwrite)
@@ -76,7 +79,7 @@ def load_labeled_points(spark: SparkSession, labeled_points: str, output: str, q
     return {"n_quarantined": bad.count()}
 
 
-def load_labeled_texts(spark: SparkSession, labeled_texts: str, output: str, quarantine: str,
+def load_labeled_texts(spark: SparkSession, labeled_texts: Table, output: str, quarantine: str,
                        overwrite: bool = False) -> dict:
     good, bad = tables.parse_labeled_texts_with_quarantine(_table(spark, labeled_texts, "labeled_texts"))
     text.write_table(good, output, overwrite)
@@ -86,7 +89,7 @@ def load_labeled_texts(spark: SparkSession, labeled_texts: str, output: str, qua
 
 # ---------------------------------------------------------------- friend graph
 
-def write_friend_recommendations(spark: SparkSession, friend_lists: str, output: str, k: int = 10,
+def write_friend_recommendations(spark: SparkSession, friend_lists: Table, output: str, k: int = 10,
                                  overwrite: bool = False) -> None:
     """``user<TAB>id,id,...`` lines, one per user."""
     recs = graph.recommend_friends(tables.parse_friend_lists(_table(spark, friend_lists, "friend_lists")), k)
@@ -94,7 +97,7 @@ def write_friend_recommendations(spark: SparkSession, friend_lists: str, output:
                      output, overwrite)
 
 
-def write_mutual_friend_lists(spark: SparkSession, friend_lists: str, pair_requests: str, output: str,
+def write_mutual_friend_lists(spark: SparkSession, friend_lists: Table, pair_requests: Table, output: str,
                               overwrite: bool = False) -> None:
     """``user_a, user_b<TAB>id, id, ...`` lines, one per request."""
     edges = graph.friend_edges(tables.parse_friend_lists(_table(spark, friend_lists, "friend_lists")))
@@ -103,18 +106,17 @@ def write_mutual_friend_lists(spark: SparkSession, friend_lists: str, pair_reque
                      output, overwrite)
 
 
-def write_mutual_friend_details(spark: SparkSession, friend_lists: str, profile_lines: str, pair_requests: str,
+def write_mutual_friend_details(spark: SparkSession, friend_lists: Table, profile_lines: Table, pair_requests: Table,
                                 output: str, overwrite: bool = False) -> None:
     """``user_a, user_b, [First Last:zip, ...]`` lines, one per request."""
     edges = graph.friend_edges(tables.parse_friend_lists(_table(spark, friend_lists, "friend_lists")))
     labels = prof.contact_labels(tables.parse_profiles(_table(spark, profile_lines, "profile_lines")))
     details = graph.mutual_friend_details(edges, labels, _table(spark, pair_requests, "pair_requests"))
-    line = F.concat_ws(", ", F.col("user_a").cast("string"), F.col("user_b").cast("string"),
-                       F.concat(F.lit("["), F.array_join("details", ", "), F.lit("]")))
+    line = text.key_value_line(["user_a", "user_b", F.concat(F.lit("["), F.array_join("details", ", "), F.lit("]"))], None)
     text.write_lines(details.select(line), output, overwrite)
 
 
-def write_top_users_by_friend_age(spark: SparkSession, friend_lists: str, profile_lines: str, output: str,
+def write_top_users_by_friend_age(spark: SparkSession, friend_lists: Table, profile_lines: Table, output: str,
                                   as_of: dt.date = dt.date(2016, 3, 1), k: int = 20,
                                   overwrite: bool = False) -> None:
     """``user_id, street, city, state, average`` lines, highest average first.
@@ -131,7 +133,7 @@ def write_top_users_by_friend_age(spark: SparkSession, friend_lists: str, profil
 
 # ---------------------------------------------------------------- ratings
 
-def write_worst_genre_raters(spark: SparkSession, movies: str, ratings: str, users: str, output: str,
+def write_worst_genre_raters(spark: SparkSession, movies: Table, ratings: Table, users: Table, output: str,
                              overwrite: bool = False) -> None:
     """``(uid)`` lines, one per rating of a worst movie by a matching user."""
     rows = rt.worst_genre_raters(_table(spark, movies, "movies"), _table(spark, ratings, "ratings"),
@@ -139,7 +141,7 @@ def write_worst_genre_raters(spark: SparkSession, movies: str, ratings: str, use
     text.write_lines(rows.select(text.tuple_line(["uid"])), output, overwrite)
 
 
-def write_cogroup_preview(spark: SparkSession, movies: str, ratings: str, output: str, n: int = 5,
+def write_cogroup_preview(spark: SparkSession, movies: Table, ratings: Table, output: str, n: int = 5,
                           overwrite: bool = False) -> None:
     """``(mid,{(mid,title,genres)},{(uid,mid,rating,time),...})`` lines for the first ``n`` groups."""
     groups = rt.cogroup_preview(_table(spark, movies, "movies"), _table(spark, ratings, "ratings"), n)
@@ -151,14 +153,14 @@ def write_cogroup_preview(spark: SparkSession, movies: str, ratings: str, output
     text.write_lines(groups.coalesce(1).select(line), output, overwrite)
 
 
-def write_formatted_genres(spark: SparkSession, movies: str, output: str, suffix: str = "",
+def write_formatted_genres(spark: SparkSession, movies: Table, output: str, suffix: str = "",
                            overwrite: bool = False) -> None:
     """``(title,formatted)`` lines, one per movie."""
     rows = rt.formatted_genres(_table(spark, movies, "movies"), suffix)
     text.write_lines(rows.select(text.tuple_line(["title", "formatted"])), output, overwrite)
 
 
-def upsert_current_ratings(spark: SparkSession, ratings: str, table: str) -> None:
+def upsert_current_ratings(spark: SparkSession, ratings: Table, table: str) -> None:
     """Merge a rating log into the current-ratings table at ``table``, keyed by (uid, mid).
 
     The log is first reduced to one row per key, then each key keeps the later of its
@@ -166,27 +168,27 @@ def upsert_current_ratings(spark: SparkSession, ratings: str, table: str) -> Non
     again, or in several pieces in any order, gives the same table.
     """
     updates = rt.current_ratings(_table(spark, ratings, "ratings"))
-    stored = read_keyed_table(spark, table, "uid bigint, mid bigint, rating int, time bigint")
+    stored = read_keyed_table(spark, table, ["uid", "mid"], "uid bigint, mid bigint, rating int, time bigint")
     touched = stored.join(updates.select("uid", "mid"), ["uid", "mid"], "left_semi")
-    upsert_by_key(rt.merge_current_ratings(touched, updates), table, ["uid", "mid"])
+    upsert_by_key(rt.merge_current_ratings(touched, updates), table, next_batch(spark, table))
 
 
 # ---------------------------------------------------------------- models
 
-def write_movie_cluster_report(spark: SparkSession, item_vectors: str, movies: str, vectors_output: str,
-                               report_output: str, k: int = 10, n: int = 5, overwrite: bool = False) -> None:
+def write_movie_cluster_report(spark: SparkSession, item_vectors: Table, movies: Table, vectors_output: str,
+                               report_output: str, k: int = 10, n: int = 5, width: int = 100, overwrite: bool = False) -> None:
     """Write the parsed vectors as text, then ``cluster c:`` and ``mid, title, genres`` lines per cluster."""
-    points = tables.parse_item_vectors(_table(spark, item_vectors, "item_vectors"))
+    points = tables.parse_item_vectors(_table(spark, item_vectors, "item_vectors"), width)
     text.write_lines(points.select(text.vector_line("features")), vectors_output, overwrite)
     report = km.cluster_report(km.kmeans_cluster(points, k), _table(spark, movies, "movies"), n)
     heads = report.select("cluster").distinct().select(
         "cluster", F.lit(-1).cast("bigint").alias("mid"), F.concat(F.lit("cluster "), F.col("cluster").cast("string"), F.lit(":")).alias("line"))
-    body = report.select("cluster", "mid", F.concat_ws(", ", F.col("mid").cast("string"), "title", "genres").alias("line"))
+    body = report.select("cluster", "mid", text.key_value_line(["mid", "title", "genres"], None).alias("line"))
     lines = heads.unionByName(body).coalesce(1).orderBy("cluster", "mid").select("line")
     text.write_lines(lines, report_output, overwrite)
 
 
-def write_factors(spark: SparkSession, ratings: str, user_output: str, item_output: str,
+def write_factors(spark: SparkSession, ratings: Table, user_output: str, item_output: str,
                   rank: int = 5, reg: float = 1.0, iterations: int = 10, init="0.5",
                   overwrite: bool = False) -> None:
     users, items = als.als_factorize(_table(spark, ratings, "ratings"), rank, reg, iterations,
@@ -195,7 +197,7 @@ def write_factors(spark: SparkSession, ratings: str, user_output: str, item_outp
     text.write_table(items, item_output, overwrite)
 
 
-def print_rating_predictions(spark: SparkSession, ratings: str, requests: DataFrame) -> None:
+def print_rating_predictions(spark: SparkSession, ratings: Table, requests: DataFrame) -> None:
     """Print each requested pair's factors and predicted rating."""
     users, items = als.als_factorize(_table(spark, ratings, "ratings"))
     for r in als.predict_ratings(users, items, requests).orderBy("request_id").toLocalIterator():
@@ -203,7 +205,7 @@ def print_rating_predictions(spark: SparkSession, ratings: str, requests: DataFr
               f"prediction {r['prediction']}")
 
 
-def write_point_classifier_comparison(spark: SparkSession, labeled_points: str, output: str,
+def write_point_classifier_comparison(spark: SparkSession, labeled_points: Table, output: str,
                                       overwrite: bool = False) -> None:
     """Two lines, ``model, n_test, n_correct, accuracy``, for the tree and naive Bayes."""
     points = ml.hash_split(tables.parse_labeled_points(_table(spark, labeled_points, "labeled_points")),
@@ -215,7 +217,7 @@ def write_point_classifier_comparison(spark: SparkSession, labeled_points: str,
     text.write_lines(scores.coalesce(1).select(line), output, overwrite)
 
 
-def print_text_tree_accuracy(spark: SparkSession, labeled_texts: str) -> float | None:
+def print_text_tree_accuracy(spark: SparkSession, labeled_texts: Table) -> float | None:
     """Print and return the test accuracy of the bag-of-words tree on the corpus at ``labeled_texts``."""
     docs = tables.parse_labeled_texts(_table(spark, labeled_texts, "labeled_texts"))
     split = ml.hash_split(docs, "doc_id", text_plans.TRAIN_FRACTION, text_plans.SEED)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from amity.operators import learning as ml
 from amity.operators import text as tx
+from amity.session import cut_lineage
 
 N_FEATURES = 9
 SMOOTHING = 1.0
@@ -35,15 +36,8 @@ def point_tree_predictions(points: DataFrame) -> DataFrame:
 def point_bayes_predictions(points: DataFrame) -> DataFrame:
     """(id, label, prediction) of multinomial naive Bayes; rows with a negative feature are left out."""
     usable = points.filter(~F.exists("features", lambda x: x < 0))
-    long = usable.select(
-        F.col("id").alias("row_id"), "label", "split",
-        F.posexplode("features").alias("feature", "value"),
-    )
-    train_rows = usable.filter(F.col("split") == "train").select(F.col("id").alias("row_id"), "label")
-    classes, weights = ml.naive_bayes_fit(long.filter(F.col("split") == "train"), train_rows, N_FEATURES, SMOOTHING)
-    test_rows = usable.filter(F.col("split") == "test").select(F.col("id").alias("row_id"), "label")
-    pred = ml.naive_bayes_predict(classes, weights, long.filter(F.col("split") == "test"), test_rows)
-    return test_rows.join(pred, "row_id").select(F.col("row_id").alias("id"), "label", "prediction")
+    train, test = (usable.filter(F.col("split") == side) for side in ("train", "test"))
+    return ml.dense_bayes_predict(train, test, N_FEATURES, SMOOTHING).select("id", "label", "prediction")
 
 
 # ---------------------------------------------------------------- texts
@@ -52,28 +46,23 @@ class TextFeatures:
     """Training-only vocabulary and binary features of one split of the corpus."""
 
     def __init__(self, split_docs: DataFrame):
-        docs = split_docs.persist()
-        self.train_docs = docs.filter(F.col("split") == "train")
-        self.test_docs = docs.filter(F.col("split") == "test")
-        self.vocabulary = tx.build_vocabulary(self.train_docs).persist()
+        train_docs, test_docs = (split_docs.filter(F.col("split") == side) for side in ("train", "test"))
+        self.vocabulary = cut_lineage(tx.build_vocabulary(train_docs))
         self.size = self.vocabulary.count()
-        self.train_bags = tx.binary_bag_of_words(self.train_docs, self.vocabulary).persist()
-        self.test_bags = tx.binary_bag_of_words(self.test_docs, self.vocabulary).persist()
-        self._vectors = None
+        self.train_bags = cut_lineage(tx.binary_bag_of_words(train_docs, self.vocabulary))
+        self.test_bags = cut_lineage(tx.binary_bag_of_words(test_docs, self.vocabulary))
 
-    def vectors(self):
-        """Sparse binary vectors of the training and test documents, built once and kept."""
-        if self._vectors is None:
-            self._vectors = tuple(
-                tx.term_set_vectors(bags.coalesce(max(1, -(-bags.count() // DOCS_PER_PARTITION))), self.size).persist()
-                for bags in (self.train_bags, self.test_bags)
-            )
-        return self._vectors
+    def vectors(self) -> tuple[DataFrame, DataFrame]:
+        """Sparse binary vectors of the training and test documents."""
+        train, test = (
+            tx.term_set_vectors(bags.coalesce(max(1, -(-bags.count() // DOCS_PER_PARTITION))), self.size)
+            for bags in (self.train_bags, self.test_bags)
+        )
+        return train, test
 
 
 def text_tree_predictions(f: TextFeatures) -> DataFrame:
-    train, test = f.vectors()
-    return ml.decision_tree_predict(train, test).select("doc_id", "label", "prediction")
+    return ml.term_tree_predict(f.train_bags, f.test_bags).select("doc_id", "label", "prediction")
 
 
 def text_bayes_predictions(f: TextFeatures) -> DataFrame:

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from amity.operators import graph, profiles as prof
+from amity.session import cut_lineage
 from amity.sources import tables
 
 AS_OF = dt.date(2016, 3, 1)
@@ -20,10 +20,12 @@ TOP_USERS = 20
 
 
 def _sets(spark: SparkSession, base: str) -> DataFrame:
-    """Friend sets, kept after first use: most jobs read them in several branches
-    (pairs, the user's own edges, the list owners), and the differently pruned
-    branches would otherwise each rescan and regroup the friend lines."""
-    return tables.parse_friend_lists(tables.load(spark, base, "friend_lists")).persist(StorageLevel.MEMORY_AND_DISK)
+    return tables.parse_friend_lists(tables.load(spark, base, "friend_lists"))
+
+
+def _written_sets(spark: SparkSession, base: str) -> DataFrame:
+    """Friend sets written once to the checkpoint folder, for jobs that read them in several branches."""
+    return cut_lineage(_sets(spark, base))
 
 
 def _edges(spark: SparkSession, base: str) -> DataFrame:
@@ -31,7 +33,7 @@ def _edges(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _profiles(spark: SparkSession, base: str) -> DataFrame:
-    return tables.parse_profiles(tables.load(spark, base, "profile_lines")).persist(StorageLevel.MEMORY_AND_DISK)
+    return tables.parse_profiles(tables.load(spark, base, "profile_lines"))
 
 
 def read_friend_lists(spark: SparkSession, base: str) -> DataFrame:
@@ -51,7 +53,7 @@ def friend_edges(spark: SparkSession, base: str) -> DataFrame:
 
 def friend_recommendations(spark: SparkSession, base: str, k: int = RECOMMENDATIONS) -> DataFrame:
     """Top ``k`` people-you-may-know per user, by number of shared friend lists."""
-    return graph.recommend_friends(_sets(spark, base), k)
+    return graph.recommend_friends(_written_sets(spark, base), k)
 
 
 def neighbor_pairs(spark: SparkSession, base: str) -> DataFrame:
@@ -61,7 +63,7 @@ def neighbor_pairs(spark: SparkSession, base: str) -> DataFrame:
 
 def tagged_connections(spark: SparkSession, base: str) -> DataFrame:
     """Direct friendships (hops 1) and friend-of-friend pairs (hops 2) as one bag."""
-    return graph.tagged_connections(_sets(spark, base))
+    return graph.tagged_connections(_written_sets(spark, base))
 
 
 def mutual_friend_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -134,4 +136,4 @@ def top_users_by_friend_age(
 
 def friend_recommendation_reach(spark: SparkSession, base: str) -> DataFrame:
     """Per user: friends, users sharing a friend list, how many of those are candidates, and the best count."""
-    return graph.recommendation_reach(_sets(spark, base))
+    return graph.recommendation_reach(_written_sets(spark, base))

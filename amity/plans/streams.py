@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from amity.session import scratch_path
 from amity.streaming import friends as fs
 from amity.streaming import ratings as rs
-from amity.streaming.sources import table_stream
+from amity.streaming.sources import stored_table_stream
 
 
 def _ratings_stream(spark: SparkSession, base: str) -> DataFrame:
-    return table_stream(spark, base, "ratings", pattern="ratings.parquet")
+    return stored_table_stream(spark, base, "ratings")
 
 
 def streaming_movie_rating_stats(spark: SparkSession, base: str) -> DataFrame:
@@ -52,6 +52,6 @@ def streaming_late_rating_windows(spark: SparkSession, base: str) -> DataFrame:
 def friend_graph_recommendations_stream(spark: SparkSession, base: str) -> DataFrame:
     """Friend recommendations kept current over a stream of friend lines."""
     work = scratch_path(spark, "friend_graph_recommendations_stream")
-    stream = table_stream(spark, base, "friend_lists", pattern="friend_lists.parquet")
+    stream = stored_table_stream(spark, base, "friend_lists")
     fs.friend_recommendations_stream(stream, f"{work}/lines", f"{work}/out", f"{work}/progress").awaitTermination()
     return fs.read_friend_recommendations(spark, f"{work}/out")

@@ -19,15 +19,15 @@ from amity.sources.schemas import TABLES
 def read_adjacency_text(spark: SparkSession, path: str) -> DataFrame:
     """``user<TAB>friend,friend,...`` lines as (user_id, friends string).
 
-    Lines without exactly one tab, with a non-integer user, or with an empty friend
-    field are skipped.
+    Tabs at the end of a line are ignored.  Lines without exactly one other tab, with a user that
+    is no 64-bit integer, or with an empty friend field are skipped.
     """
-    parts = F.split("value", "\t", -1)
+    parts = F.split(F.regexp_replace("value", "\t+$", ""), "\t", -1)
     lines = spark.read.text(path).select(parts.alias("_p"))
     ok = (F.size("_p") == 2) & F.trim(F.col("_p")[0]).rlike(DIGITS) & (F.trim(F.col("_p")[1]) != "")
     return lines.filter(ok).select(
-        F.trim(F.col("_p")[0]).cast("bigint").alias("user_id"), F.col("_p")[1].alias("friends")
-    )
+        F.trim(F.col("_p")[0]).try_cast("bigint").alias("user_id"), F.col("_p")[1].alias("friends")
+    ).filter(F.col("user_id").isNotNull())
 
 
 def read_profile_text(spark: SparkSession, path: str) -> DataFrame:
@@ -49,7 +49,7 @@ def read_dense_matrix_text(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.text(path).select(parts.alias("_p")).filter(F.size("_p") >= 1)
     return lines.select(
         F.col("_p")[0].try_cast("bigint").alias("mid"),
-        F.transform(F.slice("_p", 2, 1 << 20), lambda t: t.try_cast("double")).alias("features"),
+        F.transform(F.slice("_p", 2, F.size("_p") - 1), lambda t: t.try_cast("double")).alias("features"),
     ).filter(F.col("mid").isNotNull())
 
 
@@ -71,6 +71,25 @@ def read_labeled_text_tsv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, schema=schema, sep="\t", quote="", escape="", header=False)
 
 
+def read_pairs_text(spark: SparkSession, path: str) -> DataFrame:
+    """``user_a,user_b`` lines as (request_id, user_a, user_b), numbered by a hash of the pair."""
+    pairs = spark.read.csv(path, schema="user_a bigint, user_b bigint", ignoreLeadingWhiteSpace=True, ignoreTrailingWhiteSpace=True)
+    return pairs.filter("user_a IS NOT NULL").select(F.xxhash64("user_a", "user_b").alias("request_id"), "user_a", "user_b")
+
+
+def read_table_text(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The raw table ``table`` from text files in its usual line format."""
+    if table in ("movies", "ratings", "users"):
+        return read_delimited(spark, path, table)
+    if table == "labeled_texts":
+        return read_labeled_text_tsv(spark, path).select(F.xxhash64("text", "label").alias("doc_id"), "text", "label")
+    readers = {
+        "friend_lists": read_adjacency_text, "profile_lines": read_profile_text, "pair_requests": read_pairs_text,
+        "item_vectors": read_dense_matrix_text, "labeled_points": read_labeled_points_text,
+    }
+    return readers[table](spark, path)
+
+
 # ---------------------------------------------------------------- line builders
 
 def _str(c: Column | str) -> Column:
@@ -79,8 +98,11 @@ def _str(c: Column | str) -> Column:
 
 def key_value_line(keys: Sequence[Column | str], value: Column | str | None,
                    key_sep: str = ", ", sep: str = "\t") -> Column:
-    """``k1, k2<TAB>value``; the value alone when there are no keys, the keys alone with no value."""
-    key = F.concat_ws(key_sep, *[_str(k) for k in keys]) if keys else None
+    """``k1, k2<TAB>value``; the value alone when there are no keys, the keys alone with no value.
+
+    Nulls are written as nothing, between their separators.
+    """
+    key = F.concat_ws(key_sep, *[F.coalesce(_str(k), F.lit("")) for k in keys]) if keys else None
     if value is None:
         return key
     if key is None:

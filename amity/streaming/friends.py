@@ -16,14 +16,12 @@ def friend_recommendations_stream(
 ) -> StreamingQuery:
     """Maintain the top-``k`` recommendations of every user as friend lines arrive.
 
-    Each distinct line is kept once in ``lines_table`` (written per batch, so a replayed
-    batch rewrites the same rows).  Only users whose result can change are recomputed:
+    All lines are kept in ``lines_table`` (written per batch, so a replayed batch rewrites the
+    same rows; repeated lines do not change a friend set).  Only users whose result can change are recomputed:
     the owners of new lines and every member of those owners' friend sets.  Only the
     friend lines that matter to them are grouped into sets: their own lines and the
     lines of every user who lists one of them; the rest of the table is only scanned.
     """
-    distinct = stream.dropDuplicates(["user_id", "friends"])
-
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option(
@@ -32,7 +30,7 @@ def friend_recommendations_stream(
         lines = spark.read.parquet(lines_table).select("user_id", "friends")
         if batch_id == 0:
             # nothing was maintained before: compute every user's result in one pass
-            upsert_by_key(recommend_friends(parse_friend_lists(lines), k), output, ["user_id"])
+            upsert_by_key(recommend_friends(parse_friend_lists(lines), k), output, batch_id)
             return
         owners = batch.select("user_id").distinct()
         owner_sets = parse_friend_lists(lines.join(owners, "user_id", "left_semi"))
@@ -43,14 +41,14 @@ def friend_recommendations_stream(
         ).select("user_id")
         needed = holders.unionByName(affected).distinct()
         sets = parse_friend_lists(lines.join(needed, "user_id", "left_semi"))
-        upsert_by_key(recommend_friends_for(sets, affected, k), output, ["user_id"])
+        upsert_by_key(recommend_friends_for(sets, affected, k), output, batch_id)
         affected.unpersist()
 
-    writer = distinct.writeStream.outputMode("append").foreachBatch(apply).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode("append").foreachBatch(apply).option("checkpointLocation", checkpoint)
     if once:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
 def read_friend_recommendations(spark: SparkSession, output: str) -> DataFrame:
-    return read_keyed_table(spark, output, "user_id bigint, recommendations array<bigint>")
+    return read_keyed_table(spark, output, ["user_id"], "user_id bigint, recommendations array<bigint>")

@@ -1,56 +1,58 @@
 """A Parquet table maintained by key from a stream, without a table format.
 
-Rows are hash-bucketed by key into ``bucket=`` folders.  An upsert rewrites only the
-buckets its keys fall in, with dynamic partition overwrite, so a micro-batch costs
-in proportion to the keys it touches.  Replaying a batch after a failure writes the
-same buckets with the same rows, so the table is exactly-once when the updates carry
-the full new value of each key (as stateful aggregations in update mode do).
+Every batch writes the full new rows of the keys it changes to its own ``batch=<id>`` folder, so
+its cost follows those keys, and nothing that was written before is touched.  Readers take each
+key's row from the latest batch.  A batch that was interrupted is written again to the same
+folder with the same rows, so a restart neither loses nor repeats any.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from amity.session import cut_lineage
+BATCH = "batch"
+_NO_TABLE = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}  # no folder, or a folder without any data file
 
-BUCKET = "bucket"
 
-
-def _bucket(keys: Sequence[str], buckets: int):
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-
-
-def read_keyed_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """The current rows of a keyed table; an absent table reads as empty when ``schema`` is given."""
-    try:
-        return spark.read.parquet(path).drop(BUCKET)
-    except AnalysisException:
-        if schema is None:
-            raise
-        return spark.createDataFrame([], schema)
-
-
-def upsert_by_key(updates: DataFrame, path: str, keys: Sequence[str], buckets: int = 64) -> None:
-    """Replace the rows of ``updates``' keys in the table at ``path`` (insert new keys)."""
-    spark = updates.sparkSession
-    tagged = updates.withColumn(BUCKET, _bucket(keys, buckets))
-    touched = tagged.select(BUCKET).distinct()
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        current = spark.read.parquet(path)
-        kept = current.join(F.broadcast(touched), BUCKET, "left_semi").join(
-            tagged.select(*keys), list(keys), "left_anti"
-        )
-        merged = kept.unionByName(tagged.select(*kept.columns))
-    except AnalysisException:
-        merged = tagged
-    merged = cut_lineage(merged)
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in _NO_TABLE:
+            return None
+        raise
+
+
+def read_keyed_table(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> DataFrame:
+    """The current row of every key; a missing table is empty."""
+    empty = spark.createDataFrame([], schema)
+    rows = _stored(spark, path)
+    if rows is None:
+        return empty
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in empty.columns if c not in keys]), BATCH).alias("_row"))
+    return latest.select(*keys, "_row.*").select(*empty.columns)
+
+
+def next_batch(spark: SparkSession, path: str) -> int:
+    """A batch number after all those in the table, for updates that do not come from a stream."""
+    rows = _stored(spark, path)
+    last = rows.agg(F.max(BATCH)).first()[0] if rows is not None else None
+    return 0 if last is None else last + 1
+
+
+def upsert_by_key(updates: DataFrame, path: str, batch_id: int) -> None:
+    """Set the rows of ``updates``, one per key, as the current ones of the table at ``path``."""
+    rows = _stored(updates.sparkSession, path)
+    if rows is not None and set(rows.columns) - {BATCH} != set(updates.columns):
+        raise ValueError(f"the table has the columns {sorted(set(rows.columns) - {BATCH})}, the updates {sorted(updates.columns)}")
     (
-        merged.write.mode("overwrite")
+        updates.withColumn(BATCH, F.lit(batch_id))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
+        .partitionBy(BATCH)
         .parquet(path)
     )

@@ -31,13 +31,13 @@ def movie_rating_stats_stream(stream: DataFrame, output: str, checkpoint: str, o
         F.count("rating").alias("n_ratings"), F.sum("rating").alias("sum_rating")
     )
     writer = agg.writeStream.outputMode("update").foreachBatch(
-        lambda batch, _id: upsert_by_key(batch, output, ["mid"])
+        lambda batch, batch_id: upsert_by_key(batch, output, batch_id)
     )
     return _start(writer, checkpoint, once)
 
 
 def read_movie_rating_stats(spark: SparkSession, output: str) -> DataFrame:
-    t = read_keyed_table(spark, output, "mid bigint, n_ratings bigint, sum_rating bigint")
+    t = read_keyed_table(spark, output, ["mid"], "mid bigint, n_ratings bigint, sum_rating bigint")
     return t.filter(F.col("n_ratings") > 0).select(
         "mid", "n_ratings", (F.col("sum_rating") / F.col("n_ratings")).alias("avg_rating")
     )
@@ -55,13 +55,13 @@ def daily_rating_counts_stream(stream: DataFrame, output: str, checkpoint: str,
         F.count(F.lit(1)).alias("n_rows"), F.count("rating").alias("n_rated"), F.sum("rating").alias("sum_rating")
     )
     writer = agg.writeStream.outputMode("update").foreachBatch(
-        lambda batch, _id: upsert_by_key(batch, output, ["day"], buckets=16)
+        lambda batch, batch_id: upsert_by_key(batch, output, batch_id)
     )
     return _start(writer, checkpoint, once)
 
 
 def read_daily_rating_counts(spark: SparkSession, output: str) -> DataFrame:
-    t = read_keyed_table(spark, output, "day date, n_rows bigint, n_rated bigint, sum_rating bigint")
+    t = read_keyed_table(spark, output, ["day"], "day date, n_rows bigint, n_rated bigint, sum_rating bigint")
     return t.select(
         "day", "n_rows", "n_rated",
         F.when(F.col("n_rated") > 0, F.col("sum_rating") / F.col("n_rated")).alias("avg_rating"),

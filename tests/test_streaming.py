@@ -1,14 +1,18 @@
 """Streaming jobs end equal to their batch results, across a stop and a restart."""
 
 import os
+import shutil
 
 import compare
+import pytest
 from pyspark.sql import functions as F
 
+from amity.plans import streams
 from amity.operators import graph, ratings as rt
 from amity.sources import tables
 from amity.streaming import friends as fs
 from amity.streaming import ratings as rs
+from amity.streaming.keyed_table import next_batch, read_keyed_table, upsert_by_key
 from amity.streaming.sources import table_stream
 
 
@@ -103,3 +107,41 @@ def test_late_rows_beyond_the_watermark_are_dropped(spark, tmp_dir):
            for r in spark.read.parquet(out).collect()}
     assert got[1] == 1 and got[5] == 1
     assert max(got) <= 23
+
+
+STREAM_JOBS = [
+    ("ratings", streams.streaming_movie_rating_stats), ("ratings", streams.streaming_daily_rating_counts),
+    ("ratings", streams.streaming_rating_dedup), ("ratings", streams.streaming_late_rating_windows),
+    ("friend_lists", streams.friend_graph_recommendations_stream),
+]
+
+
+@pytest.mark.parametrize("name,job", STREAM_JOBS, ids=lambda x: getattr(x, "__name__", x))
+def test_a_table_of_several_files_gives_the_same_result(spark, data_root, tmp_dir, name, job):
+    base = f"{data_root}/sf0.001"
+    tables.load(spark, base, name).repartitionByRange(5, *(["time"] if name == "ratings" else ["user_id"])).write.parquet(f"{tmp_dir}/{name}.parquet")
+    got, want = job(spark, tmp_dir).collect(), job(spark, base).collect()
+    assert want and compare.diff(got, want) == ""
+
+
+KEYED = "k bigint, v string"
+
+
+def test_keyed_table_replays_a_batch_that_was_interrupted(spark, tmp_dir):
+    path = f"{tmp_dir}/table"
+    upsert_by_key(spark.createDataFrame([(i, "old") for i in range(1000)], KEYED), path, 0)
+    update = spark.createDataFrame([(i, "new") for i in range(0, 1000, 100)], KEYED)
+    upsert_by_key(update, path, 1)
+    shutil.rmtree(f"{path}/batch=1")  # as if the write had stopped halfway
+    upsert_by_key(update, path, 1)
+    upsert_by_key(update, path, 1)
+    rows = {r.k: r.v for r in read_keyed_table(spark, path, ["k"], KEYED).collect()}
+    assert rows == {i: "new" if i % 100 == 0 else "old" for i in range(1000)}
+    assert next_batch(spark, path) == 2
+
+
+def test_keyed_table_refuses_other_columns_and_starts_empty(spark, tmp_dir):
+    assert read_keyed_table(spark, f"{tmp_dir}/none", ["k"], KEYED).collect() == [] and next_batch(spark, f"{tmp_dir}/none") == 0
+    upsert_by_key(spark.createDataFrame([(1, "a")], KEYED), f"{tmp_dir}/t", 0)
+    with pytest.raises(ValueError, match="columns"):
+        upsert_by_key(spark.createDataFrame([(1, "a")], "k bigint, value string"), f"{tmp_dir}/t", 1)
