@@ -15,12 +15,13 @@ import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from amity.functions.vectors import literal_vector, squared_distance
+from amity.functions.vectors import literal_vector, sparse_vector, squared_distance
 from amity.operators.relational import top_k_per_group
 
 MAX_CENTROIDS = 10_000
@@ -176,12 +177,22 @@ def trace_frame(spark: SparkSession, result: SeededKMeans) -> DataFrame:
 
 
 def kmeans_cluster(points: DataFrame, k: int = 10, max_iter: int = 20, seed: int = 11, id_col: str = "mid") -> DataFrame:
-    """(id, cluster): label every point with Spark ML k-means (k-means|| starts)."""
-    data = points.select(id_col, array_to_vector("features").alias("_v"))
+    """(id, cluster): label every point with Spark ML k-means (k-means|| starts).
+
+    ``features`` is an array of doubles or a Spark ML vector.
+    """
+    features = F.col("features") if isinstance(points.schema["features"].dataType, VectorUDT) else array_to_vector("features")
+    data = points.select(id_col, features.alias("_v"))
     model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="_v", predictionCol="cluster").fit(data)
     return model.transform(data).select(id_col, F.col("cluster").cast("int").alias("cluster"))
 
 
+def rater_matrix_points(matrix: DataFrame) -> DataFrame:
+    """(mid, features): the rows of a movie-by-rater matrix as sparse vectors at full width."""
+    width = (matrix.select("width").first() or [0])[0]
+    return matrix.select("mid", sparse_vector(F.col("positions"), F.col("ratings"), width).alias("features"))
+
+
 def sample_cluster_members(assignments: DataFrame, n: int = 5, cluster_col: str = "cluster") -> DataFrame:
     """(cluster, mid): the ``n`` smallest member ids of every cluster."""
     return top_k_per_group(assignments, [cluster_col], [F.col("mid").asc()], n).select(cluster_col, "mid")

@@ -6,9 +6,11 @@ counts and recommendations are all derived from it without making it symmetric.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from amity.functions.parsing import integer_tokens
+from amity.operators.components import connected_components
 from amity.operators.relational import ordered_collect, top_k_per_group
 
 # Friend sets longer than this are cut into blocks of this many ids before their
@@ -106,7 +108,7 @@ def recommend_friends(sets: DataFrame, k: int = 10, block: int = PAIR_BLOCK) ->
     )
     recs = ordered_collect(best, ["user_id"], ["rank"], "candidate_id", "recommendations")
     owners = sets.select("user_id")
-    empty = F.array().cast("array<bigint>")
+    empty = F.array().cast(sets.schema["friends"].dataType)
     return owners.join(recs, "user_id", "full_outer").select(
         "user_id", F.coalesce("recommendations", empty).alias("recommendations")
     )
@@ -157,7 +159,7 @@ def recommend_friends_for(sets: DataFrame, users: DataFrame, k: int = 10) -> Dat
     )
     recs = ordered_collect(best, ["user_id"], ["rank"], "candidate_id", "recommendations")
     owners = sets.join(chosen, "user_id", "left_semi").select("user_id")
-    empty = F.array().cast("array<bigint>")
+    empty = F.array().cast(sets.schema["friends"].dataType)
     return owners.join(recs, "user_id", "full_outer").select(
         "user_id", F.coalesce("recommendations", empty).alias("recommendations")
     )
@@ -236,3 +238,28 @@ def repeated_entries(entries: DataFrame, min_count: int = 2) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
         .filter(F.col("n") >= min_count)
     )
+
+
+def friend_groups(edges: DataFrame) -> DataFrame:
+    """(user_id, group_id, n_users): users connected by any chain of edges, named by the smallest id."""
+    groups = connected_components(edges, "user_id", "friend_id")
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("n_users"))
+    return groups.join(sizes, "component").select(F.col("node").alias("user_id"), F.col("component").alias("group_id"), "n_users")
+
+
+def friend_changes(deliveries: DataFrame) -> DataFrame:
+    """(user_id, delivery, previous_delivery, friend_id, change): friends added and removed over time.
+
+    A user's set in a delivery is the union of their lines in it, and is compared with the set of
+    the last delivery before it that has a line of the user.
+    """
+    entries = F.coalesce(integer_tokens("friends"), F.array().cast("array<bigint>"))
+    listed = F.array_distinct(F.flatten(F.collect_list(entries)))
+    sets = deliveries.groupBy("user_id", "delivery").agg(listed.alias("now")).withColumn("now", F.array_remove("now", F.col("user_id")))
+    in_order = Window.partitionBy("user_id").orderBy("delivery")
+    compared = sets.select(
+        "user_id", "delivery", "now", F.lag("delivery").over(in_order).alias("previous_delivery"), F.lag("now").over(in_order).alias("before")
+    ).filter("previous_delivery IS NOT NULL")
+    change = lambda ids, name: F.transform(ids, lambda i: F.struct(i.alias("friend_id"), F.lit(name).alias("change")))
+    changes = F.concat(change(F.array_except("now", "before"), "added"), change(F.array_except("before", "now"), "removed"))
+    return compared.select("user_id", "delivery", "previous_delivery", F.inline(changes))

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from amity.functions.parsing import whitespace_tokens
+from amity.functions.vectors import sparse_vector
 from amity.operators.relational import dense_sorted_index
 
 
@@ -34,13 +33,6 @@ def binary_bag_of_words(docs: DataFrame, vocabulary: DataFrame, id_col: str = "d
 
 
 def term_set_vectors(bags: DataFrame, size: int) -> DataFrame:
-    """Replace ``term_indices`` with a binary sparse ``features`` vector of length ``size``.
-
-    A vector column is a struct inside, and its JSON form can be parsed as one, which builds the
-    vectors without Python.
-    """
+    """Replace ``term_indices`` with a binary sparse ``features`` vector of length ``size``."""
     ones = F.array_repeat(F.lit(1.0), F.size("term_indices"))
-    fields = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), F.col("term_indices").alias("indices"), ones.alias("values"))
-    vectors = StructType([StructField("features", VectorUDT())])
-    parsed = F.from_json(F.to_json(F.struct(fields.alias("features"))), vectors)
-    return bags.withColumn("features", parsed["features"]).drop("term_indices")
+    return bags.withColumn("features", sparse_vector(F.col("term_indices"), ones, size)).drop("term_indices")

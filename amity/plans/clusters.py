@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from amity.operators import clustering as km
+from amity.operators.similarity import movie_rater_matrix
+from amity.session import cut_lineage
 from amity.sources import tables
 
 WIDTH = 100
@@ -73,3 +75,10 @@ def movie_vector_cluster_sizes(spark: SparkSession, base: str) -> DataFrame:
     final = km.assign_nearest(points, result.centroids)
     seeds = tables.load(spark, base, "start_centroids")
     return km.cluster_sizes(final, seeds, tables.load(spark, base, "movies"))
+
+
+def rater_matrix_cluster_report(spark: SparkSession, base: str) -> DataFrame:
+    """As ``movie_cluster_report``, from each movie's current ratings by all raters at full width."""
+    matrix = cut_lineage(movie_rater_matrix(tables.load(spark, base, "ratings")))
+    labels = km.kmeans_cluster(km.rater_matrix_points(matrix), K, MAX_ITER)
+    return km.cluster_report(labels, tables.load(spark, base, "movies"), REPORT_SIZE)

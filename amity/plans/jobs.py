@@ -87,8 +87,36 @@ def load_labeled_texts(spark: SparkSession, labeled_texts: Table, output: str, q
     return {"n_quarantined": bad.count()}
 
 
+#: The text file sets of a rating collection, with the columns that no good line leaves empty.
+RATING_FILES = {"movies": ["mid"], "users": ["uid"], "ratings": ["uid", "mid"]}
+
+
+def import_rating_files(spark: SparkSession, movies_text: str, users_text: str, ratings_text: str, output: str,
+                        overwrite: bool = False) -> list[dict]:
+    """Import ``::``-separated text files as typed tables below ``output``.
+
+    Writes ``<output>/<table>.parquet``, and the bad lines verbatim to ``<output>/<table>.rejected``.
+    Returns ``file_set``, ``n_lines``, ``n_loaded`` and ``n_quarantined`` of each table.
+    """
+    counts = []
+    for name, path in zip(RATING_FILES, (movies_text, users_text, ratings_text)):
+        parsed = text.parse_delimited(spark.read.text(path), name, RATING_FILES[name])
+        text.write_table(parsed.filter("row IS NOT NULL").select("row.*"), f"{output}/{name}.parquet", overwrite)
+        text.write_lines(parsed.filter("row IS NULL").select("value"), f"{output}/{name}.rejected", overwrite)
+        n = parsed.agg(F.count(F.lit(1)).alias("n_lines"), F.count("row").alias("n_loaded"))
+        counts.append({"file_set": name} | _first_row(n.withColumn("n_quarantined", F.col("n_lines") - F.col("n_loaded"))))
+    return counts
+
+
 # ---------------------------------------------------------------- friend graph
 
+def write_named_friend_recommendations(spark: SparkSession, friends_text: str, output: str, k: int = 10,
+                                       overwrite: bool = False) -> None:
+    """From ``user<TAB>friend,...`` text files with any text as ids to ``user<TAB>id,id,...`` lines."""
+    recs = graph.recommend_friends(text.read_named_adjacency_text(spark, friends_text), k)
+    text.write_lines(recs.select(text.key_value_line(["user_id"], F.array_join("recommendations", ","))), output, overwrite)
+
+
 def write_friend_recommendations(spark: SparkSession, friend_lists: Table, output: str, k: int = 10,
                                  overwrite: bool = False) -> None:
     """``user<TAB>id,id,...`` lines, one per user."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from amity.operators import similarity as sim
 from amity.operators import entropy, ratings as rt
 from amity.sources import tables
 
@@ -113,3 +114,13 @@ def information_gain(spark: SparkSession, base: str) -> DataFrame:
 def movie_rating_timeline(spark: SparkSession, base: str) -> DataFrame:
     """Per movie: rows, raters, first and last rating time, and raters who changed their rating."""
     return rt.movie_rating_timeline(_ratings(spark, base))
+
+
+def similar_movies(spark: SparkSession, base: str) -> DataFrame:
+    """The ten movies most similar to each movie by the current ratings of all users."""
+    return sim.similar_movies(tables.load(spark, base, "ratings"))
+
+
+def movie_rater_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """Each movie's current ratings as a sparse row with a column for every rater."""
+    return sim.movie_rater_matrix(tables.load(spark, base, "ratings"))

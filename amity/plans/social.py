@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from amity.operators import graph, profiles as prof
+from amity.operators import graph, paths, profiles as prof
 from amity.session import cut_lineage
 from amity.sources import tables
 
@@ -137,3 +137,18 @@ def top_users_by_friend_age(
 def friend_recommendation_reach(spark: SparkSession, base: str) -> DataFrame:
     """Per user: friends, users sharing a friend list, how many of those are candidates, and the best count."""
     return graph.recommendation_reach(_written_sets(spark, base))
+
+
+def friend_groups(spark: SparkSession, base: str) -> DataFrame:
+    """The groups of users that any chain of friendships connects, with their sizes."""
+    return graph.friend_groups(_edges(spark, base))
+
+
+def requested_pair_distances(spark: SparkSession, base: str) -> DataFrame:
+    """How many friendship steps separate the users of each requested pair."""
+    return paths.pair_distances(cut_lineage(_edges(spark, base)), tables.load(spark, base, "pair_requests"))
+
+
+def friend_list_change_log(spark: SparkSession, base: str) -> DataFrame:
+    """Friends added and removed between a user's successive deliveries."""
+    return graph.friend_changes(tables.load(spark, base, "friend_list_deliveries"))

@@ -9,6 +9,12 @@ FRIEND_LISTS = T.StructType([
     T.StructField("friends", T.StringType()),
 ])
 
+FRIEND_LIST_DELIVERIES = T.StructType([
+    T.StructField("user_id", T.LongType()),
+    T.StructField("delivery", T.LongType()),
+    T.StructField("friends", T.StringType()),
+])
+
 PROFILE_LINES = T.StructType([T.StructField("line", T.StringType())])
 
 MOVIES = T.StructType([
@@ -68,6 +74,7 @@ RATING_REQUESTS = T.StructType([
 
 TABLES = {
     "friend_lists": FRIEND_LISTS,
+    "friend_list_deliveries": FRIEND_LIST_DELIVERIES,
     "profile_lines": PROFILE_LINES,
     "movies": MOVIES,
     "users": USERS,

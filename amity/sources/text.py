@@ -30,6 +30,38 @@ def read_adjacency_text(spark: SparkSession, path: str) -> DataFrame:
     ).filter(F.col("user_id").isNotNull())
 
 
+def read_named_adjacency_text(spark: SparkSession, path: str) -> DataFrame:
+    """Friend sets with text ids from ``user<TAB>friend,friend,...`` lines: (user_id, friends array<string>).
+
+    A friend is any piece between commas that is not empty without its surrounding spaces.  The
+    lines of a user are united; repeats and the user's own id are left out, and so are users
+    without friends.
+    """
+    lines = spark.read.text(path).select(F.split("value", "\t", 2).alias("_p")).filter(F.size("_p") == 2)
+    pieces = F.transform(F.split(F.col("_p")[1], ","), lambda t: F.trim(t))
+    entries = lines.select(F.trim(F.col("_p")[0]).alias("user_id"), F.explode(pieces).alias("friend"))
+    usable = entries.filter("friend != '' AND friend != user_id")
+    return usable.groupBy("user_id").agg(F.collect_set("friend").alias("friends"))
+
+
+def parse_delimited(lines: DataFrame, table: str, required: Sequence[str], sep: str = "::") -> DataFrame:
+    """Text lines (``value``) with ``row``, the typed row of ``table``, null if the line is bad.
+
+    Fields are split at every ``sep`` and an empty field is null.  A good line has a field for
+    every column, integers where the table has them, and a value in the ``required`` columns.
+    """
+    columns = TABLES[table].fields
+    parts = F.split("value", sep, -1)
+    texts = [F.when(F.get(parts, F.lit(i)) != "", F.get(parts, F.lit(i))) for i in range(len(columns))]
+    good = F.size(parts) == len(columns)
+    typed = []
+    for column, text in zip(columns, texts):
+        value = text if column.dataType.simpleString() == "string" else F.when(text.rlike("^[+-]?[0-9]+$"), text.try_cast(column.dataType))
+        good = good & (value.isNotNull() if column.name in required else (value.isNotNull() | text.isNull()))
+        typed.append(value.alias(column.name))
+    return lines.select("value", F.when(good, F.struct(*typed)).alias("row"))
+
+
 def read_profile_text(spark: SparkSession, path: str) -> DataFrame:
     """Raw profile lines as (line), ready for ``parse_profiles``."""
     return spark.read.text(path).select(F.col("value").alias("line"))

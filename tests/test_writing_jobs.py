@@ -96,3 +96,25 @@ def test_a_changed_table_gives_its_new_result(spark, data_root, tmp_dir, name, j
 
     assert replace("sf0.001") == job(spark, f"{data_root}/sf0.001").count()
     assert replace("odd") == job(spark, f"{data_root}/odd").count()
+
+
+def test_friends_with_text_ids(spark, tmp_dir):
+    with open(f"{tmp_dir}/in.txt", "w") as f:
+        f.write("a\t7, 07,x7 ,,a\nb\t7,n/a\nb\t7\nc\t \n7\ta\n")
+    main(["write", "write_named_friend_recommendations", f"friends_text={tmp_dir}/in.txt", f"output={tmp_dir}/out"])
+    assert lines(spark, f"{tmp_dir}/out") == ["07\t7,x7", "7\t07,n/a,x7", "a\t", "b\t", "n/a\t7", "x7\t07,7"]
+
+
+def test_import_of_rating_files(spark, tmp_dir):
+    files = {
+        "movies": "1::A: \"b\", é::War|Drama\n2::x::y::z\n::t::g\n3::::\n",
+        "users": "1::M::25::3::01234\n2::::::::\n3::F::x::1::1\n4::F::1::1\n",
+        "ratings": "1::1::9::5\n1::::4::5\n1::2::::\n1::2::4.5::7\n99999999999999999999::1::1::1\n",
+    }
+    for name, content in files.items():
+        with open(f"{tmp_dir}/{name}.txt", "w") as f:
+            f.write(content)
+    counts = jobs.import_rating_files(spark, *(f"{tmp_dir}/{n}.txt" for n in files), f"{tmp_dir}/out")
+    assert [tuple(c.values()) for c in counts] == [("movies", 4, 2, 2), ("users", 4, 2, 2), ("ratings", 5, 2, 3)]
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{tmp_dir}/out/movies.parquet").collect())[0] == (1, 'A: "b", é', "War|Drama")
+    assert lines(spark, f"{tmp_dir}/out/movies.rejected") == ["2::x::y::z", "::t::g"]
