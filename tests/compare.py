@@ -52,6 +52,11 @@ def norm(v):
     return v
 
 
+def norm_row(row) -> list:
+    """The row's values in comparable form, arrays as lists."""
+    return [[norm(x) for x in v] if isinstance(v, (list, tuple)) else norm(v) for v in row]
+
+
 def canonical(rows) -> list[tuple]:
     return sorted((tuple(norm(x) for x in r) for r in rows), key=repr)
 

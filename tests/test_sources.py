@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 import compare
+from amity.operators.ratings import current_ratings
 from amity.plans import jobs
 from amity.sources import tables, text
+from amity.streaming.keyed_table import read_keyed_table
 from helpers import table
 
 
@@ -102,10 +104,11 @@ def test_current_ratings_job_is_idempotent(spark, tmp_dir, data_root):
     src = f"{data_root}/sf0.001/ratings.parquet"
     table_path = os.path.join(tmp_dir, "current")
     jobs.upsert_current_ratings(spark, src, table_path)
-    first = sorted(map(tuple, spark.read.parquet(table_path).drop("bucket").collect()))
+    current = lambda: sorted(map(tuple, read_keyed_table(spark, table_path, ["uid", "mid"], "uid bigint, mid bigint, rating int, time bigint").collect()))
+    first = current()
+    assert first == sorted(map(tuple, current_ratings(spark.read.parquet(src)).collect()))
     jobs.upsert_current_ratings(spark, src, table_path)
-    second = sorted(map(tuple, spark.read.parquet(table_path).drop("bucket").collect()))
-    assert first == second
+    assert first == current()
 
 
 def test_report_jobs_write(spark, tmp_dir, data_root):
