@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from amity.llm.shared_files import new_file_name, open_folder
 from amity.llm.simple8b import Packed, pack, unpack
-from amity.llm.tokenize import TextEncoder
+from amity.llm.tokenize import text_encoder
 from amity.session import cut_lineage
 
 CHUNK_IDS = 1 << 20
-ENCODE_DOCS = 500
+ENCODE_DOCS = 100
 NO_ID = -(2**63)
 _FILES = "file string, part int, chunks int, ids bigint"
 
@@ -63,7 +63,7 @@ def write_token_files(
     end = np.array([end_id], "<u4").tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer)
+        encoder = text_encoder(tokenizer)
         fs, root = open_folder(folder)
         name, out, positions, total, held = new_file_name(".s8b"), None, [0], 0, 0
         doc_ids: list[int | None] = []
@@ -132,5 +132,6 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                     start += int(ends[-1])
 
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one small row per file
-    placed = files.withColumn("before", F.coalesce(F.sum("ids").over(earlier), F.lit(0))).select("file", "before")
-    return placed.repartition(F.col("file")).mapInArrow(read, "doc_id bigint, start bigint, tokens binary")
+    placed = files.withColumn("before", F.coalesce(F.sum("ids").over(earlier), F.lit(0)))
+    tasks = max(1, files.count())
+    return placed.repartitionById(tasks, F.pmod("part", F.lit(tasks))).select("file", "before").mapInArrow(read, "doc_id bigint, start bigint, tokens binary")

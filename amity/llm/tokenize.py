@@ -5,6 +5,9 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from itertools import compress
+from operator import not_
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -37,7 +40,7 @@ class TextEncoder:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
     def _learn(self, words: Iterable[str]) -> None:
-        new = sorted(words)
+        new = list(words)
         ids = self._ids("\n".join(new))
         ends = 4 * np.append(np.flatnonzero(np.frombuffer(ids, "<u4") == np.frombuffer(self.line_feed, "<u4")), len(ids) // 4)
         at = 0
@@ -47,14 +50,18 @@ class TextEncoder:
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text."""
-        words = [split_words(t) if self.by_word else None for t in texts]
         if len(self.known) > MAX_KNOWN_WORDS:
             self.known.clear()
-        if new := {w for ws in words if ws for w in ws} - self.known.keys() - {"\n"}:
-            self._learn(new)
         self.known["\n"] = self.line_feed
-        for text, ws in zip(texts, words):
-            yield self._ids(text) if ws is None else b"".join(map(self.known.__getitem__, ws))
+        words = [split_words(t) if self.by_word else None for t in texts]
+        parts = [list(map(self.known.get, ws or ())) for ws in words]
+        missing = [list(compress(range(len(ps)), map(not_, ps))) for ps in parts]
+        if new := {ws[i] for ws, places in zip(words, missing) for i in places}:
+            self._learn(new)
+        for text, ws, ps, places in zip(texts, words, parts, missing):
+            for i in places:
+                ps[i] = self.known[ws[i]]
+            yield self._ids(text) if ws is None else b"".join(ps)
 
 
 def split_words(text: str) -> list[str] | None:
@@ -63,3 +70,9 @@ def split_words(text: str) -> list[str] | None:
     if not words or sum(map(len, words)) + len(words) - 1 != len(text) or text.count(" ") + text.count("\n") != len(words) - 1:
         return None
     return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0") if "\0" not in text else None
+
+
+@lru_cache(maxsize=1)
+def text_encoder(definition: str) -> TextEncoder:
+    """The encoder of a tokenizer; a Python worker keeps it, with the words it knows, for its later tasks."""
+    return TextEncoder(definition)
