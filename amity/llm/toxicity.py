@@ -50,13 +50,15 @@ class FactorizationMachine(NamedTuple):
 
 
 def fit_machine(
-    rows: SparseRows, toxic: np.ndarray, min_texts: int = 20, factors: int = 4, steps: int = 150, shrink: float = 1e-3, seed: int = 7
+    rows: SparseRows, toxic: np.ndarray, min_texts: int = 3, factors: int = 4, steps: int = 150, penalty: float = 0.08, seed: int = 7
 ) -> FactorizationMachine:
     """Logistic loss with an absolute penalty, started from small seeded random factors.
 
     The penalty holds terms near zero that only a few texts support, such as the words of one
-    toxic text that was copied several times.
+    toxic text that was copied several times.  It shrinks with the square root of the number of
+    texts, as chance does.
     """
+    shrink = penalty / max(1, len(toxic)) ** 0.5
     terms = supported_terms(rows, min_texts)
     share = np.clip(toxic.mean() if len(toxic) else 0.5, 1e-3, 1 - 1e-3)
     # a term whose first gradient is well below the penalty would only hover around zero
