@@ -52,9 +52,9 @@ def norm(v):
     return v
 
 
-def norm_row(row) -> list:
-    """The row's values in comparable form, arrays as lists."""
-    return [[norm(x) for x in v] if isinstance(v, (list, tuple)) else norm(v) for v in row]
+def sorted_bags(rows) -> list[list]:
+    """The rows with each array sorted, for arrays whose order is open."""
+    return [[sorted(map(norm, v), key=repr) if isinstance(v, list) else v for v in row] for row in rows]
 
 
 def canonical(rows) -> list[tuple]:
