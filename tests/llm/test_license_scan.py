@@ -46,3 +46,20 @@ def test_null_texts_repeated_rows_and_empty_tables(spark):
     got = find_licences(spark.createDataFrame(rows, schema), notice_table(spark)).collect()
     assert sorted((r.doc_id or 0, r.licence, r.passages) for r in got) == [(0, "CC-BY-4.0", 1), (2, "MIT", 1)]
     assert find_licences(spark.createDataFrame([], schema), notice_table(spark)).collect() == []
+
+
+def test_notices_inside_longer_passages(spark):
+    mit, filler = NOTICES[4][1], "stone river lamp quiet " * 300
+    texts = {
+        "Copyright 2020 Acme. Licensed under CC BY 4.0.": {"CC-BY-4.0": 1},
+        f"{filler} and this is licensed under CC BY-NC 4.0 by us, {filler}": {"CC-BY-NC-4.0": 1},
+        f"{filler} {mit} {filler} Released under the MIT License. {filler}": {"MIT": 2},
+        "We say: released under the MIT License, or licensed under CC BY-SA 4.0, as you like it.": {"MIT": 1, "CC-BY-SA-4.0": 1},
+        f"{filler} This work is licensed under the GNU General Public License, version 3. {filler}": {"GPL-3.0": 1},
+        f"{filler} the licence of a driver, licensed under no terms, {filler}": {},
+    }
+    got = {t: {} for t in texts}
+    docs = spark.createDataFrame([(t, t) for t in texts], "doc_id string, text string")
+    for r in find_licences(docs, notice_table(spark)).collect():
+        got[r.doc_id][r.licence] = r.passages
+    assert list(got.values()) == list(texts.values())
