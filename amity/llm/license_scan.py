@@ -18,6 +18,8 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from amity.session import cut_lineage
+
 #: Words that many texts have; notices are looked for by their other words.
 COMMON_WORDS = frozenset(
     "a above all an and any are as at be by can copies copy do file files following for form free from have in is it its list made may"
@@ -39,8 +41,8 @@ NOTICES = [
      " rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit"
      " persons to whom the Software is furnished to do so, subject to the following conditions:"),
     ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided"
-     " that the following conditions are met:"),
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided"
+     " that the following conditions are met:"),  # the beginning of every BSD licence; what follows tells which one
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General"
@@ -55,6 +57,57 @@ NOTICES = [
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to"
      " this work."),
+    ("CC0-1.0", "Released under CC0 1.0."),
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote"
+     " products derived from this software without specific prior written permission."),
+    # only here does the disclaimer follow the second condition
+    ("BSD-2-Clause", "this list of conditions and the following disclaimer in the documentation and/or other materials provided with"
+     " the distribution. THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED"
+     " WARRANTIES"),
+    ("BSD-2-Clause", "Released under the BSD 2-Clause License."),
+    ("ISC", "Released under the ISC License."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,"
+     " provided that the above copyright notice and this permission notice appear in all copies."),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."),
+    ("Zlib", "Released under the zlib License."),
+    ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it"
+     " and redistribute it freely, subject to the following restrictions:"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1."),
+    ("EPL-1.0", "This program is made available under the terms of the Eclipse Public License v1.0."),
+    ("EPL-2.0", "This program is made available under the terms of the Eclipse Public License 2.0."),
+    ("OFL-1.1", "This Font Software is licensed under the SIL Open Font License, Version 1.1."),
+    ("Artistic-2.0", "Released under the Artistic License 2.0."),
+]
+
+#: Licences of the GNU project, with their names and versions.
+GNU_LICENCES = [
+    ("GPL-1.0", "General", "1"), ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "Library General", "2"),
+    ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3"),
+]
+#: All licences have notices with the same subjects, so that only name and version make the difference.
+SUBJECTS = ["", "This work is ", "This library is ", "This program is ", "This software is ", "This project is "]
+for _licence, _name, _version in GNU_LICENCES:
+    NOTICES += [(_licence, f"{_subject}licensed under the GNU {_name} Public License, version {_version}.") for _subject in SUBJECTS]
+    NOTICES += [
+        (_licence, f"you can redistribute it and/or modify it under the terms of the GNU {_name} Public License as published by the Free"
+         f" Software Foundation, either version {_version} of the License, or (at your option) any later version."),
+        (_licence, f"you can redistribute it and/or modify it under the terms of the GNU {_name} Public License as published by the Free"
+         f" Software Foundation; version {_version} of the License."),
+    ]
+
+#: Creative Commons licences by the parts of their names; each came out in all versions.
+CC_LICENCES = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+CC_VERSIONS = {"4.0": "International", "3.0": "Unported", "2.5": "Generic", "2.0": "Generic", "1.0": "Generic"}
+NOTICES += [
+    (f"CC-{_short}-{_version}", _notice)
+    for _short, _name in CC_LICENCES.items() for _version, _reach in CC_VERSIONS.items()
+    for _notice in (f"Licensed under CC {_short} {_version}.", f"This work is licensed under a Creative Commons {_name} {_version} {_reach} License.")
 ]
 
 
@@ -194,7 +247,7 @@ def find_licences(
     )
     most = templates.agg(F.max("n")).first()[0] or 0
 
-    texts = (
+    texts = cut_lineage(  # normalising all texts costs more than the rest, so it is done once
         docs.select(F.col(id_col).alias("doc_id"), plain_text(F.col(text_col)).alias("plain"))
         .filter(F.arrays_overlap(F.split(F.translate("plain", "\n", " "), " "), any_of(anchors)))
     )

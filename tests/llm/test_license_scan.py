@@ -63,3 +63,49 @@ def test_notices_inside_longer_passages(spark):
     for r in find_licences(docs, notice_table(spark)).collect():
         got[r.doc_id][r.licence] = r.passages
     assert list(got.values()) == list(texts.values())
+
+
+BSD_START = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+"""
+BSD_THIRD = """3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+
+"""
+BSD_END = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY ARE DISCLAIMED."""
+
+
+def test_kinds_and_versions_are_told_apart(spark):
+    texts = {
+        "All rights reserved.": {"LicenseRef-All-Rights-Reserved"},
+        "Copyright 2020 Acme, all rights reserved, see our terms": {"LicenseRef-All-Rights-Reserved"},
+        "This library is licensed under the GNU Lesser General Public License, version 2.1.": {"LGPL-2.1"},
+        "This library is licensed under the GNU Lesser General Public License, version 3.": {"LGPL-3.0"},
+        "It says: this work is licensed under the GNU General Public License, version 2. So be it.": {"GPL-2.0"},
+        "Licensed under CC BY-ND 4.0.": {"CC-BY-ND-4.0"},
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.": {"CC-BY-SA-3.0"},
+        "Released under the ISC License.": {"ISC"},
+        BSD_START + BSD_END: {"BSD", "BSD-2-Clause"},
+        BSD_START + BSD_THIRD + BSD_END: {"BSD", "BSD-3-Clause"},
+    }
+    got = {t: set() for t in texts}
+    for r in find_licences(spark.createDataFrame([(t, t) for t in texts], "doc_id string, text string"), notice_table(spark)).collect():
+        got[r.doc_id].add(r.licence)
+    assert list(got.values()) == list(texts.values())
+
+
+def test_every_notice_is_given_to_its_own_licence(spark):
+    docs = spark.createDataFrame([(a, f"so {b} and on") for a, b in NOTICES], "doc_id string, text string")
+    wrong = [(r.doc_id, r.licence, r.passage) for r in find_licences(docs, notice_table(spark)).collect() if r.doc_id != r.licence]
+    assert not wrong
