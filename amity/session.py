@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -57,3 +58,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` reliably in the checkpoint folder and drop its lineage."""
     ensure_rdd_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def with_row_keys(df: DataFrame, name: str) -> DataFrame:
+    """Add a bigint column that is different in every row, and the same whenever the result is read."""
+    return cut_lineage(df.withColumn(name, F.monotonically_increasing_id()))

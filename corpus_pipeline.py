@@ -15,7 +15,7 @@ from amity.llm.decontaminate import without_test_items
 from amity.llm.ordinal_quality import expected_grade_and_tail, train_quality_model
 from amity.llm.simhash_dedup import near_duplicates
 from amity.llm.source_mix import mix_sources, mixed_documents
-from amity.session import scratch_path
+from amity.session import scratch_path, with_row_keys
 
 
 def keep_usable(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -30,11 +30,14 @@ def keep_usable(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near duplicates.
 
-    Empty texts are one group.  Rows without an id stay, as do all rows that repeat the kept id.
+    Exactly one row of a group stays, also if ids are repeated or null.  Empty texts are one group.
     """
-    groups = near_duplicates(docs, shingle_words=3, max_bits=2)
-    surplus = groups.filter("doc_id != component_id").select(F.col("doc_id").alias("_surplus"))
-    return docs.join(surplus, docs["doc_id"] == surplus["_surplus"], "left_anti")
+    keyed = with_row_keys(docs, "_row")
+    groups = near_duplicates(keyed, shingle_words=3, max_bits=2, id_col="_row").withColumnRenamed("doc_id", "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = keyed.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("first")).select("first._row")
+    surplus = keyed.select("_row").join(kept, "_row", "left_anti")
+    return keyed.join(surplus, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

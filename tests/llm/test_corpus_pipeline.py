@@ -38,3 +38,12 @@ def test_odd_rows_pass_every_stage(spark, data_root, tmp_dir, empty):
         stage(spark, docs, base).write.parquet(f"{tmp_dir}/{n}")
         docs = spark.read.parquet(f"{tmp_dir}/{n}")
     assert (docs.count() == 0) == empty
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark, data_root):
+    rng = random.Random(3)
+    one, two, three = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(300)) for _ in range(3))
+    rows = [(7, one), (7, one), (9, one), (None, two), (None, two), (None, three), (4, three), (5, None), (5, "")]
+    docs = spark.createDataFrame([(i, t, "en", "a", 1) for i, t in rows], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    got = corpus_pipeline.keep_one_of_each_group(spark, docs, data_root).collect()
+    assert sorted((r.text or "", r.doc_id) for r in got) == sorted([(one, 7), (two, None), (three, 4), ("", 5)])
