@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from amity.operators.relational import dense_sorted_index
-from amity.session import cut_lineage
+from amity.session import cut_lineage, with_row_keys
 
 BLOCK_WORDS = 64
 SHARD_WORDS = 1 << 22
@@ -84,7 +84,7 @@ def apportion(parties: DataFrame, group: Sequence[str], votes: Column, seats: Co
 
 def mix_sources(
     docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, limit: float = 2.0,
-    id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+    id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", keep: Sequence[str] = (),
 ) -> DataFrame:
     """How many words of each document the mix takes, repeats counted.
 
@@ -95,13 +95,16 @@ def mix_sources(
 
     Null texts have no words, and a null source is a source of its own.  The order within a shard
     follows from the ids, so reruns agree; rows with equal or null ids share a place in it by
-    their size.  Other columns are not read; an empty table gives an empty result.
+    their size.  Columns named in ``keep``, such as a row key, are added to the result and settle the
+    order of rows that are equal otherwise.  Other columns are not read; an empty table gives an
+    empty result.
     """
     sizes = cut_lineage(
         docs.select(
             F.col(id_col).alias("doc_id"),
             F.col(source_col).cast("string").alias("source"),
             F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
+            *keep,
         )
     )
     sources = sizes.groupBy("source").agg(
@@ -125,7 +128,7 @@ def mix_sources(
     quotas = apportion(shards, ["source"], F.col("words"), F.col("blocks"), ["shard"]).select(
         F.col("source").alias("_source"), F.col("shard").alias("_shard"), "words", "quota"
     )
-    until = Window.partitionBy("source", "shard").orderBy("order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    until = Window.partitionBy("source", "shard").orderBy("order", "doc_id", "size", *keep).rowsBetween(Window.unboundedPreceding, 0)
     start = F.sum("size").over(until) - F.col("size")
     ahead = F.least(F.col("quota") * BLOCK_WORDS, F.col("words") * limit) - F.col("start")
     taken = F.aggregate(
@@ -135,24 +138,28 @@ def mix_sources(
     return (
         placed.withColumn("start", start)
         .join(quotas, F.col("source").eqNullSafe(F.col("_source")) & (F.col("shard") == F.col("_shard")))
-        .select("doc_id", "size", "source_size", "target", F.least(taken, F.col("size") * limit).cast("bigint").alias("taken"))
+        .select("doc_id", "size", "source_size", "target", F.least(taken, F.col("size") * limit).cast("bigint").alias("taken"), *keep)
     )
 
 
-def mixed_documents(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def mixed_documents(docs: DataFrame, text_col: str = "text", **columns: str) -> DataFrame:
     """The documents as the mix takes them, with all their columns.
 
     A document appears once for every time that the mix reads it.  The last reading may stop
     early; its text then ends after the taken words.  Documents that the mix does not take go.
+    Every row has its own share, also if ids are repeated or null.  ``columns`` are those of
+    ``mix_sources``.
     """
-    per_id = mix.groupBy(F.col("doc_id").alias("_id")).agg(F.max("size").alias("_size"), F.max("taken").alias("_taken"))
+    keyed = with_row_keys(docs, "_row")
+    mix = mix_sources(keyed, text_col=text_col, keep=["_row"], **columns)
+    per_row = mix.select("_row", F.col("size").alias("_size"), F.col("taken").alias("_taken"))
     readings = F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int"))
     words = F.least(F.col("_taken") - (F.col("_reading") - 1) * F.col("_size"), F.col("_size")).cast("int")
     pieces = F.split(text_col, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")  # words with the white space after them
     leading = F.when(F.col(text_col).rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)
     cut = F.when(words < F.col("_size"), F.array_join(F.slice(pieces, 1, words + leading), "")).otherwise(F.col(text_col))
     return (
-        docs.join(per_id.filter("_taken > 0"), F.col(id_col).eqNullSafe(F.col("_id")))
+        keyed.join(per_row.filter("_taken > 0"), "_row")
         .withColumn("_reading", F.explode(readings))
         .withColumn(text_col, cut)
         .select(*docs.columns)

@@ -14,7 +14,7 @@ from amity.llm import jobs
 from amity.llm.decontaminate import without_test_items
 from amity.llm.ordinal_quality import expected_grade_and_tail, train_quality_model
 from amity.llm.simhash_dedup import near_duplicates
-from amity.llm.source_mix import mix_sources, mixed_documents
+from amity.llm.source_mix import mixed_documents
 from amity.session import scratch_path, with_row_keys
 
 
@@ -47,7 +47,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Repeat, cut or leave out documents so that every source has its share of the words."""
-    mixed = mixed_documents(docs, mix_sources(docs))
+    mixed = mixed_documents(docs)
     return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

@@ -71,7 +71,7 @@ def test_apportionment_gives_seats_to_the_highest_quotients(spark):
 def test_mixed_documents_have_the_taken_words(spark):
     docs = spark.createDataFrame([*documents(120, 4), (9001, " \n lead in", "a", 0, "t")], SCHEMA)
     mix = mix_sources(docs)
-    mixed = mixed_documents(docs, mix)
+    mixed = mixed_documents(docs)
     assert mixed.columns == docs.columns
     words, text = Counter(), {r.doc_id: r.text for r in docs.collect()}
     for r in mixed.collect():
@@ -84,3 +84,14 @@ def test_empty_tables_and_texts(spark):
     assert mix_sources(spark.createDataFrame([], SCHEMA)).collect() == []
     got = mix_sources(spark.createDataFrame([(1, "", "a", 0, ""), (1, None, None, 0, "")], SCHEMA)).collect()
     assert [(r.size, r.target, r.taken) for r in got] == [(0, 0.0, 0)] * 2
+
+
+def test_rows_that_share_an_id_have_their_own_shares(spark):
+    rng = random.Random(6)
+    rows = [(rng.choice([None, None, 5]), f"t{i} " + "w " * rng.choice([3, 90, 400]), "ab"[i % 2], 0, "") for i in range(200)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    targets = expected_targets({s: sum(len(r[1].split()) for r in rows if r[2] == s) for s in "ab"})
+    words = Counter()
+    for r in mixed_documents(docs).collect():
+        words[r.source] += len(r.text.split())
+    assert all(abs(words[s] - targets[s]) <= 2 * source_mix.BLOCK_WORDS for s in targets)
