@@ -61,10 +61,10 @@ def fit_machine(
     shrink = penalty / max(1, len(toxic)) ** 0.5
     terms = supported_terms(rows, min_texts)
     share = np.clip(toxic.mean() if len(toxic) else 0.5, 1e-3, 1 - 1e-3)
-    # a term whose first gradient is well below the penalty would only hover around zero
-    pull = rows.numbered(terms).spread((share - toxic) / max(1, len(toxic)), len(terms))
-    terms = terms[np.abs(pull) > shrink / 2]
     x = rows.numbered(terms)
+    # a weight whose first gradient is well below the penalty would only hover around zero;
+    # the term's factors are learned all the same, as it may count next to others only
+    telling = np.abs(x.spread((share - toxic) / max(1, len(toxic)), len(terms))) > shrink / 2
     start = np.random.default_rng(seed).normal(0, 0.01, (factors, len(terms)))
     model = FactorizationMachine(terms, np.array([np.log(share / (1 - share))]), np.zeros(len(terms)), start)
 
@@ -72,7 +72,7 @@ def fit_machine(
         error = (sigmoid(model.logits(x)) - toxic) / max(1, len(toxic))
         by_term = x.spread(error, len(terms))
         by_factor = np.array([x.spread(error * x.sums(v), len(terms)) - v * by_term for v in model.factors]).reshape(start.shape)
-        return [error.sum(keepdims=True), by_term + shrink * np.sign(model.weights), by_factor + shrink * np.sign(model.factors)]
+        return [error.sum(keepdims=True), telling * (by_term + shrink * np.sign(model.weights)), by_factor + shrink * np.sign(model.factors)]
 
     minimise([model.bias, model.weights, model.factors], gradient, steps, 0.03)
     return model
