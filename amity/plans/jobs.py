@@ -87,10 +87,6 @@ def load_labeled_texts(spark: SparkSession, labeled_texts: Table, output: str, q
     return {"n_quarantined": bad.count()}
 
 
-#: The text file sets of a rating collection, with the columns that no good line leaves empty.
-RATING_FILES = {"movies": ["mid"], "users": ["uid"], "ratings": ["uid", "mid"]}
-
-
 def import_rating_files(spark: SparkSession, movies_text: str, users_text: str, ratings_text: str, output: str,
                         overwrite: bool = False) -> list[dict]:
     """Import ``::``-separated text files as typed tables below ``output``.
@@ -99,8 +95,8 @@ def import_rating_files(spark: SparkSession, movies_text: str, users_text: str,
     Returns ``file_set``, ``n_lines``, ``n_loaded`` and ``n_quarantined`` of each table.
     """
     counts = []
-    for name, path in zip(RATING_FILES, (movies_text, users_text, ratings_text)):
-        parsed = text.parse_delimited(spark.read.text(path), name, RATING_FILES[name])
+    for name, path in zip(text.RATING_FILES, (movies_text, users_text, ratings_text)):
+        parsed = text.parse_delimited(spark.read.text(path), name, text.RATING_FILES[name])
         text.write_table(parsed.filter("row IS NOT NULL").select("row.*"), f"{output}/{name}.parquet", overwrite)
         text.write_lines(parsed.filter("row IS NULL").select("value"), f"{output}/{name}.rejected", overwrite)
         n = parsed.agg(F.count(F.lit(1)).alias("n_lines"), F.count("row").alias("n_loaded"))

@@ -14,6 +14,10 @@ from amity.functions.parsing import DIGITS
 from amity.sources.schemas import TABLES
 
 
+#: The ``::``-separated text file sets of a rating collection, with the columns that no good line leaves empty.
+RATING_FILES = {"movies": ["mid"], "users": ["uid"], "ratings": ["uid", "mid", "rating"]}
+
+
 # ---------------------------------------------------------------- readers
 
 def read_adjacency_text(spark: SparkSession, path: str) -> DataFrame:
@@ -68,11 +72,13 @@ def read_profile_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_delimited(spark: SparkSession, path: str, table: str, sep: str = "::") -> DataFrame:
-    """``movies``, ``ratings`` or ``users`` rows from ``sep``-separated lines, with the declared schema.
+    """``movies``, ``ratings`` or ``users`` rows from the good ``sep``-separated lines, with the declared schema.
 
-    There is no quoting, so commas and single colons inside a title stay intact.
+    There is no quoting, so commas and single colons inside a title stay intact.  Bad lines, such as
+    those with a separator inside a title, are left out; ``parse_delimited`` shows which they are.
     """
-    return spark.read.csv(path, schema=TABLES[table], sep=sep, quote="", escape="", header=False)
+    parsed = parse_delimited(spark.read.text(path), table, RATING_FILES[table], sep)
+    return parsed.filter("row IS NOT NULL").select("row.*")
 
 
 def read_dense_matrix_text(spark: SparkSession, path: str) -> DataFrame:

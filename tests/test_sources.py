@@ -36,6 +36,12 @@ def test_delimited_round_trip(spark, tmp_dir, data_root):
     assert compare.diff(back.collect(), movies.collect()) == ""
 
 
+def test_line_with_too_many_fields_is_left_out(spark, tmp_dir):
+    path = os.path.join(tmp_dir, "movies")
+    write_text(path, ["5::x::y::Drama", "6::A: b, c::War", "7::only a title"])
+    assert [tuple(r) for r in text.read_delimited(spark, path, "movies").collect()] == [(6, "A: b, c", "War")]
+
+
 def test_ratings_round_trip_with_colon_separator(spark, tmp_dir, data_root):
     ratings = tables.load(spark, f"{data_root}/sf0.001", "ratings").na.drop()
     path = os.path.join(tmp_dir, "ratings")

@@ -115,6 +115,6 @@ def test_import_of_rating_files(spark, tmp_dir):
         with open(f"{tmp_dir}/{name}.txt", "w") as f:
             f.write(content)
     counts = jobs.import_rating_files(spark, *(f"{tmp_dir}/{n}.txt" for n in files), f"{tmp_dir}/out")
-    assert [tuple(c.values()) for c in counts] == [("movies", 4, 2, 2), ("users", 4, 2, 2), ("ratings", 5, 2, 3)]
+    assert [tuple(c.values()) for c in counts] == [("movies", 4, 2, 2), ("users", 4, 2, 2), ("ratings", 5, 1, 4)]
     assert sorted(tuple(r) for r in spark.read.parquet(f"{tmp_dir}/out/movies.parquet").collect())[0] == (1, 'A: "b", é', "War|Drama")
     assert lines(spark, f"{tmp_dir}/out/movies.rejected") == ["2::x::y::z", "::t::g"]
