@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from pathlib import Path
 
@@ -11,14 +12,16 @@ from pyspark.sql import functions as F
 from amity.llm.decontaminate import find_test_items
 from amity.llm.exact_dedup import exact_duplicates
 from amity.llm.license_scan import find_licences, notice_table
+from amity.llm.line_dedup import repeated_line_bitmaps, without_repeated_lines
 from amity.llm.ordinal_quality import grade_documents, train_quality_model
 from amity.llm.simhash_dedup import near_duplicates
 from amity.llm.source_mix import mix_sources
 from amity.llm.token_files import read_token_files, write_token_files
 from amity.llm.toxicity import toxicity_score, train_toxicity_model
 from amity.llm.url_rules import judge_urls
+from amity.llm.vector_codes import encode_vectors, train_codebooks
 from amity.llm.warc import page_records, read_archives, write_archives
-from amity.session import scratch_path
+from amity.session import cut_lineage, scratch_path
 
 URL_RULES = """
     SELECT * FROM VALUES
@@ -114,3 +117,26 @@ def page_archive(spark: SparkSession, base: str) -> DataFrame:
         "record_type",
         "refers_to",
     )
+
+
+def repeated_lines(spark: SparkSession, base: str) -> DataFrame:
+    """How many lines every document loses because other documents hold them too, and the digest of what is left."""
+    docs = table(spark, base, "documents")
+    kept = without_repeated_lines(docs, repeated_line_bitmaps(docs))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def vector_codes(spark: SparkSession, base: str) -> DataFrame:
+    """Eight-byte codes of all embeddings, with the squared error of each and of all with its label."""
+    vectors = table(spark, base, "embeddings")
+    codebooks = train_codebooks(vectors)
+    coded = cut_lineage(encode_vectors(vectors, codebooks, keep=("label",)))
+    per_label = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    numbers = ",".join(map(str, codebooks.ravel().tolist()))
+    return coded.join(per_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
