@@ -10,7 +10,6 @@ lines; the text itself is only read where the kept text is wanted.
 
 from __future__ import annotations
 
-import string
 import zlib
 from collections.abc import Iterator
 
@@ -21,10 +20,11 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType
+from xxhash import xxh3_128_digest
 
 from amity.session import cut_lineage
 
-BLANKS = " \t\n\x0b\x0c\r"
+BLANKS = b" \t\n\x0b\x0c\r"
 _LINE = ["hash_a", "hash_b"]
 _DOC = ["doc_id", "version"]
 
@@ -34,20 +34,29 @@ def split_lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
 
-def line_key(line: Column) -> Column:
-    """The line without white space at its ends and with A-Z in lower case."""
-    bare = F.btrim(line, F.lit(BLANKS))
-    return F.when(F.octet_length(bare) == F.length(bare), F.lower(bare)).otherwise(
-        F.translate(bare, string.ascii_uppercase, string.ascii_lowercase)
-    )
+def long_lines(min_chars: int):
+    """A function from texts to a row for each line whose key has ``min_chars`` characters or more."""
 
+    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, row, position, n_lines = [], [], [], []
+            for n, text in enumerate(batch.column("text")):
+                lines = (text.as_py() or "").encode("utf-8", "replace").lower().split(b"\n")  # bytes: only A-Z change
+                for at, line in enumerate(lines):
+                    key = line.strip(BLANKS)
+                    if len(key) >= min_chars and (key.isascii() or len(key.decode()) >= min_chars):
+                        hashes.append(xxh3_128_digest(key))
+                        row.append(n)
+                        position.append(at)
+                        n_lines.append(len(lines))
+            halves = np.frombuffer(b"".join(hashes), np.int64).reshape(-1, 2)
+            documents = batch.select(_DOC).take(pa.array(row, pa.int64()))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(halves[:, 0]), pa.array(halves[:, 1]), *documents.columns, pa.array(position, pa.int32()), pa.array(n_lines, pa.int32())],
+                [*_LINE, *_DOC, "position", "n_lines"],
+            )
 
-def hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """Hash, document, position and number of lines for every line with a key of ``min_chars`` or more."""
-    lines = split_lines(F.col("text"))
-    placed = docs.select("doc_id", F.xxhash64("text").alias("version"), F.size(lines).alias("n_lines"), F.posexplode(lines).alias("position", "line"))
-    keyed = placed.withColumn("line", line_key(F.col("line"))).filter(F.length("line") >= min_chars)
-    return keyed.select(F.xxhash64("line").alias("hash_a"), F.xxhash64(F.lit(1), "line").alias("hash_b"), *_DOC, "position", "n_lines")
+    return stream
 
 
 def _starts(batch: pa.RecordBatch, names: list[str]) -> np.ndarray:
@@ -177,7 +186,8 @@ def repeated_line_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int =
     Different texts under one id are different documents; null ids sort below all others.  Null
     and empty texts have one empty line.  Other columns are not read.
     """
-    lines = hashed_lines(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), min_chars)
+    texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text"))
+    lines = texts.mapInArrow(long_lines(min_chars), "hash_a bigint, hash_b bigint, doc_id bigint, version bigint, position int, n_lines int")
     order = [*_LINE, F.col("doc_id").desc_nulls_last(), F.col("version").desc()]
     ordered = cut_lineage(lines.repartitionByRange(*order).sortWithinPartitions(*order, "position"))
     edges = ordered.mapInArrow(edge_lines, "part int, hash_a bigint, hash_b bigint, docs bigint").collect()  # two rows a partition
