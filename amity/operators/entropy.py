@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -59,3 +59,21 @@ def information_gain(df: DataFrame, features: Sequence[str], label: str) -> Data
         "feature", "parent_entropy",
         F.least(F.greatest(gain, F.lit(0.0)), F.col("parent_entropy")).alias("gain"),
     )
+
+
+def telling_terms(docs: DataFrame, terms: DataFrame, k: int) -> DataFrame:
+    """(rank, term, n_documents, n_positive, gain): the terms whose presence tells most about ``label``.
+
+    ``docs`` has a ``label`` of 0 or 1; ``terms`` has ``term`` and ``label`` for every document and
+    distinct term in it.  ``gain``, rounded to 9 decimals, is how much knowing whether a document has
+    the term lowers the entropy of the label, in bits.  Equal gains rank by the term.
+    """
+    n_docs, n_positive = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+    counts = terms.groupBy("term").agg(F.count(F.lit(1)).alias("n_documents"), F.sum("label").cast("bigint").alias("n_positive"))
+    bits = lambda n, positive: _c_log_c(n) - _c_log_c(positive) - _c_log_c(n - positive)  # n times the entropy
+    n, positive = F.col("n_documents"), F.col("n_positive")
+    total, total_positive = F.lit(float(n_docs)), F.lit(float(n_positive))
+    gain = (bits(total, total_positive) - bits(n, positive) - bits(total - n, total_positive - positive)) / total
+    best = counts.withColumn("gain", F.round(F.greatest(gain, F.lit(0.0)), 9)).orderBy(F.desc("gain"), "term").limit(k)
+    rank = F.row_number().over(Window.orderBy(F.desc("gain"), "term"))  # over k rows
+    return best.select(rank.alias("rank"), "term", "n_documents", "n_positive", "gain")

@@ -247,17 +247,21 @@ def friend_groups(edges: DataFrame) -> DataFrame:
     return groups.join(sizes, "component").select(F.col("node").alias("user_id"), F.col("component").alias("group_id"), "n_users")
 
 
+def delivered_friend_sets(deliveries: DataFrame) -> DataFrame:
+    """(user_id, delivery, now): each user's friends in each delivery, the union of their lines in it."""
+    entries = F.coalesce(integer_tokens("friends"), F.array().cast("array<bigint>"))
+    listed = F.array_distinct(F.flatten(F.collect_list(entries)))
+    return deliveries.groupBy("user_id", "delivery").agg(listed.alias("now")).withColumn("now", F.array_remove("now", F.col("user_id")))
+
+
 def friend_changes(deliveries: DataFrame) -> DataFrame:
     """(user_id, delivery, previous_delivery, friend_id, change): friends added and removed over time.
 
-    A user's set in a delivery is the union of their lines in it, and is compared with the set of
-    the last delivery before it that has a line of the user.
+    A user's set in a delivery is compared with that of the last delivery before it that has a line
+    of the user.
     """
-    entries = F.coalesce(integer_tokens("friends"), F.array().cast("array<bigint>"))
-    listed = F.array_distinct(F.flatten(F.collect_list(entries)))
-    sets = deliveries.groupBy("user_id", "delivery").agg(listed.alias("now")).withColumn("now", F.array_remove("now", F.col("user_id")))
     in_order = Window.partitionBy("user_id").orderBy("delivery")
-    compared = sets.select(
+    compared = delivered_friend_sets(deliveries).select(
         "user_id", "delivery", "now", F.lag("delivery").over(in_order).alias("previous_delivery"), F.lag("now").over(in_order).alias("before")
     ).filter("previous_delivery IS NOT NULL")
     change = lambda ids, name: F.transform(ids, lambda i: F.struct(i.alias("friend_id"), F.lit(name).alias("change")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from amity.operators import similarity as sim
-from amity.operators import entropy, ratings as rt
+from amity.operators import entropy, rating_history as history, ratings as rt, rules
 from amity.sources import tables
 
 TARGET_GENRES = ("Action", "War")
@@ -124,3 +124,28 @@ def similar_movies(spark: SparkSession, base: str) -> DataFrame:
 def movie_rater_matrix(spark: SparkSession, base: str) -> DataFrame:
     """Each movie's current ratings as a sparse row with a column for every rater."""
     return sim.movie_rater_matrix(tables.load(spark, base, "ratings"))
+
+
+def rating_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Each user's sittings: ratings that follow each other within an hour."""
+    return history.rating_sessions(_ratings(spark, base))
+
+
+def ratings_with_prior_mean(spark: SparkSession, base: str) -> DataFrame:
+    """Every rating with the number and mean of the movie's ratings before it."""
+    return history.with_prior_mean(_ratings(spark, base))
+
+
+def movie_rating_percentiles(spark: SparkSession, base: str) -> DataFrame:
+    """Percentiles of each movie's ratings, less what its raters give on average."""
+    return history.movie_rating_percentiles(_ratings(spark, base))
+
+
+def rating_subtotals(spark: SparkSession, base: str) -> DataFrame:
+    """Ratings by genre, gender and age with all subtotals and the grand total."""
+    return history.rating_subtotals(_movies(spark, base), _ratings(spark, base), tables.load(spark, base, "users"))
+
+
+def movie_association_rules(spark: SparkSession, base: str) -> DataFrame:
+    """Sets of movies that are favourites of the same users, and which of them point to which."""
+    return rules.favourite_rules(_ratings(spark, base))

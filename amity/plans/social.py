@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from amity.operators import graph, paths, profiles as prof
+from amity.operators import backtests, graph, network, paths, profiles as prof
 from amity.session import cut_lineage
 from amity.sources import tables
 
@@ -152,3 +152,23 @@ def requested_pair_distances(spark: SparkSession, base: str) -> DataFrame:
 def friend_list_change_log(spark: SparkSession, base: str) -> DataFrame:
     """Friends added and removed between a user's successive deliveries."""
     return graph.friend_changes(tables.load(spark, base, "friend_list_deliveries"))
+
+
+def friend_triangles(spark: SparkSession, base: str) -> DataFrame:
+    """Per user, how many pairs of connected users are connected to each other."""
+    return network.triangle_counts(_edges(spark, base))
+
+
+def friend_core_numbers(spark: SparkSession, base: str) -> DataFrame:
+    """How deep each user sits in the densely connected core of the friend graph."""
+    return network.core_numbers(_edges(spark, base))
+
+
+def friend_influence(spark: SparkSession, base: str) -> DataFrame:
+    """Each user's share of all influence, which passes from users to the friends they list."""
+    return network.influence(cut_lineage(_edges(spark, base)))
+
+
+def friend_recommendation_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """Per delivery, how many newly listed friends had been recommended from earlier deliveries."""
+    return backtests.friend_recommendation_backtest(tables.load(spark, base, "friend_list_deliveries"), RECOMMENDATIONS)

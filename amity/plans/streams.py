@@ -55,3 +55,10 @@ def friend_graph_recommendations_stream(spark: SparkSession, base: str) -> DataF
     stream = stored_table_stream(spark, base, "friend_lists")
     fs.friend_recommendations_stream(stream, f"{work}/lines", f"{work}/out", f"{work}/progress").awaitTermination()
     return fs.read_friend_recommendations(spark, f"{work}/out")
+
+
+def streaming_rating_burst_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Days on which a movie drew far more ratings than usual, judged while ratings stream in."""
+    work = scratch_path(spark, "streaming_rating_burst_alerts")
+    rs.burst_alerts_stream(_ratings_stream(spark, base), f"{work}/counts", f"{work}/out", f"{work}/progress").awaitTermination()
+    return rs.read_burst_alerts(spark, f"{work}/out")

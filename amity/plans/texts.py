@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from amity.operators import learning as ml
+from amity.operators import entropy, learning as ml
 from amity.operators import text as tx
 from amity.plans import models
 from amity.plans.models import TextFeatures
+from amity.session import cut_lineage
 from amity.sources import tables
 
 TRAIN_FRACTION = 0.7
@@ -87,3 +88,9 @@ def text_classifier_comparison(spark: SparkSession, base: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def text_telling_terms(spark: SparkSession, base: str, k: int = 200) -> DataFrame:
+    """The terms whose presence tells most about whether a text describes violence."""
+    docs = cut_lineage(_docs(spark, base))
+    return entropy.telling_terms(docs, tx.document_terms(docs, "label"), k)

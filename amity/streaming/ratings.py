@@ -7,13 +7,23 @@ the same folders resumes without losing or repeating rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from amity.streaming.keyed_table import read_keyed_table, upsert_by_key
 
 
+ALERT_LEAST = 5
+ALERT_TIMES_USUAL = 3
+USUAL_DAYS = 28
+
+
+def _utc_day(time: str) -> Column:
+    """The calendar day in UTC of epoch seconds, by arithmetic, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.col(time) / 86400).cast("int"))
+
+
 def _start(writer, checkpoint: str, once: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if once:
@@ -49,9 +59,7 @@ def daily_rating_counts_stream(stream: DataFrame, output: str, checkpoint: str,
     There is no watermark: a row counts in its own day however late it arrives, and
     the state is one small row per day.
     """
-    # calendar day in UTC by arithmetic on epoch seconds, whatever the session time zone
-    day = F.date_from_unix_date(F.floor(F.col("time") / 86400).cast("int"))
-    agg = stream.filter(F.col("time").isNotNull()).groupBy(day.alias("day")).agg(
+    agg = stream.filter(F.col("time").isNotNull()).groupBy(_utc_day("time").alias("day")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count("rating").alias("n_rated"), F.sum("rating").alias("sum_rating")
     )
     writer = agg.writeStream.outputMode("update").foreachBatch(
@@ -94,3 +102,35 @@ def late_rating_windows_stream(stream: DataFrame, output: str, checkpoint: str,
     )
     writer = agg.writeStream.outputMode("append").format("parquet").option("path", output)
     return _start(writer, checkpoint, once)
+
+
+def burst_alerts_stream(stream: DataFrame, counts: str, alerts: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Keep a table of the days on which a movie draws far more ratings than usual.
+
+    Each micro-batch brings the new number of ratings of every movie and day that it changed, repeated
+    rows aside.  They go to the table ``counts``, and the changed movies' days are judged again: a late
+    row can raise an alert for its day, or withdraw a later one by raising what is usual.
+    """
+    rows = stream.filter(F.col("time").isNotNull()).dropDuplicates(["uid", "mid", "rating", "time"])
+    daily = rows.groupBy("mid", _utc_day("time").alias("day")).agg(F.count(F.lit(1)).alias("n_ratings"))
+
+    def judge(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.persist()
+        upsert_by_key(changed, counts, batch_id)
+        table = read_keyed_table(batch.sparkSession, counts, ["mid", "day"], "mid bigint, day date, n_ratings bigint")
+        days = table.join(changed.select("mid").distinct(), "mid", "left_semi")
+        before = Window.partitionBy("mid").orderBy(F.unix_date("day")).rangeBetween(-USUAL_DAYS, -1)
+        judged = days.withColumn("earlier", F.coalesce(F.sum("n_ratings").over(before), F.lit(0))).filter(F.col("n_ratings") >= ALERT_LEAST)
+        upsert_by_key(judged.select(
+            "mid", "day", "n_ratings", (F.col("earlier") / USUAL_DAYS).alias("usual"),
+            (F.col("n_ratings") * USUAL_DAYS >= F.col("earlier") * ALERT_TIMES_USUAL).alias("raised"),
+        ), alerts, batch_id)
+        changed.unpersist()
+
+    return _start(daily.writeStream.outputMode("update").foreachBatch(judge), checkpoint, once)
+
+
+def read_burst_alerts(spark: SparkSession, alerts: str) -> DataFrame:
+    """(mid, day, n_ratings, usual): the alerts that stand; ``usual`` is the mean of the 28 days before."""
+    table = read_keyed_table(spark, alerts, ["mid", "day"], "mid bigint, day date, n_ratings bigint, usual double, raised boolean")
+    return table.filter("raised").drop("raised")

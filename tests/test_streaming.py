@@ -145,3 +145,21 @@ def test_keyed_table_refuses_other_columns_and_starts_empty(spark, tmp_dir):
     upsert_by_key(spark.createDataFrame([(1, "a")], KEYED), f"{tmp_dir}/t", 0)
     with pytest.raises(ValueError, match="columns"):
         upsert_by_key(spark.createDataFrame([(1, "a")], "k bigint, value string"), f"{tmp_dir}/t", 1)
+
+
+def test_burst_alerts_are_raised_and_withdrawn(spark, tmp_dir):
+    day = 86_400
+    rows = lambda n, at, first: [(first + i, 1, None, at * day) for i in range(n)]
+    batches = [rows(9, 40, 0), rows(9, 40, 0) + rows(9, 41, 100), rows(200, 30, 1000)]
+    src = os.path.join(tmp_dir, "src")
+    seen = []
+    for part in batches:
+        spark.createDataFrame(part, "uid bigint, mid bigint, rating int, time bigint").coalesce(1).write.mode("append").parquet(src)
+        folders = [os.path.join(tmp_dir, f) for f in ("counts", "alerts", "progress")]
+        rs.burst_alerts_stream(table_stream(spark, src, "ratings"), *folders).awaitTermination()
+        seen.append(sorted((str(r.day), r.n_ratings, round(r.usual * 28)) for r in rs.read_burst_alerts(spark, folders[1]).collect()))
+    assert seen == [
+        [("1970-02-10", 9, 0)],
+        [("1970-02-10", 9, 0), ("1970-02-11", 9, 9)],
+        [("1970-01-31", 200, 0)],  # late rows raise what is usual on the days after theirs
+    ]
