@@ -9,6 +9,9 @@ have an equal minimum, and is then verified by the exact share of the item's shi
 
 Signatures are evaluated where they can matter: a window's minimum is only looked up in the bins
 where the document has a shingle that is some item's minimum.
+
+An item with fewer words than a shingle is looked up as a whole among the document's runs of as many
+words.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from amity.llm.shingles import shingle_hashes
+from amity.session import cut_lineage
 
 SHINGLE_WORDS = 5
 ITEMS_PER_PASS = 20_000
@@ -34,9 +38,9 @@ MISS_RATE = 1e-6
 _SPACED = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
-def text_shingles(text: str) -> np.ndarray:
-    """Hashes of the five-word shingles of a text, in lower case and without ASCII punctuation."""
-    return shingle_hashes(text.lower().encode("utf-8", "replace").translate(_SPACED).split(), SHINGLE_WORDS)
+def text_words(text: str) -> list[bytes]:
+    """The words of a text, in lower case and without ASCII punctuation."""
+    return text.lower().encode("utf-8", "replace").translate(_SPACED).split()
 
 
 class SizeClass(NamedTuple):
@@ -53,6 +57,7 @@ class TestItems(NamedTuple):
     ids: list
     shingles: list[np.ndarray]
     classes: list[SizeClass]
+    short: dict[int, dict[int, list]]  # by number of words and hash, the ids of items shorter than a shingle
 
     def candidates(self, hashes: np.ndarray) -> set[int]:
         """Items that share a bin minimum with a window of the document."""
@@ -72,17 +77,28 @@ class TestItems(NamedTuple):
 
     def contained_in(self, text: str, threshold: float) -> list[tuple]:
         """Items of whose distinct shingles the text holds at least ``threshold``, with the share."""
-        hashes = text_shingles(text)
-        if not len(hashes):
-            return []
-        shares = [(self.ids[i], float(np.isin(self.shingles[i], hashes).mean())) for i in sorted(self.candidates(hashes))]
-        return [(i, share) for i, share in shares if share >= threshold]
+        words = text_words(text)
+        found = []
+        for size, items in self.short.items():
+            if len(words) >= size:
+                found += [(i, 1.0) for h in items.keys() & set(shingle_hashes(words, size).tolist()) for i in items[h]]
+        if len(words) >= SHINGLE_WORDS:
+            hashes = shingle_hashes(words, SHINGLE_WORDS)
+            shares = [(self.ids[i], float(np.isin(self.shingles[i], hashes).mean())) for i in sorted(self.candidates(hashes))]
+            found += [(i, share) for i, share in shares if share >= threshold]
+        return found
 
 
 def index_items(items: list[tuple[int | None, str | None]], threshold: float) -> TestItems:
     """Bin minima of (id, text) items by size class; items without words are left out."""
-    kept = [(i, s) for i, s in ((i, np.unique(text_shingles(t or ""))) for i, t in items) if len(s)]
-    classes = []
+    kept, classes = [], []
+    short: dict[int, dict[int, list]] = {}
+    for i, text in items:
+        words = text_words(text or "")
+        if len(words) >= SHINGLE_WORDS:
+            kept.append((i, np.unique(shingle_hashes(words, SHINGLE_WORDS))))
+        elif words:
+            short.setdefault(len(words), {}).setdefault(int(shingle_hashes(words, len(words))[0]), []).append(i)
     sizes = np.array([len(s) for _, s in kept])
     for level in sorted({int(n).bit_length() for n in sizes}):
         members = np.flatnonzero((sizes >= 1 << (level - 1)) & (sizes < 1 << level))
@@ -105,15 +121,15 @@ def index_items(items: list[tuple[int | None, str | None]], threshold: float) ->
             minima.append(np.concatenate(least)[order])
             owners.append(np.concatenate(owner)[order])
         classes.append(SizeClass(half, shift, factors, minima, owners))
-    return TestItems([i for i, _ in kept], [s for _, s in kept], classes)
+    return TestItems([i for i, _ in kept], [s for _, s in kept], classes, short)
 
 
-def item_indexes(benchmark: DataFrame, threshold: float, id_col: str, text_col: str) -> Iterator[TestItems]:
-    """Indexes over the whole benchmark, ``ITEMS_PER_PASS`` items or so at a time."""
+def item_indexes(benchmark: DataFrame, threshold: float, id_col: str, text_col: str) -> Iterator[tuple[TestItems, bool]]:
+    """Indexes over the whole benchmark, ``ITEMS_PER_PASS`` items or so at a time, and whether each is the last."""
     passes = max(1, math.ceil(benchmark.count() / ITEMS_PER_PASS))
     for n in range(passes):
         part = benchmark.filter(F.pmod(F.xxhash64(id_col, text_col), F.lit(passes)) == n)
-        yield index_items([tuple(r) for r in part.select(F.col(id_col).cast("bigint"), text_col).collect()], threshold)
+        yield index_items([tuple(r) for r in part.select(F.col(id_col).cast("bigint"), text_col).collect()], threshold), n == passes - 1
 
 
 def contained_items(text: Column, items: TestItems, threshold: float) -> Column:
@@ -133,25 +149,26 @@ def find_test_items(
     """One row per document and test item that it holds: ``doc_id``, ``item_id``, ``containment``.
 
     An item is held if at least ``threshold`` of its distinct five-word shingles occur in the
-    document, whose whole text is searched.  Items and documents with fewer than five words are a
-    single shingle, so they only match a text of exactly these words.  Null and empty texts match
-    nothing.  Null ids and repeated rows are kept as they are; other columns are not read.
+    document, whose whole text is searched.  An item with fewer than five words is held if these words
+    follow each other anywhere in the document.  Null and empty texts match nothing.  Null ids and repeated rows are kept as they are; other columns are not read.
     """
     wanted = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    found = [
-        wanted.select("doc_id", F.inline(contained_items(F.col("text"), items, threshold)))
-        for items in item_indexes(benchmark, threshold, item_col, item_text_col)
-    ]
-    result = found[0]
-    for more in found[1:]:
-        result = result.union(more)
+    result = None
+    for items, last in item_indexes(benchmark, threshold, item_col, item_text_col):
+        found = wanted.select("doc_id", F.inline(contained_items(F.col("text"), items, threshold)))
+        found = found if last else cut_lineage(found)  # written, so that the driver can forget the items
+        result = result.union(found) if result else found
     return result
 
 
 def without_test_items(
     docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text"
 ) -> DataFrame:
-    """The documents, with all their columns, that hold no test item."""
-    for items in item_indexes(benchmark, threshold, item_col, item_text_col):
+    """The documents, with all their columns, that hold no test item.
+
+    Null and empty texts hold none.  Null ids and repeated rows are judged like others.
+    """
+    for items, last in item_indexes(benchmark, threshold, item_col, item_text_col):
         docs = docs.filter(F.size(contained_items(docs[text_col], items, threshold)) == 0)
+        docs = docs if last else cut_lineage(docs)
     return docs

@@ -8,19 +8,21 @@ SCHEMA = "doc_id bigint, text string, item_id string, containment int"
 ITEMS = "item_id bigint, text string"
 
 
-def shingles(text):
+def runs(text, size):
+    """All runs of ``size`` words."""
     words = "".join(" " if re.match(r"[!-/:-@\[-`{-~]", c) else c for c in (text or "").lower()).split()
-    return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+    return {tuple(words[i : i + size]) for i in range(len(words) - size + 1)} if words else set()
 
 
 def brute(docs, items, threshold=0.8):
     found = set()
     for d, text in docs:
-        held = shingles(text)
+        held = {size: runs(text, size) for size in range(1, 6)}
         for i, item in items:
-            wanted = shingles(item)
-            if wanted and held and len(wanted & held) / len(wanted) >= threshold:
-                found.add((d, i, round(len(wanted & held) / len(wanted), 9)))
+            size = next((n for n in (5, 4, 3, 2, 1) if runs(item, n)), None)
+            wanted = runs(item, size) if size else set()
+            if wanted and len(wanted & held[size]) / len(wanted) >= threshold:
+                found.add((d, i, round(len(wanted & held[size]) / len(wanted), 9)))
     return found
 
 
@@ -63,6 +65,12 @@ def test_benchmark_in_several_passes(spark, corpus, monkeypatch):
     assert {(r.doc_id, r.item_id, round(r.containment, 9)) for r in got} == brute(docs, items)
 
 
+def test_short_items_inside_a_long_text(spark):
+    docs = spark.createDataFrame([(1, "Here is the secret, answer: forty-two", "", 0), (2, "the answer secret", "", 0)], SCHEMA)
+    items = spark.createDataFrame([(1, "Secret answer"), (2, "forty two!"), (3, "two forty"), (4, "answer")], ITEMS)
+    assert sorted((r.doc_id, r.item_id, r.containment) for r in find_test_items(docs, items).collect()) == [(1, 1, 1.0), (1, 2, 1.0), (1, 4, 1.0), (2, 4, 1.0)]
+
+
 def test_empty_tables(spark, corpus):
     docs = spark.createDataFrame([(1, "some words of text here", "", 0)], SCHEMA)
     assert find_test_items(docs, spark.createDataFrame([], ITEMS)).collect() == []
