@@ -174,4 +174,4 @@ def read_archives(files: DataFrame, folder: str, range_bytes: int = RANGE_BYTES)
                 yield batch_of(rows)
 
     ranges = files.select("file", "size", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("size") - 1, F.lit(range_bytes).cast("bigint"))).alias("start"))
-    return ranges.repartition("file", "start").mapInArrow(read, _RECORD)
+    return ranges.repartition(max(1, ranges.count())).mapInArrow(read, _RECORD)  # a fixed number, which is not merged for being few rows

@@ -3,6 +3,8 @@ import hashlib
 import random
 
 import pytest
+from pyspark.sql import functions as F
+
 from amity.llm.warc import page_records, read_archives, write_archives
 
 SCHEMA = "page_id bigint, url string, html string, digest string, payload int"
@@ -68,3 +70,11 @@ def test_cut_archive_raises(spark, tmp_dir):
     open(name, "wb").write(data[:-20])
     with pytest.raises(Exception, match="ends within a record"):
         read_archives(files, tmp_dir).collect()
+
+
+def test_ranges_are_read_by_many_tasks(spark, tmp_dir):
+    rows = [(i, f"http://x/{i}", f"page {i} " * 50) for i in range(400)]
+    files = write_archives(page_records(spark.createDataFrame(rows, "page_id bigint, url string, html string")), tmp_dir)
+    records = read_archives(files, tmp_dir, range_bytes=2_000)
+    assert records.count() == 400
+    assert records.select(F.spark_partition_id()).distinct().count() > 8
