@@ -16,19 +16,20 @@ MAX_KNOWN_WORDS = 1_000_000
 
 
 class TextEncoder:
-    """Encodes texts as little-endian 32-bit ids, without special tokens.
+    """Encodes texts as little-endian 32-bit ids, without adding special tokens.
 
     A byte-level BPE tokenizer splits a text before words and line feeds, whatever stands around
     them.  Texts whose white space is only single spaces and line feeds between words are put
     together from words that were encoded before; new words are encoded in one go, one to a line.
-    All other texts, and all texts of other kinds of tokenizers, are encoded as they are.
+    All other texts, and all texts of other kinds of tokenizers, are encoded as they are.  The string of
+    one of the tokenizer's added tokens, such as an end mark, is that token wherever a text has it.
     """
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         model = json.loads(definition)
+        self.added = [token["content"] for token in model.get("added_tokens") or []]
         split = model.get("pre_tokenizer") or {}
         self.by_word = (
             split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space") and not model.get("normalizer")
@@ -53,7 +54,7 @@ class TextEncoder:
         if len(self.known) > MAX_KNOWN_WORDS:
             self.known.clear()
         self.known["\n"] = self.line_feed
-        words = [split_words(t) if self.by_word else None for t in texts]
+        words = [split_words(t) if self.by_word and not any(a in t for a in self.added) else None for t in texts]
         parts = [list(map(self.known.get, ws or ())) for ws in words]
         missing = [list(compress(range(len(ps)), map(not_, ps))) for ps in parts]
         if new := {ws[i] for ws, places in zip(words, missing) for i in places}:
