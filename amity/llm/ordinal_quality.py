@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from amity.llm.hashed_terms import SparseRows, encode_texts, labelled_sample, minimise, sigmoid, supported_terms
 
+TEXTS_AT_ONCE = 500  # whose terms a task holds in memory
 #: Bytes to shapes: letters by case, digits as 0, white space and punctuation as they are.
 _SHAPES = bytes(
     ord("A") if 65 <= b <= 90 else ord("0") if 48 <= b <= 57 else ord("a") if 97 <= b <= 122 or b > 127 else b for b in range(256)
@@ -96,7 +97,8 @@ def expected_grade_and_tail(text: Column, model: OrdinalModel, at_least: int = 1
 
     @F.pandas_udf("expected_grade double, tail double")
     def score(texts: pd.Series) -> pd.DataFrame:
-        tails = model.tails(encode_texts(texts, quality_terms))
+        starts = range(0, max(1, len(texts)), TEXTS_AT_ONCE)
+        tails = np.concatenate([model.tails(encode_texts(texts.iloc[at : at + TEXTS_AT_ONCE], quality_terms)) for at in starts])
         tail = tails[:, at_least - 1] if at_least <= tails.shape[1] else np.zeros(len(tails))
         return pd.DataFrame({"expected_grade": tails.sum(axis=1), "tail": tail})
 
