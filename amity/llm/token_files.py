@@ -113,6 +113,7 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        text_encoder.cache_clear()  # the texts are encoded; frees the words that this Python worker still knows
         fs, root = open_folder(folder)
         for row in (r for b in batches for r in b.to_pylist()):
             with fs.open_input_file(f"{root}/{row['file']}") as f:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import compress
 from operator import not_
@@ -13,6 +13,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 MAX_KNOWN_WORDS = 1_000_000
+SEEN_CELLS = 1 << 24
 
 
 class TextEncoder:
@@ -21,6 +22,7 @@ class TextEncoder:
     A byte-level BPE tokenizer splits a text before words and line feeds, whatever stands around
     them.  Texts whose white space is only single spaces and line feeds between words are put
     together from words that were encoded before; new words are encoded in one go, one to a line.
+    Most words never come back, so a word's ids are kept from the second call on that has to encode it.
     All other texts, and all texts of other kinds of tokenizers, are encoded as they are.  The string of
     one of the tokenizer's added tokens, such as an end mark, is that token wherever a text has it.
     """
@@ -36,18 +38,24 @@ class TextEncoder:
         )
         self.line_feed = self._ids("\n")
         self.known: dict[str, bytes] = {}
+        self.seen = bytearray(SEEN_CELLS)  # 1 where a word with this hash was encoded before
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
-    def _learn(self, words: Iterable[str]) -> None:
+    def _learn(self, words: set[str]) -> dict[str, bytes]:
         new = list(words)
         ids = self._ids("\n".join(new))
         ends = 4 * np.append(np.flatnonzero(np.frombuffer(ids, "<u4") == np.frombuffer(self.line_feed, "<u4")), len(ids) // 4)
-        at = 0
+        at, learned = 0, {}
         for word, end in zip(new, ends.tolist()):
-            self.known[word] = ids[at:end]
+            learned[word] = ids[at:end]
             at = end + 4
+            cell = hash(word) % SEEN_CELLS
+            if self.seen[cell]:
+                self.known[word] = learned[word]
+            self.seen[cell] = 1
+        return learned
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text."""
@@ -57,11 +65,11 @@ class TextEncoder:
         words = [split_words(t) if self.by_word and not any(a in t for a in self.added) else None for t in texts]
         parts = [list(map(self.known.get, ws or ())) for ws in words]
         missing = [list(compress(range(len(ps)), map(not_, ps))) for ps in parts]
-        if new := {ws[i] for ws, places in zip(words, missing) for i in places}:
-            self._learn(new)
+        new = {ws[i] for ws, places in zip(words, missing) for i in places}
+        learned = self._learn(new) if new else {}
         for text, ws, ps, places in zip(texts, words, parts, missing):
             for i in places:
-                ps[i] = self.known[ws[i]]
+                ps[i] = learned[ws[i]]
             yield self._ids(text) if ws is None else b"".join(ps)
 
 
