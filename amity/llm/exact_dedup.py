@@ -6,6 +6,9 @@ round a task takes the runs of up to ``FAN_IN`` partners, but only the part of t
 range that it will own in the end, so the runs keep their size while the work of a digest
 narrows down to one owner.  Copies collapse in every round, the first one before any
 exchange, so a text with billions of copies never sends more than one entry per run.
+
+Spark sorts what a task takes over, on disk if need be; merging it is one pass over the sorted
+entries that remembers a single entry.
 """
 
 from __future__ import annotations
@@ -22,7 +25,6 @@ from amity.session import cut_lineage
 
 FAN_IN = 16
 BLANKS = r"[\x20\x09-\x0D]+"
-_ORDER = [("digest", "ascending"), ("chars", "descending"), ("id", "ascending"), ("row", "ascending")]
 _RUN = "digest binary, chars int, id bigint, row bigint, copies bigint"
 
 
@@ -31,17 +33,31 @@ def without_blanks(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), BLANKS, "")
 
 
-def merge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge digest runs: per digest the entry that sorts first, with all copies counted."""
-    parts = [b for b in batches if b.num_rows]
-    if not parts:
-        return
-    merged = pa.Table.from_batches(parts).sort_by(_ORDER).combine_chunks()
-    digests = np.frombuffer(b"".join(merged["digest"].to_pylist()), "V32")
-    starts = np.flatnonzero(np.append(True, digests[1:] != digests[:-1]))
-    copies = np.add.reduceat(merged["copies"].to_numpy(), starts)
-    firsts = merged.take(starts)
-    yield from firsts.set_column(4, "copies", pa.array(copies, pa.int64())).to_batches()
+def merge_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From entries in sorted order, the first of every digest, with all copies counted.
+
+    The last entry of a batch waits for the next one, where its digest may go on.
+    """
+    waiting = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        entries = pa.concat_batches([waiting, batch]) if waiting else batch
+        digests = np.frombuffer(b"".join(entries["digest"].to_pylist()), "V32")
+        starts = np.flatnonzero(np.append(True, digests[1:] != digests[:-1]))
+        copies = np.add.reduceat(entries["copies"].to_numpy(), starts)
+        firsts = entries.take(pa.array(starts))
+        merged = pa.record_batch([*firsts.columns[:-1], pa.array(copies, pa.int64())], schema=batch.schema)
+        waiting = merged.slice(len(starts) - 1)
+        yield merged.slice(0, len(starts) - 1)
+    if waiting:
+        yield waiting
+
+
+def merged_run(entries: DataFrame) -> DataFrame:
+    """Every partition of ``entries`` as one run: sorted, best entry first, one entry per digest."""
+    best_first = [F.asc("digest"), F.desc("chars"), F.asc_nulls_last("id"), F.asc("row")]
+    return entries.sortWithinPartitions(*best_first).mapInArrow(merge_sorted, _RUN)
 
 
 def survivors(entries: DataFrame, partitions: int) -> DataFrame:
@@ -52,17 +68,13 @@ def survivors(entries: DataFrame, partitions: int) -> DataFrame:
     """
     rounds = max(1, math.ceil(math.log(max(2, partitions), FAN_IN)))
     fan = max(2, math.ceil(partitions ** (1 / rounds)))
-    runs = entries.mapInArrow(merge_runs, _RUN)
+    runs = merged_run(entries)
     owner = F.pmod(F.xxhash64("digest"), F.lit(fan**rounds))
     for r in range(rounds):
         holder = F.pmod(F.spark_partition_id(), F.lit(fan**rounds))
         digit = F.floor(owner / fan**r) % fan - F.floor(holder / fan**r) % fan
-        runs = (
-            runs.withColumn("next", (holder + digit * fan**r).cast("int"))
-            .repartitionById(fan**rounds, F.col("next"))
-            .drop("next")
-            .mapInArrow(merge_runs, _RUN)
-        )
+        dealt = runs.withColumn("next", (holder + digit * fan**r).cast("int")).repartitionById(fan**rounds, F.col("next"))
+        runs = merged_run(dealt.drop("next"))
     return runs
 
 

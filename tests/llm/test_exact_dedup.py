@@ -2,7 +2,8 @@ import hashlib
 import re
 from collections import defaultdict
 
-from amity.llm.exact_dedup import exact_duplicates, survivors
+import pyarrow as pa
+from amity.llm.exact_dedup import exact_duplicates, merge_sorted, survivors
 from pyspark.sql import functions as F
 
 SCHEMA = "doc_id bigint, text string, digest string, copies int"
@@ -49,3 +50,17 @@ def test_runs_merge_over_several_rounds(spark):
     assert len(got) == 500
     assert sorted(r.id for r in got) == list(range(500))
     assert {r.copies for r in got} == {6}
+
+
+def test_merging_holds_one_entry_between_batches():
+    names, parts, left = ["digest", "chars", "id", "row", "copies"], [[1, 1, 2], [2, 2], [2, 3], [4], [4, 5]], []
+
+    def batches():
+        for n, ids in enumerate(parts):
+            known = {i for part in parts[:n] for i in part}
+            assert len(left) == max(0, len(known) - 1)  # all but the last digest read so far have been given out
+            yield pa.record_batch([[bytes([i]) * 32 for i in ids], ids, ids, ids, [1] * len(ids)], names)
+
+    for batch in merge_sorted(batches()):
+        left += zip(batch["id"].to_pylist(), batch["copies"].to_pylist())
+    assert left == [(1, 2), (2, 4), (3, 1), (4, 2), (5, 1)]
