@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from amity.functions.parsing import integer_tokens
 from amity.operators.components import connected_components
-from amity.operators.relational import ordered_collect, top_k_per_group
+from amity.operators.relational import ordered_collect, repeated_keys, top_k_per_group
 
 # Friend sets longer than this are cut into blocks of this many ids before their
 # pairs are generated, so that one long list is spread over many tasks.
@@ -233,11 +233,7 @@ def mutual_friend_details(edges: DataFrame, labels: DataFrame, pairs: DataFrame)
 
 def repeated_entries(entries: DataFrame, min_count: int = 2) -> DataFrame:
     """(user_id, friend_id, n) for friends a user lists at least ``min_count`` times."""
-    return (
-        entries.groupBy("user_id", "friend_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .filter(F.col("n") >= min_count)
-    )
+    return repeated_keys(entries, ["user_id", "friend_id"], min_count)
 
 
 def friend_groups(edges: DataFrame) -> DataFrame:

@@ -34,11 +34,6 @@ def filter_genres(movies: DataFrame, all_of: Sequence[str]) -> DataFrame:
     return movies.filter(F.coalesce(cond, F.lit(False)))
 
 
-def movie_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
-    """(mid, title, genres, uid, rating): every rating row with its movie's catalog fields."""
-    return movies.select(*MOVIE_FIELDS).join(ratings.select("mid", "uid", "rating"), "mid")
-
-
 def min_avg_rating(stats: DataFrame) -> DataFrame:
     """One row: the smallest avg_rating of ``stats``."""
     return stats.agg(F.min("avg_rating").alias("min_rating"))
@@ -107,11 +102,11 @@ def approx_rating_cardinalities(ratings: DataFrame, rsd: float = 0.01) -> DataFr
     )
 
 
-def approx_movie_rater_counts(ratings: DataFrame, log_size: int = 13) -> DataFrame:
+def approx_movie_rater_counts(ratings: DataFrame, log_size: int = 15) -> DataFrame:
     """(mid, n_raters): estimated distinct raters per movie.
 
-    Sketches merge map-side and stay as small as the movie's number of raters; with 2^13 cells
-    the standard error is about one percent.
+    Sketches merge map-side and stay as small as the movie's number of raters; with 2^15 cells
+    the standard error is about half a percent.
     """
     return ratings.groupBy("mid").agg(F.hll_sketch_estimate(F.hll_sketch_agg("uid", log_size)).alias("n_raters"))
 

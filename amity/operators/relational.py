@@ -58,13 +58,6 @@ def ordered_collect(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
     )
 
 
-def concat_by_key(df: DataFrame, keys: Sequence[str], value: str, order_by: Sequence[str], sep: str,
-                  alias: str = "joined") -> DataFrame:
-    """Join each group's ``value`` strings with ``sep``, in ``order_by`` order."""
-    collected = ordered_collect(df, keys, order_by, value, "_vals")
-    return collected.select(*keys, F.array_join(F.transform("_vals", lambda v: v.cast("string")), sep).alias(alias))
-
-
 def dense_sorted_index(df: DataFrame, col: str, index_col: str, partitions: int | None = None) -> DataFrame:
     """Number the distinct values of ``col`` 0, 1, 2, ... in ascending order.
 
@@ -92,49 +85,6 @@ def dense_sorted_index(df: DataFrame, col: str, index_col: str, partitions: int
     )
 
 
-def drop_malformed(lines: DataFrame, sep: str, n_fields: int, exact: bool = True, col: str = "line") -> DataFrame:
-    """Split text lines on ``sep`` (trailing separators removed first) into ``fields``.
-
-    Keeps lines with exactly ``n_fields`` fields, or at least that many when ``exact`` is false.
-    """
-    pattern = f"({_escape(sep)})+$"
-    fields = F.split(F.regexp_replace(col, pattern, ""), _escape(sep), -1)
-    out = lines.select(col, fields.alias("fields"))
-    cond = F.size("fields") == n_fields if exact else F.size("fields") >= n_fields
-    return out.filter(cond)
-
-
-def _escape(text: str) -> str:
-    return "".join("\\" + ch if not ch.isalnum() else ch for ch in text)
-
-
-def project_columns(df: DataFrame, columns: Sequence[str | int], names: Sequence[str] | None = None) -> DataFrame:
-    """Pick columns by name or 0-based position, in the given order, optionally renamed."""
-    picked = [df.columns[c] if isinstance(c, int) else c for c in columns]
-    names = names or picked
-    return df.select(*[F.col(c).alias(n) for c, n in zip(picked, names)])
-
-
-def distinct_ids(df: DataFrame, column: str) -> DataFrame:
-    """The distinct non-null values of one column."""
-    return df.select(column).filter(F.col(column).isNotNull()).distinct()
-
-
 def repeated_keys(df: DataFrame, keys: Sequence[str], min_count: int = 2) -> DataFrame:
     """(keys..., n) for key combinations that occur at least ``min_count`` times."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_count)
-
-
-def top_k(df: DataFrame, order_by: Sequence[Column], k: int) -> DataFrame:
-    """The first ``k`` rows in this order; planned as a per-task top-k and one merge of k rows each."""
-    return df.orderBy(*order_by).limit(k)
-
-
-def sort_rows(df: DataFrame, order_by: Sequence[Column]) -> DataFrame:
-    """A total order (range-partitioned sort, no single-task funnel)."""
-    return df.orderBy(*order_by)
-
-
-def keep_keys_in(df: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Rows of ``df`` whose key occurs in ``keys`` (left semi-join); Spark broadcasts a small key set."""
-    return df.join(keys, on, "left_semi")

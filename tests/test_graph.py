@@ -6,6 +6,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from amity.operators import graph
+from amity.operators.relational import repeated_keys
 from amity.plans import social
 from amity.sources import tables
 from helpers import friend_sets_from_lines, table
@@ -116,19 +117,9 @@ def test_recommendations_for_some_users_equal_full_result(spark, data_root):
     assert part and all(full[u] == v for u, v in part.items())
 
 
-def test_generic_relational_helpers(spark):
-    from amity.operators import relational as rel
-    lines = spark.createDataFrame([("1\tA,B",), ("2\tC",), ("3",), ("4\tD\t",)], "line string")
-    kept = rel.drop_malformed(lines, "\t", 2)
-    assert sorted(r.fields[0] for r in kept.collect()) == ["1", "2", "4"]
-    loose = rel.drop_malformed(lines, "\t", 1, exact=False)
-    assert loose.count() == 4
+def test_repeated_keys(spark):
     df = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (None, "b")], "k bigint, v string")
-    assert [tuple(r) for r in rel.project_columns(df, [1, "k"], ["value", "key"]).limit(1).collect()] == [("a", 1)]
-    assert sorted(r.k for r in rel.distinct_ids(df, "k").collect()) == [1, 2]
-    assert [tuple(r) for r in rel.repeated_keys(df, ["k", "v"]).collect()] == [(1, "a", 2)]
-    assert [r.k for r in rel.top_k(df.na.drop(), [F.col("k").desc()], 1).collect()] == [1]
-    assert [r.k for r in rel.keep_keys_in(df, spark.createDataFrame([(2,)], "k bigint"), "k").collect()] == [2]
+    assert [tuple(r) for r in repeated_keys(df, ["k", "v"]).collect()] == [(1, "a", 2)]
 
 
 def brute_recommendations(lines, k=10):

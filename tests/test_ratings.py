@@ -91,15 +91,9 @@ def test_approximate_counts_within_bounds(spark, data_root):
         assert abs(x.n_raters - exact_per[x.mid]) <= max(1, 0.05 * exact_per[x.mid])
 
 
-def test_named_building_blocks(spark):
-    from amity.operators import relational as rel
-    m, r, _ = frames(spark)
-    joined = rt.movie_ratings(m, r)
-    assert joined.count() == 8 and set(joined.columns) == {"mid", "title", "genres", "uid", "rating"}
-    stats = rt.movie_rating_stats(r)
-    assert rt.min_avg_rating(stats).first().min_rating == 1.0
-    lines = rel.concat_by_key(r, ["mid"], "uid", ["uid"], ",").collect()
-    assert {x.mid: x.joined for x in lines}[2] == "1,3,4,5"
+def test_lowest_average(spark):
+    _, r, _ = frames(spark)
+    assert rt.min_avg_rating(rt.movie_rating_stats(r)).first().min_rating == 1.0
 
 
 def phrase(genres, suffix=""):
