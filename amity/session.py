@@ -63,3 +63,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def with_row_keys(df: DataFrame, name: str) -> DataFrame:
     """Add a bigint column that is different in every row, and the same whenever the result is read."""
     return cut_lineage(df.withColumn(name, F.monotonically_increasing_id()))
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores after it if ``df`` has a column called so, in any letter case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
