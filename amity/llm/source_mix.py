@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from amity.operators.relational import dense_sorted_index
-from amity.session import cut_lineage, with_row_keys
+from amity.session import cut_lineage, unused_name, with_row_keys
 
 BLOCK_WORDS = 64
 SHARD_WORDS = 1 << 22
@@ -150,17 +150,18 @@ def mixed_documents(docs: DataFrame, text_col: str = "text", **columns: str) ->
     Every row has its own share, also if ids are repeated or null.  ``columns`` are those of
     ``mix_sources``.
     """
-    keyed = with_row_keys(docs, "_row")
-    mix = mix_sources(keyed, text_col=text_col, keep=["_row"], **columns)
-    per_row = mix.select("_row", F.col("size").alias("_size"), F.col("taken").alias("_taken"))
-    readings = F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int"))
-    words = F.least(F.col("_taken") - (F.col("_reading") - 1) * F.col("_size"), F.col("_size")).cast("int")
+    row, size, taken, reading = (unused_name(docs, name) for name in ("_row", "_size", "_taken", "_reading"))
+    keyed = with_row_keys(docs, row)
+    mix = mix_sources(keyed, text_col=text_col, keep=[row], **columns)
+    per_row = mix.select(row, F.col("size").alias(size), F.col("taken").alias(taken))
+    readings = F.sequence(F.lit(1), F.ceil(F.col(taken) / F.col(size)).cast("int"))
+    words = F.least(F.col(taken) - (F.col(reading) - 1) * F.col(size), F.col(size)).cast("int")
     pieces = F.split(text_col, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")  # words with the white space after them
     leading = F.when(F.col(text_col).rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)
-    cut = F.when(words < F.col("_size"), F.array_join(F.slice(pieces, 1, words + leading), "")).otherwise(F.col(text_col))
+    cut = F.when(words < F.col(size), F.array_join(F.slice(pieces, 1, words + leading), "")).otherwise(F.col(text_col))
     return (
-        keyed.join(per_row.filter("_taken > 0"), "_row")
-        .withColumn("_reading", F.explode(readings))
+        keyed.join(per_row.filter(F.col(taken) > 0), row)
+        .withColumn(reading, F.explode(readings))
         .withColumn(text_col, cut)
         .select(*docs.columns)
     )

@@ -81,13 +81,20 @@ def fit_machine(
 def train_toxicity_model(
     docs: DataFrame, labels: DataFrame, sample_rows: int = 6000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic"
 ) -> FactorizationMachine:
-    """Fit the machine to about ``sample_rows`` labelled documents, whole texts; labels above 0 count as toxic."""
+    """Fit the machine to about ``sample_rows`` labelled documents, whole texts; labels above 0 count as toxic.
+
+    Null texts count as empty.  Rows without an id or a label are left out, and a repeated document
+    counts every time.  Without any label every text gets the same score.
+    """
     rows, given = labelled_sample(docs, labels, toxicity_terms, sample_rows, id_col, text_col, label_col)
     return fit_machine(rows, (given > 0).astype(float))
 
 
 def toxicity_score(text: Column, model: FactorizationMachine) -> Column:
-    """The probability, 0 to 1, that the whole text is toxic; null counts as empty."""
+    """The probability, 0 to 1, that the whole text is toxic.
+
+    Null and empty texts have no terms and get the score of the model's bias alone.
+    """
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:

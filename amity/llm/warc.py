@@ -37,7 +37,9 @@ def page_records(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     """What to store of each page: ``page_id``, ``url``, ``payload``, ``digest`` and ``refers_to``.
 
     Of equal payloads of at least ``MIN_REVISIT_BYTES`` bytes the page with the smallest id is
-    stored, and the others refer to it.  Null payloads count as empty.
+    stored, and the others refer to it.  Null payloads count as empty, and null urls stay null.
+    Rows with a null id or with the stored page's id are stored too.  Other columns are not read; an empty table
+    gives an empty result.
     """
     payload = F.coalesce(F.col(payload_col), F.lit(""))
     rows = pages.select(
@@ -73,7 +75,11 @@ def record_bytes(page_id: int | None, url: str | None, payload: bytes, digest: s
 
 
 def write_archives(records: DataFrame, folder: str, level: int = 6) -> DataFrame:
-    """Write the records of ``page_records`` to archives below ``folder``; returns ``file`` and ``size``."""
+    """Write the records of ``page_records`` to archives below ``folder``; returns ``file`` and ``size``.
+
+    A record without a url has no target field, and one without an id has an empty page number.  No
+    records give no files.
+    """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, root = open_folder(folder)

@@ -15,7 +15,7 @@ from amity.llm.decontaminate import without_test_items
 from amity.llm.ordinal_quality import expected_grade_and_tail, train_quality_model
 from amity.llm.simhash_dedup import near_duplicates
 from amity.llm.source_mix import mixed_documents
-from amity.session import scratch_path, with_row_keys
+from amity.session import scratch_path, unused_name, with_row_keys
 
 
 def keep_usable(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -32,27 +32,38 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> D
 
     Exactly one row of a group stays, also if ids are repeated or null.  Empty texts are one group.
     """
-    keyed = with_row_keys(docs, "_row")
-    groups = near_duplicates(keyed, shingle_words=3, max_bits=2, id_col="_row").withColumnRenamed("doc_id", "_row")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
-    kept = keyed.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("first")).select("first._row")
-    surplus = keyed.select("_row").join(kept, "_row", "left_anti")
-    return keyed.join(surplus, "_row", "left_anti").select(*docs.columns)
+    row = unused_name(docs, "_row")
+    keyed = with_row_keys(docs, row)
+    groups = near_duplicates(keyed, shingle_words=3, max_bits=2, id_col=row).withColumnRenamed("doc_id", row)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row))
+    kept = keyed.select(row, "doc_id").join(groups, row).groupBy("component_id").agg(first.alias("first")).select(f"first.{row}")
+    surplus = keyed.select(row).join(kept, row, "left_anti")
+    return keyed.join(surplus, row, "left_anti").select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item.
+
+    Null and empty texts hold none; null ids and repeated rows are judged like all others.
+    """
     return without_test_items(docs, jobs.table(spark, base, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Repeat, cut or leave out documents so that every source has its share of the words."""
+    """Repeat, cut or leave out documents so that every source has its share of the words.
+
+    Documents without words go.  A null source is a source of its own.  Every row has its own share,
+    also if ids are repeated or null.
+    """
     mixed = mixed_documents(docs)
     return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def encode(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Write the token files and return where each document is in them."""
+    """Write the token files and return where each document is in them.
+
+    Null and empty texts consist of the end id.  Null ids come first; repeated rows are all written.
+    """
     return jobs.token_index(docs)
 
 

@@ -4,6 +4,7 @@ import random
 import corpus_pipeline
 import pytest
 from amity.llm import jobs
+from amity.llm.source_mix import mixed_documents
 
 
 def test_stages_on_the_small_tables(spark, data_root, tmp_dir):
@@ -47,3 +48,14 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark, data_root):
     docs = spark.createDataFrame([(i, t, "en", "a", 1) for i, t in rows], "doc_id bigint, text string, lang string, source string, n_chars bigint")
     got = corpus_pipeline.keep_one_of_each_group(spark, docs, data_root).collect()
     assert sorted((r.text or "", r.doc_id) for r in got) == sorted([(one, 7), (two, None), (three, 4), ("", 5)])
+
+
+def test_columns_with_the_names_of_working_columns_come_through(spark, data_root):
+    rows = [(i, f"word{i} " * 50, "a", -i, f"size {i}", "taken", 0.5) for i in (1, 2, 3)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, _row int, _SIZE string, _taken string, _reading double")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, data_root)
+    assert sorted(tuple(r) for r in kept.collect()) == rows
+    extra = {(r[0], *r[3:]) for r in rows}
+    mixed = mixed_documents(docs)
+    assert mixed.dtypes == docs.dtypes
+    assert {(r.doc_id, *r[3:]) for r in mixed.collect()} == extra
