@@ -5,7 +5,7 @@ from collections import defaultdict
 
 from helpers import table
 
-from amity.operators import graph
+from amity.operators import graph, paths
 from amity.operators.paths import pair_distances
 
 
@@ -31,6 +31,18 @@ def plain_distance(edges, a, b):
     return None
 
 
+def test_rings_do_not_grow_through_hubs(spark, monkeypatch):
+    monkeypatch.setattr(paths, "HUB", 30)
+    grown, grow = [], paths._next_ring
+    monkeypatch.setattr(paths, "_next_ring", lambda *a: grown.append(grow(*a)) or grown[-1])
+    edges = [(i, 0) for i in range(1, 300)] + [(i, i + 1) for i in range(1, 60)] + [(400, 401), (401, 402), (402, 403), (299, 500)]
+    pairs = [(i, i + d) for i in range(1, 40) for d in (1, 2, 5)] + [(0, 9), (9, 0), (0, 500), (500, 3), (400, 403), (400, 1), (500, 299)]
+    requests = [(i, a, b) for i, (a, b) in enumerate(pairs)]
+    got = pair_distances(spark.createDataFrame(edges, "user_id bigint, friend_id bigint"), table(spark, "pair_requests", requests)).collect()
+    assert {r.request_id: r.steps for r in got} == {i: plain_distance(edges, a, b) for i, a, b in requests}
+    assert max(ring.count() for ring in grown) < 310
+
+
 def test_pair_distances(spark):
     edges = random_edges(1)
     rng = random.Random(2)
