@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from amity.streaming.keyed_table import read_keyed_table, upsert_by_key
+from amity.streaming.keyed_table import BATCH, read_keyed_table, upsert_by_key
 
 
 ALERT_LEAST = 5
@@ -107,15 +107,23 @@ def late_rating_windows_stream(stream: DataFrame, output: str, checkpoint: str,
 def burst_alerts_stream(stream: DataFrame, counts: str, alerts: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Keep a table of the days on which a movie draws far more ratings than usual.
 
-    Each micro-batch brings the new number of ratings of every movie and day that it changed, repeated
-    rows aside.  They go to the table ``counts``, and the changed movies' days are judged again: a late
-    row can raise an alert for its day, or withdraw a later one by raising what is usual.
+    Each micro-batch's rows are kept beside the table ``counts``, in ``<counts>_rows``, and the movies'
+    days that it brings rows for are counted again from there, repeated rows aside; so no state grows
+    in memory, and a replayed batch writes the same again.  The new numbers go to ``counts``, and the
+    changed movies' days are judged again: a late row can raise an alert for its day, or withdraw a
+    later one by raising what is usual.
     """
-    rows = stream.filter(F.col("time").isNotNull()).dropDuplicates(["uid", "mid", "rating", "time"])
-    daily = rows.groupBy("mid", _utc_day("time").alias("day")).agg(F.count(F.lit(1)).alias("n_ratings"))
+    rows = stream.filter(F.col("time").isNotNull()).select("uid", "mid", "rating", "time", _utc_day("time").alias("day"))
+    kept = f"{counts}_rows"
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.persist()
+        upsert_by_key(batch, kept, batch_id)
+        stored = batch.sparkSession.read.schema(f"uid bigint, mid bigint, rating int, time bigint, day date, {BATCH} bigint").parquet(kept)
+        if batch_id > 0:
+            now = stored.filter(F.col(BATCH) == batch_id).select("mid", "day").distinct()
+            stored = stored.join(now, ["mid", "day"], "left_semi")
+        distinct = stored.select("uid", "mid", "rating", "time", "day").distinct()
+        changed = distinct.groupBy("mid", "day").agg(F.count(F.lit(1)).alias("n_ratings")).persist()
         upsert_by_key(changed, counts, batch_id)
         table = read_keyed_table(batch.sparkSession, counts, ["mid", "day"], "mid bigint, day date, n_ratings bigint")
         days = table.join(changed.select("mid").distinct(), "mid", "left_semi")
@@ -127,7 +135,7 @@ def burst_alerts_stream(stream: DataFrame, counts: str, alerts: str, checkpoint:
         ), alerts, batch_id)
         changed.unpersist()
 
-    return _start(daily.writeStream.outputMode("update").foreachBatch(judge), checkpoint, once)
+    return _start(rows.writeStream.outputMode("append").foreachBatch(judge), checkpoint, once)
 
 
 def read_burst_alerts(spark: SparkSession, alerts: str) -> DataFrame:
