@@ -7,10 +7,12 @@ expression, so assigning points needs no join and no shuffle of the points.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from amity.functions.vectors import literal_vector, sparse_vector, squared_distance
+from amity.operators.factorize import MOVIES_PER_SUM, packed_by_user, run_starts
 from amity.operators.relational import top_k_per_group
 
 MAX_CENTROIDS = 10_000
@@ -193,6 +196,76 @@ def rater_matrix_points(matrix: DataFrame) -> DataFrame:
     return matrix.select("mid", sparse_vector(F.col("positions"), F.col("ratings"), width).alias("features"))
 
 
+def _cluster_products(members: np.ndarray) -> Callable:
+    """A task function for packed ratings: products of the movies with the clusters' means, over its users.
+
+    ``members`` has a row per cluster that tells which movies it is the mean of.  The squared lengths of
+    the means follow the products of every range of movies.
+    """
+    sizes = members.sum(axis=1)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        products, lengths = np.zeros(members.shape), np.zeros(len(members))
+        for batch in batches:
+            for row in range(batch.num_rows):
+                _, starts, movie, rating, by_movie = (c[row].values.to_numpy() for c in batch.columns)
+                user = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(movie)))[by_movie]
+                ordered, rated = movie[by_movie], rating[by_movie]
+                runs = run_starts(ordered)
+                for cluster in np.flatnonzero(sizes):
+                    mean = np.add.reduceat(rating * members[cluster, movie], starts) / sizes[cluster]
+                    lengths[cluster] += mean @ mean
+                    products[cluster, ordered[runs]] += np.add.reduceat(rated * mean[user], runs)
+        for first in range(0, members.shape[1], MOVIES_PER_SUM):
+            sums = np.append(products[:, first : first + MOVIES_PER_SUM], lengths)
+            yield pa.record_batch([pa.array([first]), pa.array([sums])], ["first", "sums"])
+
+    return add
+
+
+def _nearest_means(filled: np.ndarray) -> Callable:
+    """A function of the products that the tasks found for a range of movies; only ``filled`` clusters have a mean."""
+
+    def choose(parts: pd.DataFrame) -> pd.DataFrame:
+        sums, k = np.sum(parts["sums"].to_numpy(), axis=0), len(filled)
+        distances = np.where(filled, sums[-k:], np.inf)[:, None] - 2 * sums[:-k].reshape(k, -1)
+        return pd.DataFrame({"first": parts["first"][:1], "clusters": [distances.argmin(axis=0).astype("int16")]})
+
+    return choose
+
+
+def refined_clusters(matrix: DataFrame, start: DataFrame, max_iter: int = 20) -> DataFrame:
+    """(mid, cluster): k-means on the rows of a movie-by-rater matrix, from the clusters in ``start``.
+
+    A cluster's mean has a value for every rater, too many to gather.  So the ratings are dealt to tasks
+    by rater, and each task works out the means for its own raters.  Only the movies' products with the
+    means are shuffled, and the driver holds a flag per movie and cluster.  A cluster that loses all its
+    movies keeps its mean.
+    """
+    cells = matrix.select("mid", F.explode(F.arrays_zip("positions", "ratings")).alias("cell"))
+    rows = cells.select(F.col("cell.positions").cast("bigint").alias("uid"), "mid", F.col("cell.ratings").alias("rating"))
+    n, known = matrix.agg(F.sum(F.size("positions"))).first()[0], start.orderBy("mid").toArrow()
+    if not n:
+        return start
+    mids, clusters = known["mid"].to_numpy(), known["cluster"].to_numpy()
+    of_cluster = np.arange(clusters.max() + 1)[:, None]
+    members = clusters == of_cluster
+    packs = packed_by_user(rows, mids, n).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for _ in range(max_iter):
+            products = packs.mapInArrow(_cluster_products(members), "first bigint, sums array<double>")
+            nearest = products.groupBy("first").applyInPandas(_nearest_means(members.any(axis=1)), "first bigint, clusters array<smallint>")
+            clusters = nearest.toArrow().sort_by("first")["clusters"].combine_chunks().flatten().to_numpy()
+            before, members = members, clusters == of_cluster
+            emptied = ~members.any(axis=1)
+            members[emptied] = before[emptied]
+            if (members == before).all():
+                break
+    finally:
+        packs.unpersist()
+    return matrix.sparkSession.createDataFrame(pa.table({"mid": mids, "cluster": clusters.astype("int32")}), "mid bigint, cluster int")
+
+
 def sample_cluster_members(assignments: DataFrame, n: int = 5, cluster_col: str = "cluster") -> DataFrame:
     """(cluster, mid): the ``n`` smallest member ids of every cluster."""
     return top_k_per_group(assignments, [cluster_col], [F.col("mid").asc()], n).select(cluster_col, "mid")

@@ -80,5 +80,5 @@ def movie_vector_cluster_sizes(spark: SparkSession, base: str) -> DataFrame:
 def rater_matrix_cluster_report(spark: SparkSession, base: str) -> DataFrame:
     """As ``movie_cluster_report``, from each movie's current ratings by all raters at full width."""
     matrix = cut_lineage(movie_rater_matrix(tables.load(spark, base, "ratings")))
-    labels = km.kmeans_cluster(km.rater_matrix_points(matrix), K, MAX_ITER)
-    return km.cluster_report(labels, tables.load(spark, base, "movies"), REPORT_SIZE)
+    start = km.kmeans_cluster(km.rater_matrix_points(matrix), K, max_iter=0)
+    return km.cluster_report(km.refined_clusters(matrix, start, MAX_ITER), tables.load(spark, base, "movies"), REPORT_SIZE)
