@@ -1,6 +1,7 @@
 """Friend-graph operators on a small hand-made graph, plus properties on the sample tables."""
 
 import itertools
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -100,6 +101,15 @@ def test_mutual_counts_symmetric(spark, data_root):
     assert a == {(c, u, n) for u, c, n in a}
 
 
+def test_recommendations_shuffle_lists_instead_of_pairs(spark, monkeypatch):
+    sets = friend_sets_from_lines(spark, GRAPH)
+    plan = graph.recommend_friends(sets)._jdf.queryExecution().toString()
+    assert "hashpartitioning(user_id" in plan and not re.search(r"hashpartitioning\(user_id#\d+L?, candidate_id", plan)
+    want = recs(spark)
+    monkeypatch.setattr(graph, "TASK_PAIRS", 3)  # many tasks
+    assert recs(spark) == want
+
+
 def test_results_do_not_depend_on_partitioning(spark, data_root):
     base = f"{data_root}/sf0.001"
     raw = tables.load(spark, base, "friend_lists")
