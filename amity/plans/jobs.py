@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from amity.operators import clustering as km
@@ -92,15 +92,18 @@ def import_rating_files(spark: SparkSession, movies_text: str, users_text: str,
     """Import ``::``-separated text files as typed tables below ``output``.
 
     Writes ``<output>/<table>.parquet``, and the bad lines verbatim to ``<output>/<table>.rejected``.
-    Returns ``file_set``, ``n_lines``, ``n_loaded`` and ``n_quarantined`` of each table.
+    Returns ``file_set``, ``n_lines``, ``n_loaded`` and ``n_quarantined`` of each table, counted while
+    the lines are written.
     """
     counts = []
     for name, path in zip(text.RATING_FILES, (movies_text, users_text, ratings_text)):
         parsed = text.parse_delimited(spark.read.text(path), name, text.RATING_FILES[name])
-        text.write_table(parsed.filter("row IS NOT NULL").select("row.*"), f"{output}/{name}.parquet", overwrite)
-        text.write_lines(parsed.filter("row IS NULL").select("value"), f"{output}/{name}.rejected", overwrite)
-        n = parsed.agg(F.count(F.lit(1)).alias("n_lines"), F.count("row").alias("n_loaded"))
-        counts.append({"file_set": name} | _first_row(n.withColumn("n_quarantined", F.col("n_lines") - F.col("n_loaded"))))
+        loaded, rejected = Observation(), Observation()
+        good = parsed.observe(loaded, F.count(F.lit(1)).alias("n_lines"), F.count("row").alias("n_loaded"))
+        text.write_table(good.filter("row IS NOT NULL").select("row.*"), f"{output}/{name}.parquet", overwrite)
+        bad = parsed.observe(rejected, F.count_if(F.col("row").isNull()).alias("n_quarantined"))
+        text.write_lines(bad.filter("row IS NULL").select("value"), f"{output}/{name}.rejected", overwrite)
+        counts.append({"file_set": name} | loaded.get | rejected.get)
     return counts
 
 

@@ -55,7 +55,7 @@ def parse_delimited(lines: DataFrame, table: str, required: Sequence[str], sep:
     every column, integers where the table has them, and a value in the ``required`` columns.
     """
     columns = TABLES[table].fields
-    parts = F.split("value", sep, -1)
+    lines, parts = lines.select("value", F.split("value", sep, -1).alias("parts")), F.col("parts")
     texts = [F.when(F.get(parts, F.lit(i)) != "", F.get(parts, F.lit(i))) for i in range(len(columns))]
     good = F.size(parts) == len(columns)
     typed = []

@@ -140,3 +140,10 @@ def test_vector_and_accuracy_jobs(spark, tmp_dir, data_root):
     assert counts["n_quarantined"] >= 0
     acc = jobs.print_text_tree_accuracy(spark, f"{base}/labeled_texts.parquet")
     assert acc is None or 0.0 <= acc <= 1.0
+
+
+def test_a_delimited_line_is_split_once(spark):
+    lines = spark.createDataFrame([("1::2::3::4",), ("1::2",)], "value string")
+    parsed = text.parse_delimited(lines, "ratings", ["uid", "mid", "rating"])
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("split(") <= 1
+    assert [r.row and tuple(r.row) for r in parsed.collect()] == [(1, 2, 3, 4), None]
