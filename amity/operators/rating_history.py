@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from amity.operators.ratings import RATING_FIELDS, movie_genres
 
 DAY = 86_400
+TASK_ROWS = 1_000_000  # ratings that a task puts in order, about
 PERCENTILES = {"p10": 0.1, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9}
 SKETCH_ACCURACY = 1000
 
@@ -19,9 +20,12 @@ SKETCH_ACCURACY = 1000
 def rating_sessions(ratings: DataFrame, gap: int = 3600) -> DataFrame:
     """(uid, started_at, ended_at, n_ratings, n_movies): runs of ratings at most ``gap`` seconds apart.
 
-    Rows without a time are skipped, and repeated rows count once.
+    Rows without a time are skipped, and repeated rows count once.  More ratings make more tasks, not
+    larger ones.  Only runs that may go on past midnight keep their movies until days are put together.
     """
-    rows = ratings.filter("time IS NOT NULL").select(*RATING_FIELDS).distinct().withColumn("day", F.floor(F.col("time") / DAY))
+    timed = ratings.filter("time IS NOT NULL").select(*RATING_FIELDS, F.floor(F.col("time") / DAY).alias("day"))
+    tasks = max(ratings.sparkSession.sparkContext.defaultParallelism, timed.count() // TASK_ROWS)
+    rows = timed.repartition(tasks, "uid", "day").distinct()
     in_day = Window.partitionBy("uid", "day").orderBy("time")
     opens = F.coalesce(F.col("time") - F.lag("time").over(in_day) > gap, F.lit(True))
     runs = (
@@ -30,14 +34,17 @@ def rating_sessions(ratings: DataFrame, gap: int = 3600) -> DataFrame:
         .groupBy("uid", "day", "run")
         .agg(F.min("time").alias("first"), F.max("time").alias("last"), F.count(F.lit(1)).alias("n"), F.collect_set("mid").alias("mids"))
     )
+    goes_on = (F.col("first") - F.col("day") * DAY < gap) | ((F.col("day") + 1) * DAY - F.col("last") <= gap)
+    runs = runs.select(
+        "uid", "first", "last", "n", F.when(goes_on, 0).otherwise(F.size("mids")).alias("n_mids"), F.when(goes_on, F.col("mids")).alias("mids")
+    ).repartition(tasks, "uid")
     in_order = Window.partitionBy("uid").orderBy("first")
     starts = F.when(F.coalesce(F.col("first") - F.lag("last").over(in_order) > gap, F.lit(True)), F.col("first"))
     sessions = runs.withColumn("starts", starts).withColumn("started_at", F.last("starts", ignorenulls=True).over(in_order))
-    movies = sessions.select("uid", "started_at", "last", "n", F.posexplode_outer("mids").alias("at", "mid"))
+    movies = sessions.select("uid", "started_at", "last", "n", "n_mids", F.posexplode_outer("mids").alias("at", "mid"))
+    once = lambda c: F.sum(F.when(F.coalesce("at", F.lit(0)) == 0, F.col(c)).otherwise(0))
     return movies.groupBy("uid", "started_at").agg(
-        F.max("last").alias("ended_at"),
-        F.sum(F.when(F.coalesce("at", F.lit(0)) == 0, F.col("n")).otherwise(0)).alias("n_ratings"),
-        F.count_distinct("mid").alias("n_movies"),
+        F.max("last").alias("ended_at"), once("n").alias("n_ratings"), (once("n_mids") + F.count_distinct("mid")).alias("n_movies")
     )
 
 

@@ -3,6 +3,7 @@ from collections import defaultdict
 
 import pytest
 
+from amity.operators import rating_history
 from amity.operators.rating_history import movie_rating_percentiles, rating_sessions
 from helpers import table
 
@@ -34,3 +35,13 @@ def test_a_session_can_last_for_days(spark, step, sessions):
     got = rating_sessions(table(spark, "ratings", rows + rows)).collect()
     assert len(got) == sessions and sum(r.n_ratings for r in got) == 50
     assert max(r.n_movies for r in got) == (7 if sessions == 1 else 1)
+
+
+def test_more_ratings_make_more_tasks_and_runs_join_at_midnight_only(spark, monkeypatch):
+    monkeypatch.setattr(rating_history, "TASK_ROWS", 20)
+    midnight = 5 * rating_history.DAY
+    rows = [(u, m, 3, midnight + t) for u in range(50) for m, t in [(1, -3600), (2, -1), (1, 3599), (4, 3600), (1, 20_000), (1, 20_001), (5, 20_001)]]
+    got = rating_sessions(table(spark, "ratings", rows))
+    assert got.rdd.getNumPartitions() == len(rows) // 20
+    want = {(midnight - 3600, midnight + 3600, 4, 3), (midnight + 20_000, midnight + 20_001, 3, 2)}
+    assert sorted(map(tuple, got.collect())) == sorted((u, *w) for u in range(50) for w in want)
