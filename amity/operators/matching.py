@@ -7,6 +7,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from amity.session import cut_lineage
+
 DETAILS = ["street", "zip", "dob"]
 
 
@@ -43,17 +45,22 @@ def same_person_profiles(profiles: DataFrame, max_edits: int = 2) -> DataFrame:
     ``profiles`` has user_id, first_name, last_name, street, zip and dob.  Names are compared in lower
     case by single-character insertions, deletions and replacements, at most ``max_edits``.  Of street,
     zip and dob two must be equal and not empty.  Candidates meet on two details and a piece of the
-    name, so a large house whose people share street and zip code is not compared pair by pair.
+    name, so a large house whose people share street and zip code is not compared pair by pair.  Only
+    ids are sent to these meetings; the profiles of ids that meet are compared after.
     """
     name = F.trim(F.lower(F.concat("first_name", F.lit(" "), "last_name")))
-    people = profiles.select("user_id", name.alias("name"), *[F.when(F.col(d) != "", F.col(d)).alias(d) for d in DETAILS]).distinct()
+    people = cut_lineage(profiles.select("user_id", name.alias("name"), *[F.when(F.col(d) != "", F.col(d)).alias(d) for d in DETAILS]).distinct())
     both = [F.when(F.col(a).isNotNull() & F.col(b).isNotNull(), F.struct(F.lit(a).alias("what"), F.col(a).alias("first"), F.col(b).alias("second")))
             for a, b in combinations(DETAILS, 2)]
     placed = people.withColumn("details", F.explode(F.array_compact(F.array(*both))))
     own, found = name_keys(F.col("name"), max_edits)
-    side = lambda keys, s: placed.withColumn("piece", F.explode(keys)).select(F.xxhash64("details", "piece").alias("key"), *[F.col(c).alias(c + s) for c in people.columns])
+    side = lambda keys, s: placed.select(F.col("user_id").alias("user_id" + s), "details", F.explode(keys).alias("piece")).select(
+        F.xxhash64("details", "piece").alias("key"), "user_id" + s
+    )
     pairs = side(own, "_a").join(side(found, "_b"), "key").filter("user_id_a != user_id_b")
-    edits = F.levenshtein("name_a", "name_b", max_edits)
+    pairs = pairs.select(F.least("user_id_a", "user_id_b").alias("user_a"), F.greatest("user_id_a", "user_id_b").alias("user_b")).distinct()
+    for s in ("_a", "_b"):
+        pairs = pairs.join(people.select(F.col("user_id").alias("user" + s), *[F.col(c).alias(c + s) for c in ["name", *DETAILS]]), "user" + s)
     equal = sum(F.coalesce((F.col(d + "_a") == F.col(d + "_b")).cast("int"), F.lit(0)) for d in DETAILS)
-    matches = pairs.filter(equal >= 2).withColumn("edits", edits).filter("edits >= 0")
-    return matches.groupBy(F.least("user_id_a", "user_id_b").alias("user_a"), F.greatest("user_id_a", "user_id_b").alias("user_b")).agg(F.min("edits").alias("edits"))
+    matches = pairs.filter(equal >= 2).withColumn("edits", F.levenshtein("name_a", "name_b", max_edits)).filter("edits >= 0")
+    return matches.groupBy("user_a", "user_b").agg(F.min("edits").alias("edits"))

@@ -42,3 +42,11 @@ def test_matches_brute_force_on_names_with_typing_errors(spark):
     got = same_person_profiles(spark.createDataFrame(rows, SCHEMA)).collect()
     want = brute(rows)
     assert {(r.user_a, r.user_b): r.edits for r in got} == want and len(got) == len(want) > 200
+
+
+def test_only_ids_are_sent_to_where_candidates_meet(spark):
+    """The profiles are made up."""
+    rows = [(1, "Ann", "Lee", "High St", "1", "3"), (2, "Ann", "Le", "High St", "1", "")]
+    plan = same_person_profiles(spark.createDataFrame(rows, SCHEMA))._jdf.queryExecution().optimizedPlan().toString()
+    keyed = [line for line in plan.splitlines() if "xxhash64" in line]
+    assert len(keyed) == 2 and not any(column in line for line in keyed for column in ("name", "street", "dob"))
