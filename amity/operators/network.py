@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,9 +52,19 @@ def core_numbers(edges: DataFrame) -> DataFrame:
 
     A user's value starts as the number of connections and becomes the largest h for which h of
     the connected users have a value of h or more, until no value falls any more.  Only the number
-    of connected users per value is kept, so a hub costs no more than the values around it.
+    of connected users per value is kept, so a hub costs no more than the values around it.  The
+    connections stay in the tasks that they were dealt to, and only values are shuffled.
     """
-    ends = cut_lineage(connections(edges))
+    spark = edges.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ends = connections(edges).repartition(tasks, "other_id").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _settled_cores(ends)
+    finally:
+        ends.unpersist()
+
+
+def _settled_cores(ends: DataFrame) -> DataFrame:
     degrees = cut_lineage(ends.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_connections")))
     cores = degrees.select("user_id", F.col("n_connections").alias("core"))
     from_the_top = Window.partitionBy("user_id").orderBy(F.desc("level"))

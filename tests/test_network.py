@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from amity.operators import network
 from amity.operators.network import core_numbers, influence, triangle_counts
 
 HUB = 7
@@ -55,6 +56,19 @@ def test_cores_match_peeling(spark, seed):
     assert got[100][1] == 2 and got[200][1] == 1 and got[300][1] == 1
 
 
+def test_connections_stay_in_their_tasks_while_cores_settle(spark, monkeypatch):
+    plans, cut = [], network.cut_lineage
+    monkeypatch.setattr(network, "cut_lineage", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or cut(df))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        core_numbers(table(spark, graph(1)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    dealt = [[line for line in p.splitlines() if "Exchange hashpartitioning(other_id" in line and "ENSURE_REQUIREMENTS" in line] for p in plans if "SortMergeJoin" in p]
+    assert dealt and all(len(lines) == 1 for lines in dealt)
+
+
 def test_influence_solves_its_equations(spark):
     edges = graph(3)
     users = sorted({u for e in edges for u in e})
