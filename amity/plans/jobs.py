@@ -19,6 +19,7 @@ from amity.operators import graph, learning as ml, profiles as prof, ratings as
 from amity.plans import models
 from amity.plans import points as point_plans
 from amity.plans import texts as text_plans
+from amity.session import cut_lineage
 from amity.sources import tables, text
 from amity.sources.schemas import TABLES
 from amity.streaming.keyed_table import next_batch, read_keyed_table, upsert_by_key
@@ -112,7 +113,7 @@ def import_rating_files(spark: SparkSession, movies_text: str, users_text: str,
 def write_named_friend_recommendations(spark: SparkSession, friends_text: str, output: str, k: int = 10,
                                        overwrite: bool = False) -> None:
     """From ``user<TAB>friend,...`` text files with any text as ids to ``user<TAB>id,id,...`` lines."""
-    recs = graph.recommend_friends(text.read_named_adjacency_text(spark, friends_text), k)
+    recs = graph.recommend_friends(cut_lineage(text.read_named_adjacency_text(spark, friends_text)), k)
     text.write_lines(recs.select(text.key_value_line(["user_id"], F.array_join("recommendations", ","))), output, overwrite)
 
 

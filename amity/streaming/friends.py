@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from amity.operators.graph import friend_edges, recommend_friends, recommend_friends_for
+from amity.session import cut_lineage
 from amity.sources.tables import friend_entries, parse_friend_lists
 from amity.streaming.keyed_table import read_keyed_table, upsert_by_key
 
@@ -30,7 +31,7 @@ def friend_recommendations_stream(
         lines = spark.read.parquet(lines_table).select("user_id", "friends")
         if batch_id == 0:
             # nothing was maintained before: compute every user's result in one pass
-            upsert_by_key(recommend_friends(parse_friend_lists(lines), k), output, batch_id)
+            upsert_by_key(recommend_friends(cut_lineage(parse_friend_lists(lines)), k), output, batch_id)
             return
         owners = batch.select("user_id").distinct()
         owner_sets = parse_friend_lists(lines.join(owners, "user_id", "left_semi"))
